@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state, keyed by query name.
+
+Each statement runs over views named after the tables.  Tests compare the
+Spark jobs with them.
+"""
+
+ORACLES: dict[str, str] = {}

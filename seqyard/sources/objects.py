@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .paths import filesystem
+
 LISTING_SCHEMA = "path string, folder string, name string, size_bytes long, modified_at timestamp"
 RESULT_SCHEMA = ("src string, dst string, ok boolean, attempts int, error string, "
                  "started_at timestamp, finished_at timestamp, size_bytes long")
@@ -24,10 +26,7 @@ CHUNK = 8 << 20
 
 
 def _fs(path: str):
-    from pyarrow import fs as pafs
-    if "://" in path and not path.startswith("file://"):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path[len("file://"):] if path.startswith("file://") else path
+    return filesystem(path)
 
 
 def scan_folders(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:

@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .paths import filesystem
+
 WRITTEN_SCHEMA = "path string, rows long, bytes long"
 
 
 def _fs(path: str):
-    from pyarrow import fs as pafs
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    return filesystem(path)
 
 
 def write_bytes(path: str, data: bytes) -> None:
