@@ -1,7 +1,215 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state, keyed by query name.
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state, keyed by job name.
 
 Each statement runs over views named after the tables.  Tests compare the
-Spark jobs with them.
+Spark jobs with them; they restate the rules independently of the DataFrame
+code (string functions instead of column helpers, window functions instead
+of the skew-safe ranking).
 """
 
-ORACLES: dict[str, str] = {}
+_SAMPLE_FILES = r"""
+SELECT DISTINCT path, run_id, folder, name, size_bytes FROM fastq_listing
+WHERE ends_with(name, '.fastq.gz') AND NOT starts_with(lower(name), 'undetermined')
+"""
+
+_KEYS = r"""
+SELECT *, starts_with(name, 'Extra') AS is_control,
+  CASE WHEN starts_with(name, 'Extra')
+       THEN regexp_replace(split_part(name, '_', 1), '[0-9]+$', '')
+            || CASE WHEN strpos(split_part(name, '_', 2), 'L0') > 0
+                    THEN substr(split_part(name, '_', 2), 1, strpos(split_part(name, '_', 2), 'L0') - 1)
+                    ELSE split_part(name, '_', 2) END
+       ELSE split_part(name, '_', 1) END AS project_id,
+  CASE WHEN strpos(name, '_R') > 0 THEN substr(name, 1, strpos(name, '_R') - 1) ELSE name END AS sample_id,
+  CASE WHEN starts_with(name, 'Extra') AND split_part(name, '_', 2) IN ('PZRE', 'P', 'NZRE', 'N')
+       THEN regexp_replace(name, '_S\d+_(.*)_001', '\1')
+       ELSE regexp_replace(name, '_S\d+_L00\d(.*)_001', '\1') END AS target_name
+"""
+
+_MANIFEST_PROJECTS = r"""
+first_rows AS (
+  SELECT source_file, arg_min(sequencing_id, row_no) AS run_id, arg_min(run_date, row_no) AS run_date
+  FROM run_manifest GROUP BY source_file),
+typed AS (
+  SELECT f.run_id, f.run_date, m.source_file, m.row_no,
+    regexp_replace(m.project_id, '^\s+|\s+$', '', 'g') AS project_id,
+    regexp_replace(m.customer, '^\s+|\s+$', '', 'g') AS customer,
+    CASE WHEN regexp_matches(regexp_replace(m.n_samples, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+         THEN TRY_CAST(regexp_replace(m.n_samples, '^\s+|\s+$', '', 'g') AS INTEGER) END AS n_samples,
+    coalesce(m.renaming = 'yes', false) AS rename
+  FROM run_manifest m JOIN first_rows f USING (source_file)),
+projects AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, project_id ORDER BY row_no DESC, source_file DESC) AS rn
+                 FROM typed) WHERE rn = 1)
+"""
+
+ORACLES: dict[str, str] = {
+    "classify_files": f"""
+WITH f AS ({_SAMPLE_FILES}), k AS ({_KEYS} FROM f)
+SELECT path, name, project_id, is_control,
+  CASE WHEN is_control THEN CASE WHEN strpos(split_part(name, '_', 2), 'L0') > 0
+       THEN substr(split_part(name, '_', 2), 1, strpos(split_part(name, '_', 2), 'L0') - 1)
+       ELSE split_part(name, '_', 2) END END AS control_tag,
+  sample_id,
+  CASE WHEN NOT is_control AND regexp_matches(split_part(name, '_', 2), '^[0-9]+$')
+       THEN TRY_CAST(split_part(name, '_', 2) AS BIGINT) END AS sample_num,
+  TRY_CAST(NULLIF(regexp_extract(name, '.*_R([12])', 1), '') AS INTEGER) AS mate,
+  TRY_CAST(NULLIF(regexp_extract(name, '_L([0-9]{{3}})_', 1), '') AS INTEGER) AS lane
+FROM k""",
+    "canonical_names": f"""
+WITH f AS ({_SAMPLE_FILES}), k AS ({_KEYS} FROM f)
+SELECT path, name, target_name,
+  starts_with(name, 'Extra') AND split_part(name, '_', 2) IN ('PZRE', 'P', 'NZRE', 'N') AS keeps_lane,
+  target_name = name AS canonical
+FROM k""",
+    "ingestable_files": r"""
+SELECT DISTINCT path, run_id, regexp_extract(path, '/Analysis/([0-9]+)/Data/BCLConvert/fastq/[^/]*$', 1) AS demux,
+  name, size_bytes, modified_at
+FROM fastq_listing
+WHERE ends_with(name, '.gz') AND NOT starts_with(lower(name), 'undetermined')
+  AND regexp_matches(path, '/Analysis/([0-9]+)/Data/BCLConvert/fastq/[^/]*$')""",
+    "scan_files": r"""
+SELECT path, any_value(run_id) AS run_id, any_value(folder) AS folder, any_value(name) AS name,
+  any_value(size_bytes) AS size_bytes, any_value(modified_at) AS modified_at, count(*) AS listed
+FROM fastq_listing GROUP BY path""",
+    "folder_sizes": r"""
+WITH f AS (SELECT DISTINCT path, run_id, folder, size_bytes FROM fastq_listing)
+SELECT run_id, folder, count(*) AS files, CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes,
+  round_even(coalesce(sum(size_bytes), 0) / 1073741824.0, 1) AS gib,
+  CAST(count(*) FILTER (WHERE size_bytes IS NULL) AS BIGINT) AS unknown_sizes
+FROM f GROUP BY run_id, folder""",
+    "name_collisions": f"""
+WITH f AS ({_SAMPLE_FILES}), k AS ({_KEYS} FROM f),
+t AS (SELECT run_id, folder, project_id, target_name, count(*) AS n FROM k GROUP BY ALL)
+SELECT run_id, folder, project_id, CAST(sum(n) AS BIGINT) AS files, count(*) AS distinct_targets,
+  CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS colliding_targets
+FROM t GROUP BY run_id, folder, project_id HAVING count(*) < sum(n)""",
+    "orphan_files": f"""
+WITH {_MANIFEST_PROJECTS.strip()},
+f AS ({_SAMPLE_FILES}), k AS ({_KEYS} FROM f WHERE strpos(path, '/Analysis/tmp/') = 0)
+SELECT path, run_id, project_id FROM k
+WHERE NOT is_control AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.run_id = k.run_id AND t.project_id = k.project_id)""",
+    "layout_by_project": f"""
+WITH f AS ({_SAMPLE_FILES}), k AS ({_KEYS} FROM f WHERE strpos(path, '/Analysis/tmp/') = 0)
+SELECT path AS src, run_id, project_id, '/seq/' || run_id || '/fastq/' || project_id || '/' || target_name AS dst
+FROM k""",
+    "samples": r"""
+WITH f AS (SELECT DISTINCT path, run_id, name FROM fastq_listing
+           WHERE ends_with(name, 'gz') AND NOT starts_with(lower(name), 'undetermined')
+             AND strpos(path, '/Analysis/tmp/') = 0),
+k AS (SELECT *,
+  CASE WHEN starts_with(name, 'Extra')
+       THEN regexp_replace(split_part(name, '_', 1), '[0-9]+$', '')
+            || CASE WHEN strpos(split_part(name, '_', 2), 'L0') > 0
+                    THEN substr(split_part(name, '_', 2), 1, strpos(split_part(name, '_', 2), 'L0') - 1)
+                    ELSE split_part(name, '_', 2) END
+       ELSE split_part(name, '_', 1) END AS project_id,
+  CASE WHEN strpos(name, '_R') > 0 THEN substr(name, 1, strpos(name, '_R') - 1) ELSE name END AS sample_id,
+  TRY_CAST(NULLIF(regexp_extract(name, '.*_R([12])', 1), '') AS INTEGER) AS mate FROM f)
+SELECT run_id, project_id, sample_id, count(*) AS files, count(DISTINCT mate) AS mates
+FROM k GROUP BY ALL""",
+    "count_reconciliation": f"""
+WITH {_MANIFEST_PROJECTS.strip()},
+f AS (SELECT DISTINCT path, run_id, name FROM fastq_listing WHERE ends_with(name, '.fastq.gz')),
+c AS (SELECT run_id, split_part(name, '_', 1) AS project_id, count(*) AS actual_files,
+        count(*) FILTER (WHERE regexp_replace(name, '_S\\d+_(.*)_001', '\\1') = name
+                            OR regexp_replace(name, '_S\\d+_L00\\d(.*)_001', '\\1') = name) AS renamed_files
+      FROM f GROUP BY ALL)
+SELECT p.run_id, p.project_id, CAST(p.n_samples AS BIGINT) * 2 AS expected_files,
+  CAST(coalesce(c.actual_files, 0) AS BIGINT) AS actual_files,
+  CAST(coalesce(c.renamed_files, 0) AS BIGINT) AS renamed_files,
+  CASE WHEN coalesce(c.actual_files, 0) = CAST(p.n_samples AS BIGINT) * 2 THEN 'ok' ELSE 'error' END AS status
+FROM projects p LEFT JOIN c USING (run_id, project_id)""",
+    "stamp_run": r"""
+WITH first_rows AS (
+  SELECT source_file, arg_min(sequencing_id, row_no) AS run_id, arg_min(run_date, row_no) AS run_date
+  FROM run_manifest GROUP BY source_file)
+SELECT m.source_file, m.row_no, m.project_id, f.run_id, f.run_date,
+  (m.sequencing_id IS DISTINCT FROM f.run_id) OR (m.run_date IS DISTINCT FROM f.run_date) AS differs
+FROM run_manifest m JOIN first_rows f USING (source_file)""",
+    "route_projects": f"""
+WITH {_MANIFEST_PROJECTS.strip()},
+r AS (SELECT p.run_id, p.project_id, p.customer,
+        coalesce(e.route_class, l.route_class) AS route_class, coalesce(e.priority, l.priority) AS priority
+      FROM projects p
+      LEFT JOIN route_rules e ON e.customer = p.customer
+      LEFT JOIN route_rules l ON l.route_class = 'per_sample' AND lower(l.customer) = lower(p.customer))
+SELECT run_id, project_id, customer, route_class, CAST(coalesce(priority, 6) AS INTEGER) AS priority,
+  CASE WHEN route_class IS NULL THEN 'no_route' END AS warning
+FROM r""",
+    "expected_counts": f"""
+WITH {_MANIFEST_PROJECTS.strip()},
+r AS (SELECT p.run_id, p.project_id, p.n_samples,
+        coalesce(e.per_sample, l.per_sample) AS per_sample, coalesce(e.extra, l.extra) AS extra,
+        coalesce(e.metadata_objects, l.metadata_objects) AS metadata_objects
+      FROM projects p
+      LEFT JOIN route_rules e ON e.customer = p.customer
+      LEFT JOIN route_rules l ON l.route_class = 'per_sample' AND lower(l.customer) = lower(p.customer))
+SELECT run_id, project_id, n_samples, CAST(per_sample AS BIGINT) * n_samples + extra AS expected_data,
+  metadata_objects AS expected_metadata
+FROM r""",
+    "latest_labels": r"""
+SELECT export_file, folder, sample_key, arg_max(label, row_no) AS label, count(*) AS rows
+FROM label_exports WHERE sample_key IS NOT NULL GROUP BY ALL""",
+    "clean_id_map": r"""
+WITH l AS (SELECT export_file, folder, sample_key, arg_max(label, row_no) AS label,
+             arg_max(dialect, row_no) AS dialect
+           FROM label_exports WHERE sample_key IS NOT NULL GROUP BY ALL),
+c AS (SELECT export_file, folder, sample_key,
+        replace(replace(replace(label, '.', '-'), ' ', ''), chr(9), '') AS label
+      FROM l WHERE dialect = 'B' AND sample_key <> '' AND label IS NOT NULL AND label <> '' AND label <> '0')
+SELECT export_file, folder, sample_key, label,
+  CASE WHEN strpos(label, '-') = 0 OR strpos(label, 'STOOL') = 0 THEN 'label'
+       WHEN strpos(sample_key, 'zr') = 0 OR strpos(sample_key, '_') = 0 THEN 'id' END AS reject_reason
+FROM c""",
+    "diff_exports": r"""
+WITH both_files AS (SELECT export_file FROM label_exports WHERE folder IN ('exports', 'working')
+                    GROUP BY export_file HAVING count(DISTINCT folder) = 2),
+cells AS (SELECT export_file, folder, row_no, 'sample_key' AS "column", sample_key AS value FROM label_exports
+          WHERE export_file IN (SELECT export_file FROM both_files)
+          UNION ALL
+          SELECT export_file, folder, row_no, 'label', label FROM label_exports
+          WHERE export_file IN (SELECT export_file FROM both_files)),
+l AS (SELECT * FROM cells WHERE folder = 'exports'), r AS (SELECT * FROM cells WHERE folder = 'working')
+SELECT coalesce(l.export_file, r.export_file) AS export_file, coalesce(l.row_no, r.row_no) AS row_no,
+  coalesce(l."column", r."column") AS "column", l.value AS left_value, r.value AS right_value
+FROM l FULL OUTER JOIN r ON l.export_file = r.export_file AND l.row_no = r.row_no AND l."column" = r."column"
+WHERE l.value IS DISTINCT FROM r.value""",
+    "transfer_summary": r"""
+WITH g AS (
+  SELECT run_id, task_key, count(*) FILTER (WHERE ok) AS sent, count(*) FILTER (WHERE NOT ok) AS failed,
+    count(*) FILTER (WHERE attempts > 1) AS retried,
+    coalesce(sum(size_bytes) FILTER (WHERE ok), 0) AS bytes_sent,
+    min(started_at) AS started_at, max(finished_at) AS finished_at
+  FROM transfer_results GROUP BY GROUPING SETS ((run_id, task_key), (run_id)))
+SELECT run_id, task_key, CAST(sent AS BIGINT) AS sent, CAST(failed AS BIGINT) AS failed,
+  CAST(retried AS BIGINT) AS retried, CAST(bytes_sent AS BIGINT) AS bytes_sent, started_at, finished_at,
+  (epoch_us(finished_at) - epoch_us(started_at)) / 60000000.0 AS duration_min
+FROM g""",
+    "retry_list": r"""
+WITH d AS (SELECT dst FROM transfer_results GROUP BY dst HAVING NOT bool_or(ok)),
+f AS (SELECT t.*, row_number() OVER (PARTITION BY t.dst ORDER BY started_at DESC, attempts DESC) AS rn
+      FROM transfer_results t JOIN d USING (dst) WHERE NOT ok)
+SELECT dst, run_id, task_key, src, attempts, error, coalesce(strpos(error, '403') > 0, false) AS needs_person
+FROM f WHERE rn = 1""",
+    "project_history": f"""
+WITH {_MANIFEST_PROJECTS.strip()},
+f AS (SELECT DISTINCT path, run_id, name FROM fastq_listing WHERE ends_with(name, '.fastq.gz')),
+c AS (SELECT run_id, split_part(name, '_', 1) AS project_id, count(*) AS actual_files FROM f GROUP BY ALL),
+r AS (SELECT p.run_id, p.project_id, CAST(p.n_samples AS BIGINT) * 2 AS expected_files,
+        coalesce(c.actual_files, 0) AS actual_files
+      FROM projects p LEFT JOIN c USING (run_id, project_id))
+SELECT project_id, count(DISTINCT run_id) AS runs, CAST(sum(expected_files / 2) AS BIGINT) AS samples,
+  CAST(sum(actual_files) AS BIGINT) AS files, min(run_id) AS first_run, max(run_id) AS last_run,
+  count(*) FILTER (WHERE actual_files IS DISTINCT FROM expected_files) AS failed_runs
+FROM r GROUP BY project_id""",
+    "rewrite_paths": r"""
+WITH p AS (SELECT DISTINCT path, folder, name FROM fastq_listing),
+m AS (SELECT path AS src, folder || '/' || replace(name, '-', '_') AS dst FROM p
+      WHERE replace(name, '-', '_') <> name)
+SELECT src, dst, (count(*) OVER (PARTITION BY dst) > 1) OR dst IN (SELECT path FROM p) AS clash FROM m""",
+    "retention_report": r"""
+WITH f AS (SELECT DISTINCT path, run_id, size_bytes FROM fastq_listing
+           WHERE ends_with(name, '.fastq.gz')
+             AND modified_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 28 DAY)
+SELECT path, run_id, size_bytes, row_number() OVER (ORDER BY path) AS position FROM f""",
+}
