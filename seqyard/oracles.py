@@ -27,7 +27,7 @@ SELECT *, starts_with(name, 'Extra') AS is_control,
 
 _MANIFEST_PROJECTS = r"""
 first_rows AS (
-  SELECT source_file, arg_min(sequencing_id, row_no) AS run_id, arg_min(run_date, row_no) AS run_date
+  SELECT source_file, arg_min_null(sequencing_id, row_no) AS run_id, arg_min_null(run_date, row_no) AS run_date
   FROM run_manifest GROUP BY source_file),
 typed AS (
   SELECT f.run_id, f.run_date, m.source_file, m.row_no,
@@ -121,7 +121,7 @@ SELECT p.run_id, p.project_id, CAST(p.n_samples AS BIGINT) * 2 AS expected_files
 FROM projects p LEFT JOIN c USING (run_id, project_id)""",
     "stamp_run": r"""
 WITH first_rows AS (
-  SELECT source_file, arg_min(sequencing_id, row_no) AS run_id, arg_min(run_date, row_no) AS run_date
+  SELECT source_file, arg_min_null(sequencing_id, row_no) AS run_id, arg_min_null(run_date, row_no) AS run_date
   FROM run_manifest GROUP BY source_file)
 SELECT m.source_file, m.row_no, m.project_id, f.run_id, f.run_date,
   (m.sequencing_id IS DISTINCT FROM f.run_id) OR (m.run_date IS DISTINCT FROM f.run_date) AS differs
@@ -148,11 +148,11 @@ SELECT run_id, project_id, n_samples, CAST(per_sample AS BIGINT) * n_samples + e
   metadata_objects AS expected_metadata
 FROM r""",
     "latest_labels": r"""
-SELECT export_file, folder, sample_key, arg_max(label, row_no) AS label, count(*) AS rows
+SELECT export_file, folder, sample_key, arg_max_null(label, row_no) AS label, count(*) AS rows
 FROM label_exports WHERE sample_key IS NOT NULL GROUP BY ALL""",
     "clean_id_map": r"""
-WITH l AS (SELECT export_file, folder, sample_key, arg_max(label, row_no) AS label,
-             arg_max(dialect, row_no) AS dialect
+WITH l AS (SELECT export_file, folder, sample_key, arg_max_null(label, row_no) AS label,
+             arg_max_null(dialect, row_no) AS dialect
            FROM label_exports WHERE sample_key IS NOT NULL GROUP BY ALL),
 c AS (SELECT export_file, folder, sample_key,
         replace(replace(replace(label, '.', '-'), ' ', ''), chr(9), '') AS label
