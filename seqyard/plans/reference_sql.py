@@ -1,0 +1,22 @@
+"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
+
+Each ``<job>.sql`` beside the job modules restates that job's rules over
+views named after the tables, independently of the DataFrame code (string
+functions instead of column helpers, window functions instead of the
+skew-safe aggregations).  Tests compare every job with its statement.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def names() -> list[str]:
+    """Jobs that have a reference statement."""
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
