@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ..functions import names as N
 from . import catalog, manifest
+from .sizing import bounded_broadcast
 
 DEFAULT_REGION = "eu-central-1"
 UNROUTED_PRIORITY = 6
 # Largest rules table we accept for broadcasting: one row per customer.
-MAX_RULES = 100_000
+MAX_RULES = 10_000
 SLOT_TASK_SUFFIX = {1: "_1", 2: "_2", 3: "_metadata_1", 4: "_metadata_2"}
 # Storage policy by object key: the first matching (bucket or None, key prefix, policy) wins.
 DEFAULT_POLICIES = [
@@ -33,7 +34,13 @@ NOTICE_SUBJECTS = {
 
 
 def _rules(rules: DataFrame) -> DataFrame:
-    return F.broadcast(rules)
+    """The rules table, broadcast once its row count is checked against ``MAX_RULES``.
+
+    A rules table beyond the bound (which is not configuration any more) is
+    joined like any other table: shuffled, with adaptive execution free to
+    broadcast it by its measured size.
+    """
+    return bounded_broadcast(rules, MAX_RULES)
 
 
 def match_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
+"""SQL restatements (DuckDB dialect) of the jobs whose result plain SQL can state.
 
 Each ``<job>.sql`` beside the job modules restates that job's rules over
 views named after the tables, independently of the DataFrame code (string
@@ -14,7 +14,7 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    """Jobs that have a reference statement."""
+    """Jobs that have an SQL restatement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
