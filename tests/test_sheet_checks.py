@@ -133,6 +133,93 @@ CASES = {
 }
 
 
+
+
+def _chosen_exports(tables_dir):
+    """Per project: the export chosen for it in any run, and the last label of every key of that export."""
+    from seqyard.plans import sql_statements
+
+    from .compare import duck
+    con = duck(tables_dir)
+    matched = con.sql(sql_statements.statement("match_exports")).fetchall()
+    best = {}
+    for run_id, project, folder, export_file, _ in matched:
+        if export_file is None:
+            continue
+        rank = (0 if folder == "exports" else 1, export_file, run_id)
+        if project not in best or rank < best[project][0]:
+            best[project] = (rank, folder, export_file)
+    labels = defaultdict(dict)
+    for folder, export_file, key, label in con.sql(
+            "SELECT folder, export_file, sample_key, arg_max_null(label, row_no) FROM label_exports "
+            "WHERE sample_key IS NOT NULL GROUP BY ALL").fetchall():
+        labels[(folder, export_file)][key] = label
+    return {p: labels[(f, e)] for p, (_, f, e) in best.items()}
+
+
+def expected_verify(tables_dir):
+    _, body = parsed(tables_dir)
+    exports = _chosen_exports(tables_dir)
+    out, no_export = [], set()
+    for path, no, cells, header in body:
+        name = path.rsplit("/", 1)[-1]
+        project = re.match(r"^([^_.]*)", name).group(1)
+        if project.startswith("Extra"):
+            continue
+
+        def cell(c):
+            return cells[header.index(c)] if c in header and header.index(c) < len(cells) else None
+        if LINK_MARK in name:
+            key, label = cell("sample_id"), cell("customer_label")
+        else:
+            pid, num = cell("projectID"), cell("#num")
+            key, label = (None if pid is None or num is None else f"{pid}_{num}"), cell("UniqueLabel")
+        if project not in exports:
+            no_export.add(path)
+            continue
+        known = exports[project]
+        if key is None or key not in known:
+            out.append((path, no, "not_in_export", "error"))
+        elif (label or "") != (known[key] or ""):
+            out.append((path, no, "label_differs", "error"))
+    out += [(p, None, "no_export", "note") for p in no_export]
+    return sorted(out, key=repr)
+
+
+def expected_release(tables_dir):
+    _, body = parsed(tables_dir)
+    errors = defaultdict(int)
+    raw = pd.read_parquet(f"{tables_dir}/sheet_lines.parquet")
+    for r in raw[raw["line_no"] == 1].itertuples(index=False):
+        h = r.line[:-1] if r.line.endswith("\r") else r.line
+        names = (h[1:] if h.startswith(BOM) else h).replace(";", ",").split(",")
+        expected = (["sample_id", "customer_label", "Read1 Download", "Read2 Download"]
+                    if LINK_MARK in r.sheet_path.rsplit("/", 1)[-1]
+                    else ["#num", "projectID", "RunID", "GroupID", "SeqType", "UniqueLabel", "Subgroup1"])
+        errors[r.sheet_path] += names != expected
+    for path, _, cells, header in body:
+        errors[path] += len(cells) > len(header)
+    for f in expected_labels(tables_dir) + expected_analysis_rows(tables_dir):
+        errors[f[0]] += 1
+    for path, _, _, _, ok in expected_analysis_sheets(tables_dir):
+        errors[path] += not ok
+    for f in expected_verify(tables_dir):
+        errors[f[0]] += f[3] == "error"
+    for p in raw["sheet_path"].unique():
+        errors[p] += 0
+    out = []
+    for path, n in errors.items():
+        folder, name = path.rsplit("/", 1)
+        project = re.match(r"^([^_.]*)", name).group(1)
+        dst = (f"{folder}/{project}_rawdatalinks/{name}" if LINK_MARK in name else f"{folder}/{project}.csv")
+        out.append((path, n == 0, n, dst if n == 0 else None))
+    return sorted(out, key=repr)
+
+
+CASES["verify_labels"] = (sheet_jobs.verify_labels, expected_verify)
+CASES["release_sheets"] = (sheet_jobs.release_sheets, expected_release)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_sheet_job_equals_python(spark, request, which, name):
