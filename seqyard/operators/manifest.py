@@ -61,6 +61,19 @@ def read_manifests(rows: DataFrame) -> DataFrame:
         F.when(is_v1, F.lit("v1")).otherwise(F.lit("v2")).alias("generation"))
 
 
+def header_findings(rows: DataFrame) -> DataFrame:
+    """Header check of each manifest file: all its rows carry the flag columns of one generation.
+
+    A file whose rows mix older and newer flag columns was written against
+    two headers; its flags cannot be read reliably.
+    """
+    typed = read_manifests(rows)
+    per_file = typed.groupBy("source_file").agg(F.count_distinct("generation").alias("generations"))
+    return per_file.filter(F.col("generations") != 1).select(
+        "source_file", F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("string").alias("column"),
+        F.lit("mixed_generations").alias("rule"), F.lit(None).cast("string").alias("value"))
+
+
 def sample_count_findings(rows: DataFrame) -> DataFrame:
     """Rows whose sample count does not cast to a whole number."""
     return rows.filter(whole_number("n_samples").isNull()).select(

@@ -41,22 +41,13 @@ def delivery_plan(spark: SparkSession, tables_dir: str, secret: str = DEFAULT_SE
     return routing.plan_delivery(t.run_manifest, t.route_rules, secret)
 
 
-def manifest_generation_findings(rows: DataFrame) -> DataFrame:
-    """Header check of each manifest file: all rows must carry one generation's columns."""
-    typed = manifest.read_manifests(rows)
-    per_file = typed.groupBy("source_file").agg(F.count_distinct("generation").alias("generations"),
-                                                F.count(F.lit(1)).alias("rows"))
-    return per_file.filter(F.col("generations") != 1).select(
-        "source_file", F.lit("mixed_generations").alias("rule"))
-
-
 def plan_delivery(spark: SparkSession, tables_dir: str, secret: str = DEFAULT_SECRET,
                   out_dir: str | None = None) -> DataFrame:
     """The delivery plan of every run, written per run with its warnings and header check."""
     t = Tables(spark, tables_dir)
     rows, rules = t.run_manifest, t.route_rules
     out = out_dir or job_dir(spark, "plan_delivery")
-    write_table(manifest_generation_findings(rows), f"{out}/header_findings")
+    write_table(manifest.header_findings(rows), f"{out}/header_findings")
     write_table(routing.route_projects(rows, rules).filter(F.col("warning").isNotNull()), f"{out}/warnings")
     plan = write_table(routing.plan_delivery(rows, rules, secret), f"{out}/plan", ["run_id"])
     return plan.select(*PLAN_COLUMNS)

@@ -59,3 +59,12 @@ def test_link_sheets_written_in_position_order(spark, sf01, scratch):
     want = [r.sample_id for r in rows.filter((rows.run_id == one.run_id) & (rows.sheet_name == one.sheet_name))
             .orderBy("position").collect()]
     assert [ln.split(",")[0] for ln in lines[1:] if ln] == want
+
+
+def test_parking_twice_keeps_one_entry_per_name(spark, sf01, scratch):
+    ledger = f"{scratch}/pool_ledger"
+    parked = payload_jobs.park_low_reads(spark, sf01, ledger)
+    payload_jobs.park_low_reads(spark, sf01, ledger)
+    contents = payload_jobs.pool_contents(spark, ledger)
+    assert contents.count() == parked.select("pool", "name").distinct().count()
+    assert spark.read.parquet(ledger).count() == parked.count()
