@@ -47,7 +47,7 @@ def per_sample_status(results: DataFrame, rows: DataFrame, rules: DataFrame) ->
             .groupBy("run_id", "project_id")
             .agg(F.count_distinct(F.when(F.col("ok"), F.col("dst"))).cast("bigint").alias("sent")))
     chosen = select_projects(rows, rules).filter("per_sample").select("run_id", "project_id")
-    samples = manifest.manifest_projects(rows).select("run_id", "project_id", "n_samples", "customer", "row_no")
+    samples = manifest.manifest_projects(rows, ["n_samples", "customer", "row_no"])
     out = (sent.join(chosen, ["run_id", "project_id"], "left_semi")
            .join(samples, ["run_id", "project_id"], "left"))
     expected = (F.col("n_samples").cast("bigint") * PER_SAMPLE_OBJECTS)

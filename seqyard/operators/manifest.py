@@ -6,6 +6,8 @@ A manifest file lists the projects of one run; its first row (smallest
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +89,15 @@ def manifest_rows(rows: DataFrame) -> DataFrame:
         first_rows(rows).withColumnRenamed("first_run_date", "run_date"), "source_file", "inner")
 
 
-def manifest_projects(rows: DataFrame) -> DataFrame:
-    """One row per (run_id, project_id): the project's last manifest row wins."""
+def manifest_projects(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (run_id, project_id): the project's last manifest row wins.
+
+    ``columns`` names the typed columns to keep (all by default); naming them
+    lets the scan read only the manifest columns the caller uses.
+    """
     typed = manifest_rows(rows)
-    cols = [c for c in typed.columns if c not in ("run_id", "project_id")]
+    keep = typed.columns if columns is None else list(columns)
+    cols = [c for c in keep if c not in ("run_id", "project_id")]
     last = F.max_by(F.struct(*cols), F.struct("row_no", "source_file"))
     return typed.groupBy("run_id", "project_id").agg(last.alias("_last")).select(
         "run_id", "project_id", *[F.col(f"_last.{c}").alias(c) for c in cols])
@@ -137,7 +144,7 @@ def file_counts(listing: DataFrame) -> DataFrame:
 
 def count_reconciliation(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Per manifest project: files found against twice the declared samples."""
-    projects = manifest_projects(rows).select(
+    projects = manifest_projects(rows, ["n_samples"]).select(
         "run_id", "project_id", (F.col("n_samples").cast("bigint") * 2).alias("expected_files"))
     report = projects.join(file_counts(listing), ["run_id", "project_id"], "left")
     actual = F.coalesce(F.col("actual_files"), F.lit(0)).cast("bigint")
@@ -179,7 +186,7 @@ def rename_check(rows: DataFrame, listing: DataFrame) -> DataFrame:
     files = catalog.with_file_keys(catalog.sample_files(listing.select("path", "run_id", "name")))
     stem = F.regexp_replace(F.col("name"), r"\.fastq\.gz$", "")
     bad = (files.filter(F.regexp_count(stem, F.lit("_")) != 2)
-           .join(manifest_projects(rows).select("run_id", "project_id"), ["run_id", "project_id"], "left_semi")
+           .join(manifest_projects(rows, []), ["run_id", "project_id"], "left_semi")
            .select("run_id", "project_id").distinct()
            .select("run_id", "project_id", F.lit(None).cast("string").alias("path"),
                    F.lit("underscores").alias("rule")))

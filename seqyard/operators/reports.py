@@ -10,7 +10,7 @@ from . import catalog, manifest
 
 def customer_volume(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Per customer and month of run: projects, samples, sample files and bytes received."""
-    projects = manifest.manifest_projects(rows).withColumn(
+    projects = manifest.manifest_projects(rows, ["customer", "run_date", "n_samples"]).withColumn(
         "month", F.concat(F.lit("20"), F.substring("run_date", 1, 2), F.lit("-"), F.substring("run_date", 3, 2)))
     files = (catalog.with_file_keys(catalog.sample_files(listing.select("path", "run_id", "name", "size_bytes"),
                                                          exclude_tmp=False))
@@ -31,7 +31,7 @@ def run_health(rows: DataFrame, listing: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "ok").alias("projects_ok"),
         F.count_if(F.col("status") == "error").alias("projects_error"))
     blocked = manifest.blocked_projects(listing).groupBy("run_id").agg(F.count(F.lit(1)).alias("blocked"))
-    orphans = catalog.orphan_files(listing, manifest.manifest_projects(rows)).groupBy("run_id").agg(
+    orphans = catalog.orphan_files(listing, manifest.manifest_projects(rows, [])).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("orphans"))
     listed = listing.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"),
                                            F.count_distinct("path").alias("_paths"))

@@ -62,7 +62,7 @@ def match_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:
 
 def route_projects(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Class, priority and warning per project; unknown customers get priority 6 and 'no_route'."""
-    routed = match_rules(manifest.manifest_projects(rows), rules)
+    routed = match_rules(manifest.manifest_projects(rows, ["customer"]), rules)
     return routed.select(
         "run_id", "project_id", "customer",
         F.col("rule.route_class").alias("route_class"),
@@ -72,7 +72,8 @@ def route_projects(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def select_projects(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Which steps apply to each project (rename, sheets, per-sample delivery, notice)."""
-    routed = match_rules(manifest.manifest_projects(rows), rules)
+    routed = match_rules(manifest.manifest_projects(
+        rows, ["customer", "rename", "needs_analysis", "needs_md5", "generation"]), rules)
     has_rule = F.col("rule").isNotNull()
     cls = F.col("rule.route_class")
     checksum = F.when(F.col("generation") == "v1", F.col("needs_md5")).otherwise(cls == "per_sample")
@@ -97,7 +98,7 @@ def expected_objects(n_samples: Column) -> tuple[Column, Column]:
 
 
 def expected_counts(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    routed = match_rules(manifest.manifest_projects(rows), rules)
+    routed = match_rules(manifest.manifest_projects(rows, ["customer", "n_samples"]), rules)
     data, meta = expected_objects(F.col("n_samples"))
     return routed.select("run_id", "project_id", "n_samples", data.alias("expected_data"),
                          meta.alias("expected_metadata"))
@@ -122,7 +123,8 @@ def positioned_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
     The per-run window runs over manifest rows (one per project of a run),
     never over files.
     """
-    typed = manifest.manifest_rows(rows)
+    typed = manifest.manifest_rows(rows).select(
+        "run_id", "run_date", "source_file", "row_no", "project_id", "customer", "n_samples")
     w = Window.partitionBy("run_id").orderBy("row_no", "source_file")
     listed = typed.withColumn("position", F.row_number().over(w).cast("bigint")) \
         .withColumn("is_marker", F.lit(False))

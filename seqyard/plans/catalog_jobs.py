@@ -41,7 +41,7 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return catalog.orphan_files(t.fastq_listing, manifest.manifest_projects(t.run_manifest))
+    return catalog.orphan_files(t.fastq_listing, manifest.manifest_projects(t.run_manifest, []))
 
 
 def folder_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

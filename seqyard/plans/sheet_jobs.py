@@ -61,7 +61,7 @@ def latest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return sheets.match_exports(manifest.manifest_projects(t.run_manifest), t.label_exports)
+    return sheets.match_exports(manifest.manifest_projects(t.run_manifest, []), t.label_exports)
 
 
 def match_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
