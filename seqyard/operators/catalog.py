@@ -198,3 +198,19 @@ def order_samples(listing: DataFrame) -> DataFrame:
     return position_within(s, ["run_id", "project_id"],
                            [F.col("sort_num").asc_nulls_last(), F.col("sample_id")], "position")
 
+
+
+def missing_mates(listing: DataFrame) -> DataFrame:
+    """Samples of the run folders lacking one of their two read files (R1 or R2).
+
+    Sample files as for counting (``.fastq.gz``, not undetermined, not tmp
+    leftovers), grouped by (run, project, sample) with partial aggregation, so
+    a project holding most of a run's files is still counted map-side.
+    """
+    files = with_file_keys(sample_files(listing.select("path", "run_id", "name")))
+    per_sample = files.groupBy("run_id", "project_id", "sample_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.bool_or(F.col("mate") == 1).alias("has_r1"), F.bool_or(F.col("mate") == 2).alias("has_r2"))
+    r1, r2 = F.coalesce("has_r1", F.lit(False)), F.coalesce("has_r2", F.lit(False))
+    return per_sample.filter(~(r1 & r2)).select("run_id", "project_id", "sample_id", "files",
+                                                r1.alias("has_r1"), r2.alias("has_r2"))

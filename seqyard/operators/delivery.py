@@ -137,3 +137,22 @@ def verify_delivery(results: DataFrame, expected: DataFrame | None = None) -> Da
     return t.select("run_id", "task_key", "prefix", F.col("expected").cast("bigint").alias("expected"),
                     "before", "after", "added",
                     delivery_verdict(F.col("expected"), F.col("added"), F.col("after"), is_meta).alias("verdict"))
+
+
+def delivery_throughput(results: DataFrame) -> DataFrame:
+    """Per run and destination bucket: successful copies, bytes, wall-clock seconds and MiB per second.
+
+    Wall-clock time runs from the first start to the last finish of the
+    bucket's copies in that run, so overlapping copies count once; copies
+    whose copier died (no finish time) count as attempted but add no bytes.
+    """
+    bucket = F.regexp_extract(F.col("dst"), r"^[a-z0-9]+://([^/]+)", 1)
+    agg = results.withColumn("bucket", bucket).groupBy("run_id", "bucket").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+        F.count_if("ok").cast("bigint").alias("sent"),
+        F.coalesce(F.sum(F.when(F.col("ok"), F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("bytes"),
+        F.min("started_at").alias("_start"), F.max("finished_at").alias("_end"))
+    seconds = (F.unix_micros(F.col("_end")) - F.unix_micros(F.col("_start"))).cast("double") / F.lit(1e6)
+    return agg.select(
+        "run_id", "bucket", "copies", "sent", "bytes", seconds.alias("wall_seconds"),
+        F.when(seconds > 0, F.col("bytes").cast("double") / F.lit(float(1 << 20)) / seconds).alias("mib_per_s"))

@@ -79,3 +79,8 @@ def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.order_samples(Tables(spark, tables_dir).fastq_listing).select(
         "run_id", "project_id", "sample_id", "sort_num", "position")
+
+
+def missing_mates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples whose R1 or R2 read file is absent from the run-folder listing."""
+    return catalog.missing_mates(Tables(spark, tables_dir).fastq_listing)

@@ -76,6 +76,11 @@ def fetch_moves(spark: SparkSession, tables_dir: str, local_root: str = "/data/f
         "url_prefix", "name", "bucket", "key", "target", F.coalesce("present", F.lit(False)).alias("present"))
 
 
+def delivery_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, bytes and MiB per second per run and destination bucket, for sizing the copier."""
+    return delivery.delivery_throughput(Tables(spark, tables_dir).transfer_results)
+
+
 def customer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.customer_volume(t.run_manifest, t.fastq_listing)
