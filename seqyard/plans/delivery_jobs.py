@@ -54,7 +54,8 @@ def copy_objects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     moves = Tables(spark, tables_dir).transfer_results.select(
         "run_id", "task_key", "src", objects.rebase("dst", f"{out}/objects").alias("dst"))
     results = objects.copy_objects(moves.select("src", "dst"), backoff_s=1.0)
-    return write_table(results.join(moves.dropDuplicates(["dst"]), ["src", "dst"], "left"), f"{out}/results")
+    keys = moves.groupBy("src", "dst").agg(F.min("run_id").alias("run_id"), F.min("task_key").alias("task_key"))
+    return write_table(results.join(keys, ["src", "dst"], "left"), f"{out}/results")
 
 
 def fetch_moves(spark: SparkSession, tables_dir: str, local_root: str = "/data/fetch") -> DataFrame:

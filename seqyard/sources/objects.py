@@ -106,21 +106,31 @@ def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: fl
 
 def copy_objects(moves: DataFrame, max_attempts: int = MAX_ATTEMPTS, backoff_s: float = 60.0,
                  partitions: int | None = None) -> DataFrame:
-    """Carry out a (src, dst) table; every move gives one result row, failures included.
+    """Carry out a (src, dst) table; every distinct move gives one result row, failures included.
 
     Moves are hash-partitioned by destination, so a retried task redoes the
-    same moves, and a move whose target already matches is skipped.
+    same moves, and a move whose target already matches is skipped.  Two
+    different sources aimed at one destination are not copied: each of them
+    gets a failed row naming the clash, so neither overwrites the other.
     """
     n = partitions or int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    todo = moves.select("src", "dst").dropDuplicates(["dst"]).repartition(n, "dst")
+    distinct = moves.select("src", "dst").distinct()
+    sources = distinct.groupBy("dst").agg(F.count(F.lit(1)).alias("_sources"))
+    todo = distinct.join(sources, "dst", "inner").repartition(n, "dst")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = [(s, d, *copy_one(s, d, max_attempts, backoff_s)) for s, d in zip(b["src"], b["dst"])]
+            out = []
+            for s, d, k in zip(b["src"], b["dst"], b["_sources"]):
+                if k > 1:
+                    now = datetime.now(timezone.utc)
+                    out.append((s, d, False, 0, f"clash: {k} sources for one destination", now, now, None))
+                else:
+                    out.append((s, d, *copy_one(s, d, max_attempts, backoff_s)))
             yield pd.DataFrame(out, columns=["src", "dst", "ok", "attempts", "error", "started_at",
                                              "finished_at", "size_bytes"])
 
-    return todo.mapInPandas(run, RESULT_SCHEMA)
+    return todo.select("src", "dst", "_sources").mapInPandas(run, RESULT_SCHEMA)
 
 
 def rebase(path_col: str, root: str) -> F.Column:

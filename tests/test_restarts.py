@@ -68,3 +68,33 @@ def test_parking_twice_keeps_one_entry_per_name(spark, sf01, scratch):
     contents = payload_jobs.pool_contents(spark, ledger)
     assert contents.count() == parked.select("pool", "name").distinct().count()
     assert spark.read.parquet(ledger).count() == parked.count()
+
+
+def test_copier_copies_bytes_and_reports_clashes(spark, scratch):
+    import os as _os
+    src_dir = f"{scratch}/src"
+    _os.makedirs(src_dir)
+    # Made-up payloads for the test: two plain files and one empty file.
+    for name, data in (("a.fastq.gz", b"\x1f\x8b made up a"), ("b.fastq.gz", b"\x1f\x8b made up b"),
+                       ("e.fastq.gz", b"")):
+        with open(f"{src_dir}/{name}", "wb") as f:
+            f.write(data)
+    from seqyard.sources import objects
+    moves = spark.createDataFrame([
+        (f"{src_dir}/a.fastq.gz", f"{scratch}/dst/a.fastq.gz"),
+        (f"{src_dir}/a.fastq.gz", f"{scratch}/dst/a.fastq.gz"),
+        (f"{src_dir}/e.fastq.gz", f"{scratch}/dst/e.fastq.gz"),
+        (f"{src_dir}/a.fastq.gz", f"{scratch}/dst/same.fastq.gz"),
+        (f"{src_dir}/b.fastq.gz", f"{scratch}/dst/same.fastq.gz"),
+        (f"{src_dir}/missing.fastq.gz", f"{scratch}/dst/missing.fastq.gz"),
+    ], "src string, dst string")
+    results = {(r.src.rsplit("/", 1)[1], r.dst.rsplit("/", 1)[1]): r
+               for r in objects.copy_objects(moves, backoff_s=0).collect()}
+    assert len(results) == 5
+    assert results[("a.fastq.gz", "a.fastq.gz")].ok
+    assert results[("e.fastq.gz", "e.fastq.gz")].ok and results[("e.fastq.gz", "e.fastq.gz")].size_bytes == 0
+    assert not results[("a.fastq.gz", "same.fastq.gz")].ok and not results[("b.fastq.gz", "same.fastq.gz")].ok
+    assert results[("missing.fastq.gz", "missing.fastq.gz")].attempts == 1
+    with open(f"{scratch}/dst/a.fastq.gz", "rb") as f:
+        assert f.read() == b"\x1f\x8b made up a"
+    assert not _os.path.exists(f"{scratch}/dst/same.fastq.gz")
