@@ -98,3 +98,22 @@ def test_copier_copies_bytes_and_reports_clashes(spark, scratch):
     with open(f"{scratch}/dst/a.fastq.gz", "rb") as f:
         assert f.read() == b"\x1f\x8b made up a"
     assert not _os.path.exists(f"{scratch}/dst/same.fastq.gz")
+
+
+def test_intake_result_does_not_depend_on_batch_boundaries(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    events = pd.read_parquet(f"{tables}/arrival_events.parquet").sort_values("event_id")
+    parts = f"{scratch}/events"
+    os.makedirs(parts)
+    # Seven slices in delivery order, streamed one file per micro-batch.
+    step = len(events) // 7 + 1
+    for i in range(0, len(events), step):
+        events.iloc[i:i + step].to_parquet(f"{parts}/part-{i:08d}.parquet", index=False)
+    intake.run_intake(spark, parts, f"{scratch}/sliced", max_files_per_trigger=1)
+    one = intake.ingest_on_marker(spark, tables, f"{scratch}/whole")
+    key = ["run_id", "demux", "path", "size_bytes", "released_at"]
+    sliced = sorted(map(tuple, intake.released_files(spark, f"{scratch}/sliced").select(*key).collect()))
+    whole = sorted(map(tuple, one.select(*key).collect()))
+    assert sliced == whole and len(whole) > 0
+    assert (sorted(map(tuple, intake.progress(spark, f"{scratch}/sliced").collect()))
+            == sorted(map(tuple, intake.ingest_progress(spark, tables, f"{scratch}/whole2").collect())))
