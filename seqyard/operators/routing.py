@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import names as N
 from . import catalog, manifest
-from .sizing import bounded_broadcast
+from .sizing import row_count_at_most
 
 DEFAULT_REGION = "eu-central-1"
 UNROUTED_PRIORITY = 6
@@ -33,14 +33,14 @@ NOTICE_SUBJECTS = {
 }
 
 
-def _rules(rules: DataFrame) -> DataFrame:
-    """The rules table, broadcast once its row count is checked against ``MAX_RULES``.
+def _rules_are_small(rules: DataFrame) -> bool:
+    """Whether the rules table is within ``MAX_RULES`` rows, so it may be broadcast.
 
     A rules table beyond the bound (which is not configuration any more) is
     joined like any other table: shuffled, with adaptive execution free to
     broadcast it by its measured size.
     """
-    return bounded_broadcast(rules, MAX_RULES)
+    return row_count_at_most(rules, MAX_RULES)
 
 
 def match_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:
@@ -50,10 +50,12 @@ def match_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:
     rules also match ignoring case.  An exact match wins.
     """
     rule = F.struct(*[F.col(c) for c in rules.columns])
-    exact = _rules(rules.select(F.col("customer").alias("_exact_key"), rule.alias("_exact")))
-    loose = _rules(rules.filter(F.col("route_class") == "per_sample")
-                   .select(F.lower("customer").alias("_loose_key"), rule.alias("_loose"))
-                   .dropDuplicates(["_loose_key"]))
+    exact = rules.select(F.col("customer").alias("_exact_key"), rule.alias("_exact"))
+    loose = (rules.filter(F.col("route_class") == "per_sample")
+             .select(F.lower("customer").alias("_loose_key"), rule.alias("_loose"))
+             .dropDuplicates(["_loose_key"]))
+    if _rules_are_small(rules):
+        exact, loose = F.broadcast(exact), F.broadcast(loose)
     joined = (projects.join(exact, F.col("customer") == F.col("_exact_key"), "left")
               .join(loose, F.lower(F.col("customer")) == F.col("_loose_key"), "left"))
     return joined.withColumn("rule", F.coalesce("_exact", "_loose")).drop(

@@ -1,16 +1,11 @@
-"""Broadcast only what is known to be small."""
+"""Size checks that decide whether a table is small enough to broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
