@@ -167,3 +167,32 @@ def test_findings_gather_every_check(spark, sf01, scratch):
         assert by_rule.get(rule, 0) == sum(v.rule == rule for v in verify)
     assert {f.severity for f in found} <= {"error", "note"}
     assert os.path.isdir(f"{scratch}/findings") and os.path.isdir(f"{scratch}/summary")
+
+
+def test_delivery_log_follows_the_queue(spark, sf01, scratch):
+    log = delivery_jobs.deliver_run(spark, sf01, scratch).collect()
+    queue = {(r.run_id, r.task_key): r.queue_pos for r in routing_jobs.order_transfers(spark, sf01).collect()}
+    assert {(r.run_id, r.task_key): r.queue_pos for r in log} == queue
+    by_run = {}
+    for r in sorted(log, key=lambda r: (r.run_id, r.queue_pos)):
+        markers_before = by_run.get(r.run_id, 0)
+        assert r.wave == markers_before
+        if r.status in ("marker", "withheld"):
+            by_run[r.run_id] = markers_before + 1
+        assert r.after == r.before + r.added
+    assert os.path.isdir(f"{scratch}/delivery_log")
+
+
+def test_per_sample_preparation_places_relabelled_files(spark, sf01):
+    from seqyard.plans import payload_jobs
+    prep = payload_jobs.per_sample_prep(spark, sf01, "/seq").collect()
+    relabel = {(r.run_id, r.name): r for r in sheet_jobs.relabel_files(spark, sf01).collect()}
+    assert prep
+    for p in prep:
+        if p.prepared_name == p.name:
+            assert p.outcome == relabel[(p.run_id, p.name)].outcome
+        if p.outcome == "renamed":
+            assert p.dst == f"/seq/{p.run_id}/per_sample/{p.project_id}/{p.folder}/{p.new_name}"
+            assert p.sidecar == p.dst[:-len(".fastq.gz")] + ".md5"
+        else:
+            assert p.dst is None
