@@ -214,8 +214,8 @@ def verify_labels(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> D
         F.lit("note").alias("severity"))
     labels = latest_labels(exports).select("folder", "export_file", F.col("sample_key").alias("key"),
                                            F.col("label").alias("_export_label"), F.lit(True).alias("_found"))
-    with_export = (keys.join(sheets.filter(F.col("export_file").isNotNull()).select("sheet_path", "folder", "export_file"),
-                             "sheet_path", "inner")
+    exported = sheets.filter(F.col("export_file").isNotNull()).select("sheet_path", "folder", "export_file")
+    with_export = (keys.join(exported, "sheet_path", "inner")
                    .join(labels, ["folder", "export_file", "key"], "left"))
     differs = F.coalesce(F.col("label"), F.lit("")) != F.coalesce(F.col("_export_label"), F.lit(""))
     rule = F.when(F.col("_found").isNull(), F.lit("not_in_export")).when(differs, F.lit("label_differs"))

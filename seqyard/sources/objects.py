@@ -138,3 +138,97 @@ def rebase(path_col: str, root: str) -> F.Column:
     c = F.col(path_col)
     rel = F.regexp_replace(c, r"^[a-z0-9]+://", "")
     return F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_replace(rel, r"^/+", ""))
+
+
+DIGEST_SCHEMA = "path string, size_bytes long, md5 string, error string"
+MERGE_SCHEMA = "dst string, ok boolean, size_1 long, size_2 long, size_merged long, md5 string, error string"
+
+
+def _md5_of(path: str) -> tuple[int, str]:
+    import hashlib
+    fs, p = _fs(path)
+    h, n = hashlib.md5(), 0
+    with fs.open_input_stream(p, compression=None) as r:
+        while True:
+            chunk = r.read(CHUNK)
+            if not chunk:
+                break
+            h.update(chunk)
+            n += len(chunk)
+    return n, h.hexdigest()
+
+
+def file_digests(files: DataFrame, path_col: str = "path", partitions: int | None = None) -> DataFrame:
+    """MD5 of the stored bytes of every file, streamed in chunks on executors.
+
+    For files too large for a binary column: only paths travel through Spark,
+    each task reads its files in 8 MiB chunks, so no file is held in memory.
+    A file that cannot be read gives a row with its error instead of a digest.
+    """
+    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = files.select(F.col(path_col).alias("path")).distinct().repartition(n, "path")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for p in b["path"]:
+                try:
+                    size, digest = _md5_of(p)
+                    out.append((p, size, digest, None))
+                except Exception as err:
+                    out.append((p, None, None, f"{type(err).__name__}: {err}"))
+            yield pd.DataFrame(out, columns=["path", "size_bytes", "md5", "error"])
+
+    return paths.mapInPandas(run, DIGEST_SCHEMA)
+
+
+def merge_one(first: str, second: str, dst: str) -> tuple:
+    """Write ``first`` then ``second`` to ``dst`` through a temporary name; inputs are only read.
+
+    Refuses (writes nothing) when either input is empty, as the merged file
+    would then equal the other input.  Returns (ok, size_1, size_2, merged, md5, error).
+    """
+    import hashlib
+    from pyarrow import fs as pafs
+    f1, p1 = _fs(first)
+    f2, p2 = _fs(second)
+    s1, s2 = f1.get_file_info(p1), f2.get_file_info(p2)
+    if s1.type != pafs.FileType.File or s2.type != pafs.FileType.File:
+        return False, None, None, None, None, "not found"
+    if s1.size == 0 or s2.size == 0:
+        return False, s1.size, s2.size, s1.size + s2.size, None, "Warning: Size mismatch"
+    dfs, dp = _fs(dst)
+    parent = dp.rsplit("/", 1)[0]
+    dfs.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.merge.part"
+    h, n = hashlib.md5(), 0
+    with dfs.open_output_stream(tmp, compression=None) as w:
+        for fs, p in ((f1, p1), (f2, p2)):
+            with fs.open_input_stream(p, compression=None) as r:
+                while True:
+                    chunk = r.read(CHUNK)
+                    if not chunk:
+                        break
+                    w.write(chunk)
+                    h.update(chunk)
+                    n += len(chunk)
+    dfs.move(tmp, dp)
+    return True, s1.size, s2.size, n, h.hexdigest(), None
+
+
+def merge_files(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Carry out a (first, second, dst) table of merges by streaming bytes on executors; one row per merge."""
+    n = partitions or int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    todo = pairs.select("first", "second", "dst").distinct().repartition(n, "dst")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for a, p, d in zip(b["first"], b["second"], b["dst"]):
+                try:
+                    out.append((d, *merge_one(a, p, d)))
+                except Exception as err:
+                    out.append((d, False, None, None, None, None, f"{type(err).__name__}: {err}"))
+            yield pd.DataFrame(out, columns=["dst", "ok", "size_1", "size_2", "size_merged", "md5", "error"])
+
+    return todo.mapInPandas(run, MERGE_SCHEMA)

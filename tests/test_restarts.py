@@ -117,3 +117,31 @@ def test_intake_result_does_not_depend_on_batch_boundaries(spark, scratch):
     assert sliced == whole and len(whole) > 0
     assert (sorted(map(tuple, intake.progress(spark, f"{scratch}/sliced").collect()))
             == sorted(map(tuple, intake.ingest_progress(spark, tables, f"{scratch}/whole2").collect())))
+
+
+def test_streamed_digests_and_merges_match_hashlib(spark, scratch):
+    from seqyard.sources import objects
+    # Made-up payloads for the test, one larger than a read chunk.
+    blobs = {"big.fastq.gz": os.urandom(objects.CHUNK + 12345), "small.fastq.gz": b"\x1f\x8b made up",
+             "empty.fastq.gz": b""}
+    for name, data in blobs.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    paths = [(f"{scratch}/{n}",) for n in blobs] + [(f"{scratch}/absent.fastq.gz",)]
+    files = spark.createDataFrame(paths, "path string")
+    got = {r.path.rsplit("/", 1)[1]: r for r in objects.file_digests(files).collect()}
+    for name, data in blobs.items():
+        assert got[name].md5 == hashlib.md5(data).hexdigest() and got[name].size_bytes == len(data)
+    assert got["absent.fastq.gz"].md5 is None and got["absent.fastq.gz"].error
+    pairs = spark.createDataFrame([
+        (f"{scratch}/big.fastq.gz", f"{scratch}/small.fastq.gz", f"{scratch}/out/merged.fastq.gz"),
+        (f"{scratch}/small.fastq.gz", f"{scratch}/empty.fastq.gz", f"{scratch}/out/refused.fastq.gz"),
+    ], "first string, second string, dst string")
+    res = {r.dst.rsplit("/", 1)[1]: r for r in objects.merge_files(pairs).collect()}
+    want = blobs["big.fastq.gz"] + blobs["small.fastq.gz"]
+    assert res["merged.fastq.gz"].ok and res["merged.fastq.gz"].md5 == hashlib.md5(want).hexdigest()
+    with open(f"{scratch}/out/merged.fastq.gz", "rb") as f:
+        assert f.read() == want
+    assert not res["refused.fastq.gz"].ok and res["refused.fastq.gz"].error == "Warning: Size mismatch"
+    assert not os.path.exists(f"{scratch}/out/refused.fastq.gz")
+    assert os.path.getsize(f"{scratch}/small.fastq.gz") == len(blobs["small.fastq.gz"])
