@@ -18,6 +18,8 @@ from . import catalog
 OLD_FLAGS = ["concat", "bi", "analysis_file", "md5"]
 NEW_FLAGS = ["metagenomics_bi", "metatranscriptomics_bi", "epigenetics_bi", "total_rna_bi"]
 RUN_CELLS = ["num", "project_id", "n_samples", "customer", "run_date", "sequencing_id"]
+# Shape of a run id: run date (8), instrument, run counter (4), flow-cell side A or B and its id (6-11).
+RUN_ID_SHAPE = r"^.{8}_[^_]+_.{4}_[AB].{6,11}$"
 # Characters allowed in manifest cells other than project_id (customer may add a space).
 CELL_CHARS = r"^[A-Za-z0-9_,\-]*$"
 CUSTOMER_CHARS = r"^[A-Za-z0-9_,\- ]*$"
@@ -76,6 +78,13 @@ def header_findings(rows: DataFrame) -> DataFrame:
         F.lit("mixed_generations").alias("rule"), F.lit(None).cast("string").alias("value"))
 
 
+def run_id_findings(rows: DataFrame) -> DataFrame:
+    """Rows whose run id is not shaped like an instrument run id."""
+    return rows.filter(F.col("sequencing_id").isNull() | ~F.col("sequencing_id").rlike(RUN_ID_SHAPE)).select(
+        "source_file", "row_no", F.lit("sequencing_id").alias("column"), F.lit("run_id_shape").alias("rule"),
+        F.col("sequencing_id").alias("value"))
+
+
 def sample_count_findings(rows: DataFrame) -> DataFrame:
     """Rows whose sample count does not cast to a whole number."""
     return rows.filter(whole_number("n_samples").isNull()).select(

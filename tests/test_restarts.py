@@ -145,3 +145,13 @@ def test_streamed_digests_and_merges_match_hashlib(spark, scratch):
     assert not res["refused.fastq.gz"].ok and res["refused.fastq.gz"].error == "Warning: Size mismatch"
     assert not os.path.exists(f"{scratch}/out/refused.fastq.gz")
     assert os.path.getsize(f"{scratch}/small.fastq.gz") == len(blobs["small.fastq.gz"])
+
+
+def test_run_id_shape_rule():
+    import re as _re
+    from seqyard.operators.manifest import RUN_ID_SHAPE
+    assert _re.match(RUN_ID_SHAPE, "20250428_LH00345_0000_A220000VQO")
+    assert _re.match(RUN_ID_SHAPE, "20250428_LH00345_0000_B220000")
+    # Made-up malformed run ids: side C, short counter, too long a flow-cell id.
+    for bad in ("20250428_LH00345_0000_C220000VQO", "20250428_LH00345_000_A220000VQO", "20250428_X_0000_A123456789012"):
+        assert not _re.match(RUN_ID_SHAPE, bad)
