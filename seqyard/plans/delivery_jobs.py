@@ -39,9 +39,24 @@ def verify_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.verify_delivery(Tables(spark, tables_dir).transfer_results)
 
 
-def scan_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Objects and bytes under every destination prefix that received a successful copy."""
-    return delivery.destination_inventory(Tables(spark, tables_dir).transfer_results)
+def scan_destinations(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Objects and bytes under every destination prefix of the deliveries.
+
+    Without ``store_root`` the inventory is built from the successful copies
+    on record.  With it, every prefix is mapped below that root (a mounted or
+    reachable copy of the stores) and listed in full on executors, so objects
+    written by anyone else count too.
+    """
+    results = Tables(spark, tables_dir).transfer_results
+    if store_root is None:
+        return delivery.destination_inventory(results)
+    prefixes = results.select(delivery.prefix_of(F.col("dst")).alias("_dst_prefix")).distinct()
+    listed = objects.prefix_inventory(spark, prefixes.select(objects.rebase("_dst_prefix", store_root).alias("prefix"),
+                                                             "_dst_prefix"))
+    bucket, _ = routing.split_s3(F.col("_dst_prefix"))
+    return listed.join(prefixes.select(objects.rebase("_dst_prefix", store_root).alias("prefix"), "_dst_prefix"),
+                       "prefix", "inner").select(F.col("_dst_prefix").alias("prefix"), bucket.alias("bucket"),
+                                                 "objects", "bytes")
 
 
 def copy_objects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,8 +29,8 @@ def _fs(path: str):
     return filesystem(path)
 
 
-def scan_folders(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
-    """Recursive listing of every root, de-duplicated by path.
+def list_roots(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
+    """Recursive listing of every root on executors, one row per (root, file).
 
     Unlike the ``binaryFile`` source this keeps zero-byte files and names
     starting with '_' or '.', which markers and empty mates need.
@@ -53,10 +53,31 @@ def scan_folders(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame
                     if info.type == pafs.FileType.File:
                         folder, _, name = info.path.rpartition("/")
                         mtime = info.mtime.replace(tzinfo=timezone.utc) if info.mtime else None
-                        out.append((info.path, folder, name, info.size, mtime))
-            yield pd.DataFrame(out, columns=["path", "folder", "name", "size_bytes", "modified_at"])
+                        out.append((root, info.path, folder, name, info.size, mtime))
+            yield pd.DataFrame(out, columns=["root", "path", "folder", "name", "size_bytes", "modified_at"])
+
+    return roots.mapInPandas(listing, "root string, " + LISTING_SCHEMA)
+
+
+def scan_folders(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
+    """Recursive listing of every root, de-duplicated by path (roots may overlap)."""
+    return list_roots(spark, roots).drop("root").dropDuplicates(["path"])
+
 
-    return roots.mapInPandas(listing, LISTING_SCHEMA).dropDuplicates(["path"])
+def prefix_inventory(spark: SparkSession, prefixes: DataFrame) -> DataFrame:
+    """Objects and bytes found under each destination prefix, by listing the store itself.
+
+    ``prefixes`` has a ``prefix`` column (a folder or an object-store URI).
+    Each prefix is listed in full on an executor (the filesystem client walks
+    every result page), so the count is what the store holds, whoever wrote it.
+    """
+    listed = list_roots(spark, prefixes.select(F.col("prefix").alias("root")))
+    counts = listed.groupBy(F.col("root").alias("prefix")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("objects"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    return prefixes.select("prefix").distinct().join(counts, "prefix", "left").select(
+        "prefix", F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"))
 
 
 def _permanent(err: Exception) -> bool:

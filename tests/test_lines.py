@@ -14,8 +14,10 @@ def test_lines_keep_marks_and_order(spark, scratch):
     os.makedirs(folder)
     # Made-up returned sheets: a byte-order mark with CRLF ends, a semicolon sheet, an empty file.
     files = {
-        "zr1_Rawdatalinks_250101.csv": "﻿sample_id,customer_label,Read1 Download,Read2 Download\r\nzr1_1,A.1,u1,u2\r\n",
-        "zr2.csv": "#num;projectID;RunID;GroupID;SeqType;UniqueLabel;Subgroup1\n1;zr2;r;g;illumina.pe;x;\n2;zr2;r;g;illumina.pe;y;",
+        "zr1_Rawdatalinks_250101.csv": ("﻿sample_id,customer_label,Read1 Download,Read2 Download\r\n"
+                                        "zr1_1,A.1,u1,u2\r\n"),
+        "zr2.csv": ("#num;projectID;RunID;GroupID;SeqType;UniqueLabel;Subgroup1\n"
+                    "1;zr2;r;g;illumina.pe;x;\n2;zr2;r;g;illumina.pe;y;"),
         "zr3.csv": "",
     }
     for name, text in files.items():

@@ -196,3 +196,19 @@ def test_per_sample_preparation_places_relabelled_files(spark, sf01):
             assert p.sidecar == p.dst[:-len(".fastq.gz")] + ".md5"
         else:
             assert p.dst is None
+
+
+def test_destinations_listed_from_a_store(spark, sf01, scratch):
+    from seqyard.sources.objects import rebase
+    recorded = {r.prefix: r for r in delivery_jobs.scan_destinations(spark, sf01).collect()}
+    one = sorted(recorded)[0]
+    local = spark.createDataFrame([(one,)], "p string").select(rebase("p", scratch).alias("d")).first().d
+    os.makedirs(local, exist_ok=True)
+    # Made-up objects in a local copy of one destination prefix.
+    for name in ("a.fastq.gz", "b.fastq.gz"):
+        with open(f"{local}/{name}", "wb") as f:
+            f.write(b"made up")
+    listed = {r.prefix: r for r in delivery_jobs.scan_destinations(spark, sf01, scratch).collect()}
+    assert set(listed) == set(recorded)
+    assert (listed[one].objects, listed[one].bytes) == (2, 14)
+    assert all(listed[p].objects == 0 for p in listed if p != one)

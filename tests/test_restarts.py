@@ -155,3 +155,15 @@ def test_run_id_shape_rule():
     # Made-up malformed run ids: side C, short counter, too long a flow-cell id.
     for bad in ("20250428_LH00345_0000_C220000VQO", "20250428_LH00345_000_A220000VQO", "20250428_X_0000_A123456789012"):
         assert not _re.match(RUN_ID_SHAPE, bad)
+
+
+def test_prefix_inventory_lists_the_store(spark, scratch):
+    from seqyard.sources import objects
+    for rel, size in (("a/x.fastq.gz", 3), ("a/sub/y.fastq.gz", 5), ("a/_z.md5", 0), ("b/w.fastq.gz", 7)):
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "wb") as f:
+            f.write(b"x" * size)
+    prefixes = spark.createDataFrame([(f"{scratch}/a/",), (f"{scratch}/b",), (f"{scratch}/none/",)], "prefix string")
+    got = {r.prefix.rstrip("/").rsplit("/", 1)[1]: (r.objects, r.bytes)
+           for r in objects.prefix_inventory(spark, prefixes).collect()}
+    assert got == {"a": (3, 8), "b": (1, 7), "none": (0, 0)}
