@@ -154,8 +154,9 @@ def folder_sizes(listing: DataFrame) -> DataFrame:
 
 def retention_files(listing: DataFrame, as_of: str | Column, days: int = 28) -> DataFrame:
     """Distinct '.fastq.gz' paths modified before ``as_of`` minus ``days``."""
-    as_of_col = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else as_of
-    cutoff = as_of_col - F.make_interval(days=F.lit(days))
+    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    # Whole days of 86,400 seconds, so the cut-off does not move with the session time zone.
+    cutoff = F.timestamp_micros(F.unix_micros(as_of_col) - F.lit(days * 86_400_000_000))
     return distinct_paths(listing.select("path", "run_id", "name", "size_bytes", "modified_at")
                           .filter(F.col("name").endswith(".fastq.gz") & (F.col("modified_at") < cutoff)))
 

@@ -14,8 +14,8 @@ from ..sources.sinks import write_table
 from ..sources.tables import Tables
 from ..session import job_dir
 
-# Cut-off of the clean-up report: files last modified 28 days before this instant.
-RETENTION_AS_OF = "2026-01-01 00:00:00"
+# Cut-off of the clean-up report: files last modified 28 days before this instant (UTC).
+RETENTION_AS_OF = "2026-01-01T00:00:00Z"
 RETENTION_DAYS = 28
 
 

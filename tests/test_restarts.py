@@ -167,3 +167,19 @@ def test_prefix_inventory_lists_the_store(spark, scratch):
     got = {r.prefix.rstrip("/").rsplit("/", 1)[1]: (r.objects, r.bytes)
            for r in objects.prefix_inventory(spark, prefixes).collect()}
     assert got == {"a": (3, 8), "b": (1, 7), "none": (0, 0)}
+
+
+def test_dates_and_cut_off_ignore_the_session_zone(spark, sf01, scratch):
+    from seqyard.plans import catalog_jobs
+    events = pd.read_parquet(f"{sf01}/pool_events.parquet")
+    utc_day = {r.event_id: pd.Timestamp(r.event_time).tz_convert("UTC").date() for r in events.itertuples()}
+    in_utc = sorted(map(tuple, catalog_jobs.retention_report(spark, sf01).collect()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        log = payload_jobs.apply_merges(payload_jobs.Tables(spark, sf01), scratch).collect()
+        elsewhere = sorted(map(tuple, catalog_jobs.retention_report(spark, sf01).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert log and all(r.merged_on == utc_day[r.event_id] for r in log)
+    assert elsewhere == in_utc
