@@ -60,8 +60,14 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their cell array and the sheet header (empty lines dropped)."""
+    """Data lines with their cell array and the sheet header (empty lines dropped).
+
+    Lines are hash-partitioned by sheet before the cell pattern runs, so the
+    parsing spreads over tasks even when the lines arrive in a few large
+    files, and every later per-sheet step finds a sheet's lines together.
+    """
     body = (lines.filter(F.col("line_no") > 1)
+            .repartition("sheet_path")
             .withColumn("_l", _clean_line(F.col("line")))
             .filter(F.col("_l") != ""))
     cells = csv_cells(F.col("_l"))
@@ -70,17 +76,21 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
             .join(headers(lines), "sheet_path", "left"))
 
 
-def parse_sheets(lines: DataFrame) -> DataFrame:
-    """One row per cell: (sheet_path, line_no, col_no, column, value)."""
-    exploded = parsed_lines(lines).select("sheet_path", "line_no", "header",
+def parse_sheets(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per cell: (sheet_path, line_no, col_no, column, value).
+
+    ``parsed`` (the output of ``parsed_lines``) may be passed by a job that
+    runs several checks, so the lines are parsed once.
+    """
+    exploded = (parsed if parsed is not None else parsed_lines(lines)).select("sheet_path", "line_no", "header",
                                           F.posexplode("cells").alias("_pos", "value"))
     return exploded.select("sheet_path", "line_no", (F.col("_pos") + 1).cast("int").alias("col_no"),
                            F.try_element_at("header", F.col("_pos") + 1).alias("column"), "value")
 
 
-def surplus_cells(lines: DataFrame) -> DataFrame:
+def surplus_cells(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Lines with more cells than the header."""
-    p = parsed_lines(lines)
+    p = parsed if parsed is not None else parsed_lines(lines)
     return p.filter(F.size("cells") > F.coalesce(F.size("header"), F.lit(0))).select(
         "sheet_path", "line_no", F.size("cells").alias("cells"), F.size("header").alias("header_cells"))
 
@@ -102,19 +112,19 @@ def check_headers(lines: DataFrame) -> DataFrame:
         "bom", "delimiter_ok")
 
 
-def column_values(lines: DataFrame, column: str) -> DataFrame:
-    """Value of one named column on every data line; null when the line lacks it."""
-    p = parsed_lines(lines)
+def column_values(p: DataFrame, column: str) -> DataFrame:
+    """Value of one named column on every parsed data line; null when the line lacks it."""
     idx = F.array_position("header", column)
     return p.filter(idx > 0).select("sheet_path", "line_no",
                                     F.try_element_at("cells", idx.cast("int")).alias("value"))
 
 
-def check_labels(lines: DataFrame) -> DataFrame:
+def check_labels(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Blank labels and one finding per illegal character of a label."""
-    links = column_values(lines.filter(is_link("sheet_path")), "customer_label") \
+    p = parsed if parsed is not None else parsed_lines(lines)
+    links = column_values(p.filter(is_link("sheet_path")), "customer_label") \
         .withColumn("column", F.lit("customer_label"))
-    analysis = column_values(lines.filter(~is_link("sheet_path")), "UniqueLabel") \
+    analysis = column_values(p.filter(~is_link("sheet_path")), "UniqueLabel") \
         .withColumn("column", F.lit("UniqueLabel"))
     cells = links.unionByName(analysis)
     blank = F.col("value").isNull() | (strip("value") == "")
@@ -126,23 +136,24 @@ def check_labels(lines: DataFrame) -> DataFrame:
         F.col("_f.rule").alias("rule"), F.col("_f.value").alias("value"))
 
 
-def analysis_cells(lines: DataFrame) -> DataFrame:
-    return parse_sheets(lines.filter(~is_link("sheet_path")))
+def analysis_cells(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    p = parsed if parsed is not None else parsed_lines(lines)
+    return parse_sheets(lines, p.filter(~is_link("sheet_path")))
 
 
-def check_analysis_rows(lines: DataFrame) -> DataFrame:
+def check_analysis_rows(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """SeqType rule and the letters-digits-dots rule on every named analysis cell."""
-    cells = analysis_cells(lines).filter(F.col("column").isNotNull())
+    cells = analysis_cells(lines, parsed).filter(F.col("column").isNotNull())
     seq = cells.filter((F.col("column") == "SeqType") & ~F.col("value").rlike(SEQ_TYPE_RULE)) \
         .withColumn("rule", F.lit("seq_type"))
     chars = cells.filter(strip("value").rlike(LABEL_ILLEGAL)).withColumn("rule", F.lit("characters"))
     return seq.unionByName(chars).select("sheet_path", "line_no", "column", "rule", "value")
 
 
-def check_analysis_sheets(lines: DataFrame) -> DataFrame:
+def check_analysis_sheets(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per analysis sheet: forbidden name character, header width, number of project ids."""
     sheets = headers(lines.filter(~is_link("sheet_path")))
-    pids = (analysis_cells(lines).filter((F.col("column") == "projectID") & F.col("value").isNotNull())
+    pids = (analysis_cells(lines, parsed).filter((F.col("column") == "projectID") & F.col("value").isNotNull())
             .groupBy("sheet_path").agg(F.count_distinct("value").alias("projects"),
                                        F.bool_or(F.lower("value").contains("extra")).alias("_extra")))
     name_char = F.regexp_extract(base_name("sheet_path"), NAME_FORBIDDEN, 0)
@@ -156,16 +167,16 @@ def check_analysis_sheets(lines: DataFrame) -> DataFrame:
     return out.withColumn("ok", ok).drop("_extra")
 
 
-def line_table(lines: DataFrame, columns: list[str]) -> DataFrame:
+def line_table(lines: DataFrame, columns: list[str], parsed: DataFrame | None = None) -> DataFrame:
     """One row per analysis data line with the named cells as columns."""
-    p = parsed_lines(lines.filter(~is_link("sheet_path")))
+    p = (parsed if parsed is not None else parsed_lines(lines)).filter(~is_link("sheet_path"))
     return p.select("sheet_path", "line_no", *[
         F.try_element_at("cells", F.array_position("header", c).cast("int")).alias(c) for c in columns])
 
 
-def duplicates_in_group(lines: DataFrame) -> DataFrame:
+def duplicates_in_group(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Repeats of a sample number or label within (sheet, GroupID, SeqType), after the first line."""
-    t = line_table(lines, ["#num", "UniqueLabel", "GroupID", "SeqType"])
+    t = line_table(lines, ["#num", "UniqueLabel", "GroupID", "SeqType"], parsed)
     out = None
     for column in ("#num", "UniqueLabel"):
         vals = t.select("sheet_path", "line_no", "GroupID", "SeqType", F.col(f"`{column}`").alias("value")) \
@@ -181,9 +192,9 @@ def duplicates_in_group(lines: DataFrame) -> DataFrame:
     return out
 
 
-def sheet_keys(lines: DataFrame) -> DataFrame:
+def sheet_keys(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Key and label of every data line: link sheets by sample_id, analysis by projectID_#num."""
-    p = parsed_lines(lines)
+    p = parsed if parsed is not None else parsed_lines(lines)
 
     def cell(name: str) -> Column:
         return F.try_element_at("cells", F.array_position("header", name).cast("int"))
@@ -204,9 +215,10 @@ def project_exports(matched: DataFrame) -> DataFrame:
         "project_id", F.col("_b.folder").alias("folder"), F.col("_b.export_file").alias("export_file"))
 
 
-def verify_labels(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> DataFrame:
+def verify_labels(lines: DataFrame, matched: DataFrame, exports: DataFrame,
+                  parsed: DataFrame | None = None) -> DataFrame:
     """Sheet labels against the export: no export (note), key missing, label differs (errors)."""
-    keys = sheet_keys(lines).filter(~F.col("project_id").startswith("Extra"))
+    keys = sheet_keys(lines, parsed).filter(~F.col("project_id").startswith("Extra"))
     chosen = project_exports(matched)
     sheets = keys.select("sheet_path", "project_id").distinct().join(chosen, "project_id", "left")
     no_export = sheets.filter(F.col("export_file").isNull()).select(
@@ -224,7 +236,8 @@ def verify_labels(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> D
     return no_export.unionByName(row_findings)
 
 
-def findings(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> DataFrame:
+def findings(lines: DataFrame, matched: DataFrame, exports: DataFrame,
+             parsed: DataFrame | None = None) -> DataFrame:
     """All findings of all returned sheets: (sheet_path, line_no, column, rule, severity)."""
     null_s = F.lit(None).cast("string")
     null_l = F.lit(None).cast("bigint")
@@ -243,35 +256,37 @@ def findings(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> DataFr
             F.when(~F.col("delimiter_ok"), F.array(F.struct(null_s.alias("column"), F.lit("delimiter").alias("rule"))))
             .otherwise(F.array().cast("array<struct<column:string,rule:string>>")),
         ).alias("_f")).select("sheet_path", "line_no", F.inline("_f")).withColumn("severity", err)
-    surplus = surplus_cells(lines).select("sheet_path", "line_no", null_s.alias("column"),
+    surplus = surplus_cells(lines, parsed).select("sheet_path", "line_no", null_s.alias("column"),
                                           F.lit("surplus_cells").alias("rule"), err.alias("severity"))
-    labels = check_labels(lines).select("sheet_path", "line_no", "column", "rule", err.alias("severity"))
-    rows = check_analysis_rows(lines).select("sheet_path", "line_no", "column", "rule", err.alias("severity"))
-    s = check_analysis_sheets(lines)
+    labels = check_labels(lines, parsed).select("sheet_path", "line_no", "column", "rule", err.alias("severity"))
+    rows = check_analysis_rows(lines, parsed).select("sheet_path", "line_no", "column", "rule",
+                                                     err.alias("severity"))
+    s = check_analysis_sheets(lines, parsed)
     sheet_rules = s.select("sheet_path", F.inline(F.filter(F.array(
         F.when(F.col("name_char").isNotNull(), F.struct(F.lit("name_char").alias("rule"))),
         F.when(F.col("columns") < MIN_ANALYSIS_COLUMNS, F.struct(F.lit("columns").alias("rule"))),
         F.when(~F.col("ok") & F.col("name_char").isNull() & (F.col("columns") >= MIN_ANALYSIS_COLUMNS),
                F.struct(F.lit("projects").alias("rule")))), lambda x: x.isNotNull()))) \
         .select("sheet_path", null_l.alias("line_no"), null_s.alias("column"), "rule", err.alias("severity"))
-    dups = duplicates_in_group(lines).select("sheet_path", "line_no", "column", F.lit("duplicate").alias("rule"),
+    dups = duplicates_in_group(lines, parsed).select("sheet_path", "line_no", "column", F.lit("duplicate").alias("rule"),
                                              err.alias("severity"))
-    verify = verify_labels(lines, matched, exports).select("sheet_path", "line_no", null_s.alias("column"),
+    verify = verify_labels(lines, matched, exports, parsed).select("sheet_path", "line_no", null_s.alias("column"),
                                                            "rule", "severity")
     return (header_rows.unionByName(surplus).unionByName(labels).unionByName(rows).unionByName(sheet_rules)
             .unionByName(dups).unionByName(verify))
 
 
-def sheet_errors(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> DataFrame:
+def sheet_errors(lines: DataFrame, matched: DataFrame, exports: DataFrame,
+                 parsed: DataFrame | None = None) -> DataFrame:
     """Error and note counts per sheet, from the checks that gate release."""
     one = F.lit(1).cast("bigint")
     header = check_headers(lines).filter(~F.col("exact")).select("sheet_path", one.alias("e"))
-    surplus = surplus_cells(lines).select("sheet_path", one.alias("e"))
-    labels = check_labels(lines).select("sheet_path", one.alias("e"))
-    rows = check_analysis_rows(lines).select("sheet_path", one.alias("e"))
-    s = check_analysis_sheets(lines)
+    surplus = surplus_cells(lines, parsed).select("sheet_path", one.alias("e"))
+    labels = check_labels(lines, parsed).select("sheet_path", one.alias("e"))
+    rows = check_analysis_rows(lines, parsed).select("sheet_path", one.alias("e"))
+    s = check_analysis_sheets(lines, parsed)
     sheet_fail = s.filter(~F.col("ok")).select("sheet_path", one.alias("e"))
-    v = verify_labels(lines, matched, exports)
+    v = verify_labels(lines, matched, exports, parsed)
     verify = v.filter(F.col("severity") == "error").select("sheet_path", one.alias("e"))
     errors = (header.unionByName(surplus).unionByName(labels).unionByName(rows).unionByName(sheet_fail)
               .unionByName(verify).groupBy("sheet_path").agg(F.sum("e").alias("errors")))
@@ -282,9 +297,10 @@ def sheet_errors(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> Da
         F.coalesce("notes", F.lit(0)).cast("bigint").alias("notes"))
 
 
-def release_sheets(lines: DataFrame, matched: DataFrame, exports: DataFrame) -> DataFrame:
+def release_sheets(lines: DataFrame, matched: DataFrame, exports: DataFrame,
+                   parsed: DataFrame | None = None) -> DataFrame:
     """Sheets without errors are released: links to '<project>_rawdatalinks/', analysis as '<project>.csv'."""
-    e = sheet_errors(lines, matched, exports)
+    e = sheet_errors(lines, matched, exports, parsed)
     project = sheet_project("sheet_path")
     folder = parent("sheet_path")
     dst = F.when(is_link("sheet_path"),

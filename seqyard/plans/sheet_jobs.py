@@ -173,7 +173,8 @@ def release_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Release decision per sheet; released sheets are copied to their destination, held ones stay."""
     lines, matched, exports = _checks(spark, tables_dir)
     out = out_dir or job_dir(spark, "release_sheets")
-    decided = write_table(quality.release_sheets(lines, matched, exports), f"{out}/decisions")
+    parsed = write_table(quality.parsed_lines(lines), f"{out}/parsed")
+    decided = write_table(quality.release_sheets(lines, matched, exports, parsed), f"{out}/decisions")
     copy_released(lines, decided, f"{out}/released")
     return decided.select("sheet_path", "released", "errors", "dst")
 
@@ -187,15 +188,18 @@ def copy_released(lines: DataFrame, decided: DataFrame, root: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_summary(quality.release_sheets(*_checks(spark, tables_dir)))
+    lines, matched, exports = _checks(spark, tables_dir)
+    parsed = write_table(quality.parsed_lines(lines), f"{job_dir(spark, 'quality_summary')}/parsed")
+    return quality.quality_summary(quality.release_sheets(lines, matched, exports, parsed))
 
 
 def check_returned_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse, validate and compare every returned sheet; write findings, release good sheets, summarize."""
     lines, matched, exports = _checks(spark, tables_dir)
     out = out_dir or job_dir(spark, "check_returned_sheets")
-    found = write_table(quality.findings(lines, matched, exports), f"{out}/findings")
-    decided = write_table(quality.release_sheets(lines, matched, exports), f"{out}/decisions")
+    parsed = write_table(quality.parsed_lines(lines), f"{out}/parsed")
+    found = write_table(quality.findings(lines, matched, exports, parsed), f"{out}/findings")
+    decided = write_table(quality.release_sheets(lines, matched, exports, parsed), f"{out}/decisions")
     copy_released(lines, decided, f"{out}/released")
     write_table(quality.quality_summary(decided), f"{out}/summary")
     return found
