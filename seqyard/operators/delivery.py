@@ -108,18 +108,22 @@ def delivery_verdict(expected: Column, added: Column, after: Column, is_metadata
             .otherwise(F.lit("FAILED UPLOAD!")))
 
 
-def verify_delivery(results: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+def verify_delivery(results: DataFrame, expected: DataFrame | None = None,
+                    initial: DataFrame | None = None) -> DataFrame:
     """Per task: expected, present before, present after and added objects under its prefix, and a verdict.
 
     Tasks sharing a prefix run in turn, so each new key is credited to the
     first task that delivered it and ``before`` is the running count of keys
-    added by earlier tasks on that prefix.  ``expected`` (run_id, task_key,
-    expected) defaults to the number of distinct sources of the task.
+    added by earlier tasks on that prefix, plus the objects the prefix held
+    at the start when ``initial`` (prefix, objects) comes from a listing.
+    Copies skipped because the object was already there (0 attempts) add
+    nothing.  ``expected`` (run_id, task_key, expected) defaults to the
+    number of distinct sources of the task.
     """
     r = results.withColumn("prefix", prefix_of(F.col("dst")))
     tasks = r.groupBy("run_id", "task_key", "prefix").agg(
         F.count_distinct("src").cast("bigint").alias("_sources"), F.min("started_at").alias("_start"))
-    first = (r.filter("ok").groupBy("dst").agg(
+    first = (r.filter(F.col("ok") & (F.col("attempts") > 0)).groupBy("dst").agg(
         F.min_by(F.struct("run_id", "task_key", "prefix"), F.struct("started_at", "run_id", "task_key")).alias("_t")))
     new_keys = first.groupBy(F.col("_t.run_id").alias("run_id"), F.col("_t.task_key").alias("task_key"),
                              F.col("_t.prefix").alias("prefix")).agg(F.count(F.lit(1)).alias("added"))
@@ -127,7 +131,11 @@ def verify_delivery(results: DataFrame, expected: DataFrame | None = None) -> Da
         "added", F.coalesce("added", F.lit(0)).cast("bigint"))
     w = Window.partitionBy("prefix").orderBy("_start", "run_id", "task_key").rowsBetween(
         Window.unboundedPreceding, -1)
-    t = t.withColumn("before", F.coalesce(F.sum("added").over(w), F.lit(0)).cast("bigint")) \
+    start = F.lit(0)
+    if initial is not None:
+        t = t.join(initial.select("prefix", F.col("objects").alias("_initial")), "prefix", "left")
+        start = F.coalesce(F.col("_initial"), F.lit(0))
+    t = t.withColumn("before", (start + F.coalesce(F.sum("added").over(w), F.lit(0))).cast("bigint")) \
         .withColumn("after", F.col("before") + F.col("added"))
     if expected is not None:
         t = t.join(expected.select("run_id", "task_key", "expected"), ["run_id", "task_key"], "left")

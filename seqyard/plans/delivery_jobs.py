@@ -9,10 +9,13 @@ from ..functions.text import base_name, gib
 from ..operators import delivery, reports, routing
 from ..session import job_dir
 from ..sources import objects
-from ..sources.sinks import append_log, write_table
+from ..sources.sinks import append_log, read_log, write_table
 from ..sources.tables import Tables
 from .routing_jobs import delivery_plan
 
+COPY_LOG_SCHEMA = ("src string, dst string, ok boolean, attempts int, error string, started_at timestamp, "
+                   "finished_at timestamp, size_bytes long, task_key string, run_id string, batch_id string")
+
 
 def transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.transfer_summary(Tables(spark, tables_dir).transfer_results)
@@ -125,21 +128,83 @@ def delivery_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasks.withColumn("wave", F.coalesce(F.sum(F.col("is_marker").cast("int")).over(w), F.lit(0)))
 
 
-def deliver_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole delivery: queue, per-file moves with policy, copy results, counts, verdicts, log, waves.
+MARKER_TEXT = "delivery complete\n"
+
 
-    Copy results are taken from the recorded transfer results of each task.
-    A marker task is withheld when an earlier task of its run to the same
-    destination had failed copies.  The delivery log is appended per run.
+def copy_in_waves(spark: SparkSession, queue: DataFrame, moves: DataFrame, source_root: str, store_root: str,
+                  out: str) -> DataFrame:
+    """Copy every data file of the queue wave by wave; each wave ends with its marker objects.
+
+    Sources are the listed paths below ``source_root``; destinations the
+    object URIs below ``store_root``.  A marker task writes one small object
+    into its destination once the data before it in its run is copied; it is
+    withheld when an earlier task of its run to the same destination had a
+    failed copy.  Waves run in turn (their number is the number of marker
+    rules plus one); the copying inside a wave is spread over executors.
+    Returns one result row per copy and per marker, with run_id and task_key.
+    """
+    store = store_root.rstrip("/")
+    results_root = f"{out}/copy_results"
+    waves = [r["wave"] for r in queue.select("wave").distinct().orderBy("wave").collect()]
+    data = moves.select("run_id", "task_key", "src", "dst",
+                        objects.rebase("src", source_root).alias("_src"), objects.rebase("dst", store).alias("_dst"))
+    keyed = queue.select("run_id", "task_key", "wave", "queue_pos", "destination", "is_marker", "project_id")
+    for wave in waves:
+        todo = data.join(keyed.filter(F.col("wave") == wave).select("run_id", "task_key"), ["run_id", "task_key"],
+                         "left_semi")
+        copied = objects.copy_objects(todo.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")),
+                                      backoff_s=1.0)
+        rows = copied.join(todo.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"),
+                                       F.col("src").alias("_origin"), F.col("dst").alias("_uri"), "run_id", "task_key"),
+                           ["src", "dst"], "inner")
+        append_log(rows.select(F.col("_origin").alias("src"), F.col("_uri").alias("dst"), "ok", "attempts", "error",
+                               "started_at", "finished_at", "size_bytes", "run_id", "task_key"),
+                   results_root, f"wave{wave}")
+        done = read_log(spark, results_root, COPY_LOG_SCHEMA)
+        failed = (done.filter(~F.col("ok")).join(keyed, ["run_id", "task_key"], "inner")
+                  .groupBy("run_id", "destination").agg(F.min("queue_pos").alias("_first_failed")))
+        markers = (keyed.filter((F.col("wave") == wave) & F.col("is_marker"))
+                   .join(failed, ["run_id", "destination"], "left")
+                   .filter(F.col("_first_failed").isNull() | (F.col("_first_failed") > F.col("queue_pos"))))
+        uri = F.concat(F.col("destination"), F.col("project_id"), F.lit("_"), F.col("run_id"), F.lit(".txt"))
+        marker_rows = markers.select("run_id", "task_key", uri.alias("dst"),
+                                     objects.rebase_col(uri, store).alias("_p"), F.lit(MARKER_TEXT).alias("_b"))
+        written = objects.put_objects(marker_rows, "_p", "_b")
+        now = F.current_timestamp()
+        append_log(written.join(marker_rows, F.col("path") == F.col("_p"), "inner").select(
+            F.lit(None).cast("string").alias("src"), "dst", "ok", "attempts", "error", now.alias("started_at"),
+            now.alias("finished_at"), "size_bytes", "run_id", "task_key"), results_root, f"wave{wave}_markers")
+    return read_log(spark, results_root, COPY_LOG_SCHEMA).drop("batch_id")
+
+
+def deliver_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source_root: str | None = None,
+                store_root: str | None = None) -> DataFrame:
+    """Whole delivery: queue, per-file moves with policy, copies, counts, verdicts, log, waves.
+
+    Without roots the copy results are the recorded transfer results.  With
+    ``source_root`` (where the listed run folders lie) and ``store_root``
+    (where destination URIs are mapped), the job lists every destination,
+    copies wave by wave (``copy_in_waves``), lists again, and judges each task
+    on the listing before plus what the tasks before it added.  A marker task
+    is withheld when an earlier task of its run to the same destination had
+    failed copies.  The delivery log is appended per run.
     """
     t = Tables(spark, tables_dir)
     out = out_dir or job_dir(spark, "deliver_run")
     queue = write_table(delivery_queue(spark, tables_dir), f"{out}/queue")
-    moves = routing.object_moves(queue, t.run_manifest, t.fastq_listing)
-    write_table(moves, f"{out}/moves", ["run_id"])
-    results = t.transfer_results
+    moves = write_table(routing.object_moves(queue, t.run_manifest, t.fastq_listing), f"{out}/moves", ["run_id"])
+    initial = None
+    if source_root is not None and store_root is not None:
+        prefixes = queue.select(F.col("destination").alias("_uri")).distinct()
+        initial = write_table(objects.prefix_inventory(
+            spark, prefixes.select(objects.rebase("_uri", store_root).alias("prefix"), "_uri")).join(
+            prefixes.select(objects.rebase("_uri", store_root).alias("prefix"), "_uri"), "prefix", "inner").select(
+            F.col("_uri").alias("prefix"), "objects"), f"{out}/before")
+        results = copy_in_waves(spark, queue, moves, source_root, store_root, out)
+    else:
+        results = t.transfer_results
     summary = delivery.transfer_summary(results).filter(F.col("task_key").isNotNull())
-    verdicts = delivery.verify_delivery(results, queue.select("run_id", "task_key", "expected"))
+    verdicts = delivery.verify_delivery(results, queue.select("run_id", "task_key", "expected"), initial)
     per_task = (queue.join(summary, ["run_id", "task_key"], "left")
                 .join(verdicts.drop("expected"), ["run_id", "task_key"], "left"))
     earlier = Window.partitionBy("run_id", "destination").orderBy("queue_pos").rowsBetween(
@@ -147,14 +212,19 @@ def deliver_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     failed_before = F.coalesce(F.sum(F.coalesce(F.col("failed"), F.lit(0))).over(earlier), F.lit(0))
     status = (F.when(F.col("is_marker") & (failed_before > 0), F.lit("withheld"))
               .when(F.col("is_marker"), F.lit("marker")).otherwise(F.lit("data")))
+    start = F.lit(0).cast("bigint")
+    if initial is not None:
+        per_task = per_task.join(initial.select(F.col("prefix").alias("destination"), F.col("objects").alias("_i")),
+                                 "destination", "left")
+        start = F.coalesce(F.col("_i"), F.lit(0)).cast("bigint")
     log = per_task.select(
         "run_id", "task_key", "project_id", "queue_pos", "wave", "kind", "priority", "destination", "expected",
         F.coalesce("sent", F.lit(0)).cast("bigint").alias("sent"),
         F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
-        F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
-        F.coalesce("after", F.lit(0)).cast("bigint").alias("after"),
+        F.coalesce("before", start).cast("bigint").alias("before"),
+        F.coalesce("after", start).cast("bigint").alias("after"),
         F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("verdict", delivery.delivery_verdict(F.col("expected"), F.lit(0), F.lit(0),
+        F.coalesce("verdict", delivery.delivery_verdict(F.col("expected"), F.lit(0), start,
                                                         F.col("kind") == "metadata")).alias("verdict"),
         gib(F.coalesce("bytes_sent", F.lit(0)), 1).alias("gib_sent"),
         "started_at", "finished_at", "duration_min", status.alias("status"))

@@ -88,8 +88,9 @@ def _permanent(err: Exception) -> bool:
 def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: float = 60.0):
     """Copy one object, skipping a destination that already has the same size.
 
-    Returns (ok, attempts, error, started_at, finished_at, size).  Permission
-    and not-found errors are final; other errors are retried with a growing wait.
+    Returns (ok, attempts, error, started_at, finished_at, size).  A skipped
+    copy is ok with 0 attempts: nothing was sent.  Permission and not-found
+    errors are final; other errors are retried with a growing wait.
     """
     from pyarrow import fs as pafs
     started = datetime.now(timezone.utc)
@@ -104,7 +105,7 @@ def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: fl
                 raise FileNotFoundError(f"not found: {src}")
             have = dfs.get_file_info(dp)
             if have.type == pafs.FileType.File and have.size == info.size:
-                return True, attempts, None, started, datetime.now(timezone.utc), info.size
+                return True, 0, None, started, datetime.now(timezone.utc), info.size
             parent = dp.rsplit("/", 1)[0]
             dfs.create_dir(parent, recursive=True)
             tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.{attempts}.part"
@@ -156,7 +157,10 @@ def copy_objects(moves: DataFrame, max_attempts: int = MAX_ATTEMPTS, backoff_s:
 
 def rebase(path_col: str, root: str) -> F.Column:
     """Map 's3://bucket/key' (or '/abs/path') under a local or mounted ``root``."""
-    c = F.col(path_col)
+    return rebase_col(F.col(path_col), root)
+
+
+def rebase_col(c: F.Column, root: str) -> F.Column:
     rel = F.regexp_replace(c, r"^[a-z0-9]+://", "")
     return F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_replace(rel, r"^/+", ""))
 
@@ -253,3 +257,35 @@ def merge_files(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
             yield pd.DataFrame(out, columns=["dst", "ok", "size_1", "size_2", "size_merged", "md5", "error"])
 
     return todo.mapInPandas(run, MERGE_SCHEMA)
+
+
+PUT_SCHEMA = "path string, ok boolean, attempts int, error string, size_bytes long"
+
+
+def put_objects(objects_df: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
+    """Write one small text object per row unless an object of the same size is already there.
+
+    An object already present is ok with 0 attempts, like a skipped copy, so
+    a rerun adds nothing.  Writes go through a temporary name.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        from .sinks import write_bytes
+        for b in batches:
+            out = []
+            for path, body in zip(b["_p"], b["_b"]):
+                data = (body or "").encode("utf-8")
+                try:
+                    fs, p = _fs(path)
+                    have = fs.get_file_info(p)
+                    if have.type == pafs.FileType.File and have.size == len(data):
+                        out.append((path, True, 0, None, len(data)))
+                        continue
+                    write_bytes(path, data)
+                    out.append((path, True, 1, None, len(data)))
+                except Exception as err:
+                    out.append((path, False, 1, f"{type(err).__name__}: {err}", None))
+            yield pd.DataFrame(out, columns=["path", "ok", "attempts", "error", "size_bytes"])
+
+    return objects_df.select(F.col(path_col).alias("_p"), F.col(body_col).alias("_b")).mapInPandas(run, PUT_SCHEMA)

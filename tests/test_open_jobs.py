@@ -212,3 +212,33 @@ def test_destinations_listed_from_a_store(spark, sf01, scratch):
     assert set(listed) == set(recorded)
     assert (listed[one].objects, listed[one].bytes) == (2, 14)
     assert all(listed[p].objects == 0 for p in listed if p != one)
+
+
+def test_delivery_copies_in_waves_and_markers_close_them(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from seqyard.operators import routing as routing_ops
+    from seqyard.sources.tables import Tables
+    t = Tables(spark, tables)
+    queue = delivery_jobs.delivery_queue(spark, tables)
+    moves = routing_ops.object_moves(queue, t.run_manifest, t.fastq_listing).select("src").distinct().collect()
+    # Made-up run-folder files standing in for the listed sample files.
+    for m in moves:
+        path = f"{scratch}/runs/{m.src.lstrip('/')}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(b"made up " + m.src.encode())
+    log = delivery_jobs.deliver_run(spark, tables, f"{scratch}/job", f"{scratch}/runs", f"{scratch}/store")
+    rows = log.collect()
+    data = [r for r in rows if r.status == "data" and r.kind == "data"]
+    assert data and all(r.failed == 0 for r in data), [r for r in data if r.failed][:2]
+    assert sum(r.sent for r in data) == len(routing_ops.object_moves(
+        queue, t.run_manifest, t.fastq_listing).select("dst").distinct().collect())
+    markers = [r for r in rows if r.status == "marker"]
+    assert markers
+    for r in markers:
+        obj = f"{scratch}/store/{r.destination.split('://', 1)[1]}{r.project_id}_{r.run_id}.txt"
+        assert os.path.exists(obj)
+        earlier = [d for d in data if d.run_id == r.run_id and d.queue_pos < r.queue_pos]
+        assert all(d.wave <= r.wave for d in earlier)
+    again = delivery_jobs.deliver_run(spark, tables, f"{scratch}/job2", f"{scratch}/runs", f"{scratch}/store")
+    assert all(r.added == 0 and r.verdict in ("CORRECT", "UPLOADED BEFORE?", "SUCCESS") for r in again.collect())
