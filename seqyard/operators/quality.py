@@ -268,8 +268,8 @@ def findings(lines: DataFrame, matched: DataFrame, exports: DataFrame,
         F.when(~F.col("ok") & F.col("name_char").isNull() & (F.col("columns") >= MIN_ANALYSIS_COLUMNS),
                F.struct(F.lit("projects").alias("rule")))), lambda x: x.isNotNull()))) \
         .select("sheet_path", null_l.alias("line_no"), null_s.alias("column"), "rule", err.alias("severity"))
-    dups = duplicates_in_group(lines, parsed).select("sheet_path", "line_no", "column", F.lit("duplicate").alias("rule"),
-                                             err.alias("severity"))
+    dups = duplicates_in_group(lines, parsed).select("sheet_path", "line_no", "column",
+                                                     F.lit("duplicate").alias("rule"), err.alias("severity"))
     verify = verify_labels(lines, matched, exports, parsed).select("sheet_path", "line_no", null_s.alias("column"),
                                                            "rule", "severity")
     return (header_rows.unionByName(surplus).unionByName(labels).unionByName(rows).unionByName(sheet_rules)
