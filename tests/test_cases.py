@@ -328,3 +328,58 @@ def test_marker_releases_earlier_files_once_across_restarts(spark, scratch):
     assert released == ["a_R1.fastq.gz"]
     p = intake.progress(spark, f"{scratch}/state").first()
     assert (p.folders, p.copied, p.pending, p.files_released, p.late_files, p.complete) == (2, 1, 1, 1, 1, False)
+
+
+def test_log_keeps_run_ids_as_text_and_replays_once(spark, scratch):
+    from seqyard.sources.sinks import append_log, read_log
+    batch = spark.createDataFrame([("007", "zr5_1_R1.fastq.gz", 1.5)], "run_id string, filename string, size double")
+    append_log(batch, f"{scratch}/log", "b1")
+    append_log(batch, f"{scratch}/log", "b1")
+    back = read_log(spark, f"{scratch}/log", "filename string, size double, run_id string, batch_id string").collect()
+    assert [(r.run_id, r.filename) for r in back] == [("007", "zr5_1_R1.fastq.gz")]
+
+
+def test_fan_out_and_parking_follow_per_sample_projects(spark, rules):
+    rows = manifest_rows(spark, [("zr5", "1", "WREN", "no", "no"), ("zr6", "1", "Kestrel Soil Lab", "no", "no")])
+    files = listing(spark, ["zr5_1_S1_L001_R1_001.fastq.gz", "zr5_1_S1_L001_R2_001.fastq.gz",
+                            "zr6_1_S2_L001_R1_001.fastq.gz", "zr6_1_S2_L001_R2_001.fastq.gz"])
+    per_sample = routing.select_projects(rows, rules).filter("per_sample")
+    assert catalog.fan_out_files(files, per_sample).count() == 6
+    low = spark.createDataFrame([("l.csv", 2, "/seq/r1/fastq/zr5_1_R1.fastq.gz", "/seq/r1/fastq/zr5_1_R2.fastq.gz"),
+                                 ("l.csv", 3, "/seq/r1/fastq/zr6_1_R1.fastq.gz", "/seq/r1/fastq/zr6_1_R2.fastq.gz")],
+                                "list_file string, row_no long, localpath_r1 string, localpath_r2 string")
+    parked = payload.park_low_reads(low, rows, rules).collect()
+    by_pool = {p: sorted(r.name for r in parked if r.pool == p) for p in ("general", "per_sample")}
+    assert len(by_pool["general"]) == 4 and by_pool["per_sample"] == ["zr5_1_R1.fastq.gz", "zr5_1_R2.fastq.gz"]
+
+
+def test_checksum_sheet_reports_a_missing_mate(spark):
+    pay = spark.createDataFrame([("/d/zr5_10_R1.fastq.gz", b"a"), ("/d/zr5_2_R1.fastq.gz", b"b"),
+                                 ("/d/zr5_2_R2.fastq.gz", b"c")], "path string, content binary")
+    got = {r.sample_id: r.complete for r in payload.checksum_sheet(pay).collect()}
+    assert got == {"zr5_2": True, "zr5_10": False}
+
+
+def test_per_sample_status_and_digest_order(spark, rules):
+    rows = spark.createDataFrame(
+        [("m1.csv", 2, "1", "zr1", "2", "WREN", "240101", "20240101_A_0001_A123456", "no", None, None, None, None,
+          None, None, None, None),
+         ("m2.csv", 2, "1", "zr1", "2", "WREN", "240201", "20240201_A_0002_A123456", "no", None, None, None, None,
+          None, None, None, None),
+         ("m2.csv", 3, "2", "zr2", "2", "WREN", "240201", "20240201_A_0002_A123456", "no", None, None, None, None,
+          None, None, None, None)],
+        ", ".join(f"{c} {'long' if c == 'row_no' else 'string'}" for c in MANIFEST_COLUMNS))
+    sent = [("20240101_A_0001_A123456", "zr1_2", f"s3://b/zr1/{i}", True) for i in range(8)]
+    sent += [("20240201_A_0002_A123456", "zr1_2", f"s3://b/zr1/x{i}", True) for i in range(7)]
+    sent += [("20240201_A_0002_A123456", "zr2_2", f"s3://b/zr2/{i}", True) for i in range(8)]
+    results = spark.createDataFrame([(r, k, d, d, ok, 1, None, T0, T0, 1) for r, k, d, ok in sent],
+                                    "run_id string, task_key string, src string, dst string, ok boolean, "
+                                    "attempts int, error string, started_at timestamp, finished_at timestamp, "
+                                    "size_bytes long")
+    status = delivery.per_sample_status(results, rows, rules)
+    got = {(r.run_id[:8], r.project_id): r.status for r in status.collect()}
+    assert got == {("20240101", "zr1"): "SUCCESS!", ("20240201", "zr1"): "INCOMPLETE?",
+                   ("20240201", "zr2"): "SUCCESS!"}
+    digest = delivery.run_digest(status).filter(F.col("run_id").startswith("20240201")).first()
+    assert digest.projects == ["zr1", "zr2"]
+    assert [(i.no, i.project_id) for i in digest.items] == [(1, "zr2"), (2, "zr1")]
