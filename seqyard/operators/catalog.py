@@ -215,3 +215,20 @@ def missing_mates(listing: DataFrame) -> DataFrame:
     r1, r2 = F.coalesce("has_r1", F.lit(False)), F.coalesce("has_r2", F.lit(False))
     return per_sample.filter(~(r1 & r2)).select("run_id", "project_id", "sample_id", "files",
                                                 r1.alias("has_r1"), r2.alias("has_r2"))
+
+
+def misplaced_folders(listing: DataFrame) -> DataFrame:
+    """Project folders ('.../fastq/<project>') whose first sample file, by name, belongs to another project.
+
+    Sheets are built per project folder from its first sample, so such a
+    folder would give a sheet for the wrong project.  One row per folder,
+    found with a ``min_by`` aggregate (no sort of a whole folder in one task).
+    """
+    files = with_file_keys(sample_files(listing.select("path", "run_id", "folder", "name")))
+    owner = F.regexp_extract(F.col("folder"), r"/fastq/([^/]+)$", 1)
+    first = (files.withColumn("folder_project", owner).filter(F.col("folder_project") != "")
+             .groupBy("run_id", "folder", "folder_project")
+             .agg(F.min_by(F.struct("name", "project_id"), F.col("name")).alias("_first")))
+    return first.filter(F.col("_first.project_id") != F.col("folder_project")).select(
+        "run_id", "folder", "folder_project", F.col("_first.name").alias("first_name"),
+        F.col("_first.project_id").alias("first_project"))

@@ -383,3 +383,10 @@ def test_per_sample_status_and_digest_order(spark, rules):
     digest = delivery.run_digest(status).filter(F.col("run_id").startswith("20240201")).first()
     assert digest.projects == ["zr1", "zr2"]
     assert [(i.no, i.project_id) for i in digest.items] == [(1, "zr2"), (2, "zr1")]
+
+
+def test_project_folder_led_by_another_project(spark):
+    good = listing(spark, ["zr5_1_R1.fastq.gz", "zr5_2_R1.fastq.gz"], folder="/seq/r1/fastq/zr5")
+    bad = listing(spark, ["zr6_1_R1.fastq.gz", "zr7_1_R1.fastq.gz"], folder="/seq/r1/fastq/zr7")
+    got = [(r.folder_project, r.first_project) for r in catalog.misplaced_folders(good.unionByName(bad)).collect()]
+    assert got == [("zr7", "zr6")]
