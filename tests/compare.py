@@ -17,7 +17,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def normalize(v):
     if v is None:
         return None
     if isinstance(v, float):
@@ -29,16 +29,16 @@ def _norm(v):
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if hasattr(v, "item"):
-        return _norm(v.item())
+        return normalize(v.item())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(normalize(x) for x in v.values())
     return v
 
 
 def rows_of_spark(df, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=repr)
+    return sorted((tuple(normalize(r[c]) for c in columns) for r in df.collect()), key=repr)
 
 
 def rows_of_duck(con, sql, columns):
@@ -47,7 +47,7 @@ def rows_of_duck(con, sql, columns):
     out = []
     for r in rel.fetchall():
         d = dict(zip(names, r))
-        out.append(tuple(_norm(d[c]) for c in columns))
+        out.append(tuple(normalize(d[c]) for c in columns))
     return sorted(out, key=repr)
 
 
