@@ -238,3 +238,15 @@ def sheet_project(sheet_path: Column | str) -> Column:
     """Project of a returned sheet: its file name before the first '_' or '.'."""
     return F.regexp_extract(base_name(sheet_path), r"^([^_.]*)", 1)
 
+
+def label_coverage(filled: DataFrame) -> DataFrame:
+    """Per linked project: samples, samples labelled from the matched export, and the labelled share.
+
+    ``filled`` is the output of ``fill_labels``.  A project whose share is
+    below one still has samples the customer has not named, so its link
+    sheet goes out with empty labels unless the export is chased.
+    """
+    per = filled.groupBy("run_id", "project_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("samples"),
+        F.count_if("matched").cast("bigint").alias("labelled"))
+    return per.withColumn("share", F.round(F.col("labelled").cast("double") / F.col("samples"), 4))

@@ -82,6 +82,13 @@ def fill_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return filled.select("run_id", "project_id", "sample_id", "customer_label", "matched")
 
 
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each linked project's samples that its matched export names."""
+    t = Tables(spark, tables_dir)
+    filled = sheets.fill_labels(_link_rows(spark, tables_dir), _matched(spark, tables_dir), t.label_exports)
+    return sheets.label_coverage(filled)
+
+
 def clean_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.clean_id_map(Tables(spark, tables_dir).label_exports)
 
