@@ -164,3 +164,18 @@ def delivery_throughput(results: DataFrame) -> DataFrame:
     return agg.select(
         "run_id", "bucket", "copies", "sent", "bytes", seconds.alias("wall_seconds"),
         F.when(seconds > 0, F.col("bytes").cast("double") / F.lit(float(1 << 20)) / seconds).alias("mib_per_s"))
+
+
+def delivery_gaps(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """Planned tasks with no copy on record ('not_started'), and copies under unplanned task keys ('unplanned').
+
+    Both sides are reduced to distinct (run_id, task_key) before the full
+    outer join, so a task with many files joins as one row.
+    """
+    planned = tasks.select("run_id", "task_key", "kind").distinct().withColumn("_planned", F.lit(True))
+    attempted = results.groupBy("run_id", "task_key").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    both = planned.join(attempted, ["run_id", "task_key"], "full_outer")
+    status = F.when(F.col("_planned").isNull(), F.lit("unplanned")).when(F.col("copies").isNull(),
+                                                                          F.lit("not_started"))
+    return both.select("run_id", "task_key", "kind", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
+                       status.alias("status")).filter(F.col("status").isNotNull())

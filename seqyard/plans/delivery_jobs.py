@@ -100,6 +100,12 @@ def delivery_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delivery_throughput(Tables(spark, tables_dir).transfer_results)
 
 
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned transfer tasks never started, and copies recorded under task keys the plan does not hold."""
+    t = Tables(spark, tables_dir)
+    return delivery.delivery_gaps(routing.transfer_tasks(delivery_plan(spark, tables_dir)), t.transfer_results)
+
+
 def customer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.customer_volume(t.run_manifest, t.fastq_listing)
