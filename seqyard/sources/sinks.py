@@ -171,8 +171,12 @@ def read_log(spark: SparkSession, root: str, schema: StructType | str) -> DataFr
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and read it back, cutting the lineage."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at a new ``path`` and read it back, cutting the lineage.
+
+    An existing ``path`` is an error rather than replaced: jobs write below a
+    folder of their own run, so nothing written earlier is ever removed.
+    """
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -10,6 +10,7 @@ sizes and digests live in the state, never file bytes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -107,6 +108,7 @@ def top_up_state(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     run_pool_state(spark, single_file_glob(f"{tables_dir.rstrip('/')}/pool_events.parquet"),
                    read_table(spark, tables_dir, "payloads"), root)
     state = pool_state(spark, root)
-    pool_ledger(state).write.mode("overwrite").parquet(f"{root.rstrip('/')}/pool_ledger")
+    # One snapshot folder per run of the job; earlier snapshots stay as they were.
+    pool_ledger(state).write.parquet(f"{root.rstrip('/')}/pool_ledger/{uuid.uuid4().hex}")
     return state
 
