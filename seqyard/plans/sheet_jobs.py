@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import manifest, quality, routing, sheets
+from ..operators import catalog, manifest, quality, routing, sheets
 from ..session import job_dir
 from ..sources.sinks import write_lines, write_sheets, write_table
 from ..sources.tables import Tables
@@ -104,7 +104,6 @@ def accepted_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_sample_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical names of the sample files of per-sample projects."""
-    from ..operators import catalog
     t = Tables(spark, tables_dir)
     per_sample = routing.select_projects(t.run_manifest, t.route_rules).filter("per_sample").select(
         "run_id", "project_id")
