@@ -179,3 +179,21 @@ def delivery_gaps(tasks: DataFrame, results: DataFrame) -> DataFrame:
                                                                           F.lit("not_started"))
     return both.select("run_id", "task_key", "kind", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
                        status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def fetch_moves(requests: DataFrame, present: DataFrame, local_root: str) -> DataFrame:
+    """Bucket, object key and flat local target for each (url_prefix, name) request.
+
+    ``present`` holds the object URLs known to exist (``url``); a request
+    whose key is not among them is kept and marked absent.  Bucket and prefix
+    come from a pattern, not a URL parser, so buckets with '_' and keys with
+    spaces keep their text.
+    """
+    bucket, prefix = split_s3(F.col("url_prefix"))
+    moves = requests.select("url_prefix", "name", bucket.alias("bucket"),
+                            F.concat(prefix, F.col("name")).alias("key"),
+                            F.concat(F.lit(local_root.rstrip("/") + "/"), F.col("name")).alias("target"),
+                            F.concat(F.col("url_prefix"), F.col("name")).alias("_url"))
+    known = present.select(F.col("url").alias("_url")).distinct().withColumn("present", F.lit(True))
+    return moves.join(known, "_url", "left").select(
+        "url_prefix", "name", "bucket", "key", "target", F.coalesce("present", F.lit(False)).alias("present"))

@@ -85,14 +85,8 @@ def fetch_moves(spark: SparkSession, tables_dir: str, local_root: str = "/data/f
     results = Tables(spark, tables_dir).transfer_results
     requests = results.select(delivery.prefix_of(F.col("dst")).alias("url_prefix"),
                               base_name("src").alias("name")).distinct()
-    present = results.filter("ok").select(F.col("dst").alias("_key_url")).distinct().withColumn("present", F.lit(True))
-    bucket, prefix = routing.split_s3(F.col("url_prefix"))
-    moves = requests.select("url_prefix", "name", bucket.alias("bucket"),
-                            F.concat(prefix, F.col("name")).alias("key"),
-                            F.concat(F.lit(local_root.rstrip("/") + "/"), F.col("name")).alias("target"),
-                            F.concat(F.col("url_prefix"), F.col("name")).alias("_key_url"))
-    return moves.join(present, "_key_url", "left").select(
-        "url_prefix", "name", "bucket", "key", "target", F.coalesce("present", F.lit(False)).alias("present"))
+    present = results.filter("ok").select(F.col("dst").alias("url"))
+    return delivery.fetch_moves(requests, present, local_root)
 
 
 def delivery_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -390,3 +390,40 @@ def test_project_folder_led_by_another_project(spark):
     bad = listing(spark, ["zr6_1_R1.fastq.gz", "zr7_1_R1.fastq.gz"], folder="/seq/r1/fastq/zr7")
     got = [(r.folder_project, r.first_project) for r in catalog.misplaced_folders(good.unionByName(bad)).collect()]
     assert got == [("zr7", "zr6")]
+
+
+def test_fetch_moves_split_the_url(spark):
+    requests = spark.createDataFrame([("s3://b/fastq/zr5/", "x.gz"), ("s3://my_bucket/a b/", "y.gz")],
+                                     "url_prefix string, name string")
+    present = spark.createDataFrame([("s3://b/fastq/zr5/x.gz",)], "url string")
+    got = {r.name: (r.bucket, r.key, r.target, r.present)
+           for r in delivery.fetch_moves(requests, present, "/local").collect()}
+    assert got == {"x.gz": ("b", "fastq/zr5/x.gz", "/local/x.gz", True),
+                   "y.gz": ("my_bucket", "a b/y.gz", "/local/y.gz", False)}
+
+
+def test_listing_overlapping_roots_and_a_full_prefix(spark, scratch):
+    from seqyard.sources import objects
+    os.makedirs(f"{scratch}/root/sub")
+    # Made-up files: an empty one, a name starting with '_' and 1,001 objects under one prefix.
+    open(f"{scratch}/root/sub/empty.fastq.gz", "wb").close()
+    with open(f"{scratch}/root/_hidden.csv", "wb") as f:
+        f.write(b"x")
+    os.makedirs(f"{scratch}/many")
+    for i in range(1001):
+        with open(f"{scratch}/many/{i:04d}.gz", "wb") as f:
+            f.write(b"y")
+    listed = objects.scan_folders(spark, [f"{scratch}/root", f"{scratch}/root/sub"]).collect()
+    assert sorted(r.name for r in listed) == ["_hidden.csv", "empty.fastq.gz"]
+    prefixes = spark.createDataFrame([(f"{scratch}/many/",), (f"{scratch}/none/",)], "prefix string")
+    counts = sorted(r.objects for r in objects.prefix_inventory(spark, prefixes).collect())
+    assert counts == [0, 1001]
+
+
+def test_notices_only_for_notified_classes(spark, rules):
+    rows = manifest_rows(spark, [("zr5", "1", "Marram External", "no", "no"),
+                                 ("zr6", "1", "Corvid Genomics", "no", "no")])
+    notices = routing.project_notices(routing.plan_delivery(rows, rules, "secret")).collect()
+    assert [(n.project_id, n.due) for n in notices] == [("zr5", "upload")]
+    assert notices[0].url.startswith("https://seqarchive-demo.s3.eu-central-1.amazonaws.com/zr5/metadata/240916/")
+    assert notices[0].subject == "240916_Upload completed_Marram External_zr5"
