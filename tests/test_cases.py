@@ -427,3 +427,28 @@ def test_notices_only_for_notified_classes(spark, rules):
     assert [(n.project_id, n.due) for n in notices] == [("zr5", "upload")]
     assert notices[0].url.startswith("https://seqarchive-demo.s3.eu-central-1.amazonaws.com/zr5/metadata/240916/")
     assert notices[0].subject == "240916_Upload completed_Marram External_zr5"
+
+
+def test_label_check_and_release_of_three_sheets(spark):
+    header = "sample_id,customer_label,Read1 Download,Read2 Download"
+    lines = (sheet(spark, "/s/zr5_Rawdatalinks_240916.csv", [header, "zr5_1,x,u,u", "zr5_9,y,u,u"])
+             .unionByName(sheet(spark, "/s/zr6_Rawdatalinks_240916.csv", [header, "zr6_1,A.1,u,u"]))
+             .unionByName(sheet(spark, "/s/zr7_Rawdatalinks_240916.csv", [header, "zr7_1,B.2,u,u"])))
+    e = exports(spark, [("exported_csv_zr5_r1.csv", "exports", "A", 2, "zr5_1", "y"),
+                        ("exported_csv_zr7_r1.csv", "exports", "A", 2, "zr7_1", "B.2")])
+    matched = spark.createDataFrame([("r1", "zr5", "exports", "exported_csv_zr5_r1.csv"),
+                                     ("r1", "zr7", "exports", "exported_csv_zr7_r1.csv")],
+                                    "run_id string, project_id string, folder string, export_file string")
+    found = sorted((r.sheet_path.rsplit("/", 1)[1], r.line_no, r.rule, r.severity)
+                   for r in quality.verify_labels(lines, matched, e).collect())
+    assert found == [("zr5_Rawdatalinks_240916.csv", 2, "label_differs", "error"),
+                     ("zr5_Rawdatalinks_240916.csv", 3, "not_in_export", "error"),
+                     ("zr6_Rawdatalinks_240916.csv", None, "no_export", "note")]
+    released = {r.sheet_path.rsplit("/", 1)[1]: (r.released, r.dst)
+                for r in quality.release_sheets(lines, matched, e).collect()}
+    assert released == {"zr5_Rawdatalinks_240916.csv": (False, None),
+                        "zr6_Rawdatalinks_240916.csv": (True, "/s/zr6_rawdatalinks/zr6_Rawdatalinks_240916.csv"),
+                        "zr7_Rawdatalinks_240916.csv": (True, "/s/zr7_rawdatalinks/zr7_Rawdatalinks_240916.csv")}
+    summary = {r.kind: (r.good, r.bad) for r in quality.quality_summary(quality.release_sheets(lines, matched, e))
+               .collect()}
+    assert summary == {"links": (2, 1), "all": (2, 1)}
