@@ -46,3 +46,30 @@ def test_name_rules_match_python(spark, batch):
     keyed = catalog.with_file_keys(listing(spark, batch)).collect()
     got = {r.name: (r.target_name, r.project_id, r.sample_id, r.mate) for r in keyed}
     assert got == {n: expected(n) for n in batch}
+
+
+well_formed = st.builds(
+    lambda proj, num, s, lane, mate: f"{proj}_{num}_S{s}_L00{lane}_R{mate}_001.fastq.gz",
+    st.sampled_from(["zr5", "zr51", "zr4242", "Extra1_PZRE", "Extra12_N", "Extra3_PA", "Extra2_P", "Extra7_NZRE"]),
+    st.integers(1, 400), st.integers(1, 96), st.integers(1, 8), st.sampled_from([1, 2]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(well_formed, min_size=1, max_size=30, unique=True))
+def test_renaming_is_idempotent_and_keeps_the_project(spark, batch):
+    once = {r.name: (r.target_name, r.project_id) for r in catalog.with_file_keys(listing(spark, batch)).collect()}
+    targets = sorted({t for t, _ in once.values()})
+    twice = {r.name: (r.target_name, r.project_id) for r in catalog.with_file_keys(listing(spark, targets)).collect()}
+    for name, (target, project) in once.items():
+        assert twice[target] == (target, project)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    base = spark.read.parquet(f"{tables}/fastq_listing.parquet")
+    results = []
+    for parts in (1, 7, 23):
+        ordered = catalog.order_samples(base.repartition(parts))
+        results.append(sorted(map(tuple, ordered.collect())))
+    assert results[0] == results[1] == results[2]

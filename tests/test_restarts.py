@@ -183,3 +183,24 @@ def test_dates_and_cut_off_ignore_the_session_zone(spark, sf01, scratch):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert log and all(r.merged_on == utc_day[r.event_id] for r in log)
     assert elsewhere == in_utc
+
+
+def test_merged_gzip_members_decompress_in_order_and_paths_agree(spark, scratch):
+    import gzip
+    from seqyard.operators import payload
+    from seqyard.sources import objects
+    # Made-up reads for the test.
+    first, second = gzip.compress(b"@r1\nACGT\n+\nIIII\n"), gzip.compress(b"@r2\nTTTT\n+\nJJJJ\n")
+    for name, data in (("a.fastq.gz", first), ("b.fastq.gz", second)):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    pairs = spark.createDataFrame([(f"{scratch}/a.fastq.gz", f"{scratch}/b.fastq.gz", f"{scratch}/m.fastq.gz")],
+                                  "first string, second string, dst string")
+    merged = objects.merge_files(pairs).first()
+    with open(f"{scratch}/m.fastq.gz", "rb") as f:
+        data = f.read()
+    assert gzip.decompress(data) == b"@r1\nACGT\n+\nIIII\n@r2\nTTTT\n+\nJJJJ\n"
+    small = payload.checksums(spark.createDataFrame([(f"{scratch}/m.fastq.gz", data)], "path string, content binary"))
+    assert small.first().md5 == merged.md5 == hashlib.md5(data).hexdigest()
+    big = objects.file_digests(spark.createDataFrame([(f"{scratch}/m.fastq.gz",)], "path string")).first()
+    assert big.md5 == merged.md5
