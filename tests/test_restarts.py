@@ -204,3 +204,18 @@ def test_merged_gzip_members_decompress_in_order_and_paths_agree(spark, scratch)
     assert small.first().md5 == merged.md5 == hashlib.md5(data).hexdigest()
     big = objects.file_digests(spark.createDataFrame([(f"{scratch}/m.fastq.gz",)], "path string")).first()
     assert big.md5 == merged.md5
+
+
+def test_pool_state_does_not_depend_on_batch_boundaries(spark, sf01, scratch):
+    from seqyard.sources.tables import read_table
+    events = pd.read_parquet(f"{sf01}/pool_events.parquet").sort_values("event_id")
+    parts = f"{scratch}/events"
+    os.makedirs(parts)
+    # Five slices in delivery order, streamed one file per micro-batch.
+    step = len(events) // 5 + 1
+    for i in range(0, len(events), step):
+        events.iloc[i:i + step].to_parquet(f"{parts}/part-{i:08d}.parquet", index=False)
+    pool.run_pool_state(spark, parts, read_table(spark, sf01, "payloads"), f"{scratch}/sliced", max_files_per_trigger=1)
+    sliced = sorted(map(tuple, pool.pool_state(spark, f"{scratch}/sliced").collect()))
+    whole = sorted(map(tuple, pool.top_up_state(spark, sf01, f"{scratch}/whole").collect()))
+    assert sliced == whole and len(whole) > 0
