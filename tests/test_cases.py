@@ -452,3 +452,17 @@ def test_label_check_and_release_of_three_sheets(spark):
     summary = {r.kind: (r.good, r.bad) for r in quality.quality_summary(quality.release_sheets(lines, matched, e))
                .collect()}
     assert summary == {"links": (2, 1), "all": (2, 1)}
+
+
+def test_samples_without_trailing_digits_sort_last(spark):
+    ordered = catalog.order_samples(listing(spark, ["zr5_x_R1.fastq.gz", "zr5_3_R1.fastq.gz", "zr5_1_R1.fastq.gz"]))
+    assert [(r.sample_id, r.sort_num) for r in ordered.orderBy("position").collect()] == [
+        ("zr5_1", 1), ("zr5_3", 3), ("zr5_x", None)]
+
+
+def test_a_repeated_project_is_reported_and_its_last_row_wins(spark):
+    rows = manifest_rows(spark, [("zr5", "1", "Acme Labs", "no", "no"), ("zr5", "3", "Acme Labs", "yes", "no")])
+    found = [(r.row_no, r.rule) for r in manifest.validate_manifest(rows).collect() if r.rule == "repeated_project"]
+    assert found == [(3, "repeated_project")]
+    last = manifest.manifest_projects(rows, ["n_samples", "rename"]).first()
+    assert (last.n_samples, last.rename) == (3, True)
