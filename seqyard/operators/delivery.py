@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from . import manifest
 from .routing import select_projects, split_s3
 
+# Per-sample deliveries hold four objects per sample (two reads and their checksum sidecars).
 PER_SAMPLE_OBJECTS = 4
 SUCCESS, INCOMPLETE = "SUCCESS!", "INCOMPLETE?"
+# A copy error holding this code needs a person (permission), so it is not retried.
 PERMISSION_ERROR = "403"
 
 

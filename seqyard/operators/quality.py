@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from ..functions.text import base_name, parent, strip
 from .sheets import latest_labels, sheet_project
 
+# Link sheets carry this mark in their file name; the expected headers of link and analysis sheets.
 LINK_MARK = "_Rawdatalinks_"
 LINK_HEADER = ["sample_id", "customer_label", "Read1 Download", "Read2 Download"]
 ANALYSIS_HEADER = ["#num", "projectID", "RunID", "GroupID", "SeqType", "UniqueLabel", "Subgroup1"]
 # One CSV field after the start of the line or a comma: quoted (with "" inside) or bare.
 CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A label character other than a letter, digit or dot; the sequencing type a line must contain.
 LABEL_ILLEGAL = r"[^A-Za-z0-9.]"
 SEQ_TYPE_RULE = r"illumina.pe"
 # Characters a returned analysis sheet's file name must not contain.
 NAME_FORBIDDEN = r"[_?!#ab ]"
 MIN_ANALYSIS_COLUMNS = 5
+# Byte-order mark as it appears at the start of a decoded line.
 BOM = "﻿"
 
 

@@ -13,10 +13,12 @@ from ..functions import names as N
 from . import catalog, manifest
 from .sizing import row_count_at_most
 
+# Region of a route without one, and the priority of a project whose customer has no rule.
 DEFAULT_REGION = "eu-central-1"
 UNROUTED_PRIORITY = 6
 # Largest rules table we accept for broadcasting: one row per customer.
 MAX_RULES = 10_000
+# Task key suffix of each destination slot: data 1 and 2, metadata 1 and 2.
 SLOT_TASK_SUFFIX = {1: "_1", 2: "_2", 3: "_metadata_1", 4: "_metadata_2"}
 # Storage policy by object key: the first matching (bucket or None, key prefix, policy) wins.
 DEFAULT_POLICIES = [

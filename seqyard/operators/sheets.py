@@ -1,6 +1,6 @@
 """Sample sheets built from the catalog, and customer labels filled into them.
 
-Sheets are tables with a ``sheet_name`` column; ``sources.sheets`` writes
+Sheets are tables with a ``sheet_name`` column; ``sources.sinks.write_sheets`` writes
 one ordered CSV per sheet.  Label exports are one long table of
 (export_file, folder, row_no, sample_key, label) rows.
 """
@@ -15,6 +15,7 @@ from ..functions.text import base_name, token
 from . import catalog, manifest
 from .routing import split_s3
 
+# Label exports are named 'exported_csv...csv'; the exports folder is preferred over the working folder.
 EXPORT_PREFIX = "exported_csv"
 FOLDER_RANK = {"exports": 0, "working": 1}
 # Fixed cells of analysis and control sheets.
@@ -23,6 +24,7 @@ CONTROL_RUN_LABEL = "novaseq"
 ANALYSIS_GROUP = "00...AllSamples"
 CONTROL_GROUP = "PositiveControls"
 SEQ_TYPE = "illumina.pe"
+# Projects of the positive-control files that get rows in the control sheet.
 POSITIVE_CONTROL_PROJECTS = ["ExtraP", "ExtraPZRE"]
 
 
