@@ -139,7 +139,7 @@ def write_sheets_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 # Returned-sheet checks.
 
-def _checks(spark: SparkSession, tables_dir: str):
+def _sheet_inputs(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     return t.sheet_lines, _matched(spark, tables_dir), t.label_exports
 
@@ -172,12 +172,12 @@ def duplicates_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.verify_labels(*_checks(spark, tables_dir))
+    return quality.verify_labels(*_sheet_inputs(spark, tables_dir))
 
 
 def release_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release decision per sheet; released sheets are copied to their destination, held ones stay."""
-    lines, matched, exports = _checks(spark, tables_dir)
+    lines, matched, exports = _sheet_inputs(spark, tables_dir)
     out = out_dir or job_dir(spark, "release_sheets")
     parsed = write_table(quality.parsed_lines(lines), f"{out}/parsed")
     decided = write_table(quality.release_sheets(lines, matched, exports, parsed), f"{out}/decisions")
@@ -194,14 +194,14 @@ def copy_released(lines: DataFrame, decided: DataFrame, root: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, matched, exports = _checks(spark, tables_dir)
+    lines, matched, exports = _sheet_inputs(spark, tables_dir)
     parsed = write_table(quality.parsed_lines(lines), f"{job_dir(spark, 'quality_summary')}/parsed")
     return quality.quality_summary(quality.release_sheets(lines, matched, exports, parsed))
 
 
 def check_returned_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse, validate and compare every returned sheet; write findings, release good sheets, summarize."""
-    lines, matched, exports = _checks(spark, tables_dir)
+    lines, matched, exports = _sheet_inputs(spark, tables_dir)
     out = out_dir or job_dir(spark, "check_returned_sheets")
     parsed = write_table(quality.parsed_lines(lines), f"{out}/parsed")
     found = write_table(quality.findings(lines, matched, exports, parsed), f"{out}/findings")
