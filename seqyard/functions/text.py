@@ -51,7 +51,3 @@ def parent(c: Column | str) -> Column:
 def gib(bytes_col: Column, scale: int) -> Column:
     """Bytes in GiB, rounded half-to-even to ``scale`` decimals."""
     return F.bround(bytes_col.cast("double") / F.lit(float(1 << 30)), scale)
-
-
-def null_if_empty(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)

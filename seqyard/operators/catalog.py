@@ -13,8 +13,6 @@ from ..functions import names as N
 from ..functions.text import gib
 from .ranking import position_within
 
-LISTING_COLS = ["path", "run_id", "folder", "name", "size_bytes", "modified_at"]
-
 
 def distinct_paths(listing: DataFrame) -> DataFrame:
     """One row per path; listing rows with the same path are copies."""

@@ -23,12 +23,6 @@ RUN_ID_SHAPE = r"^.{8}_[^_]+_.{4}_[AB].{6,11}$"
 # Characters allowed in manifest cells other than project_id (customer may add a space).
 CELL_CHARS = r"^[A-Za-z0-9_,\-]*$"
 CUSTOMER_CHARS = r"^[A-Za-z0-9_,\- ]*$"
-MANIFEST_HEADERS = {
-    "v1": ["#", "project_ID", "#samples", "customer", "run_date", "sequencing_ID", "renaming?",
-           "concat?", "BI?", "analysis_file?", "md5?"],
-    "v2": ["#", "project_ID", "#samples", "customer", "run_date", "sequencing_ID", "renaming?",
-           "metagenomics_BI?", "metatranscriptomics_BI?", "epigenetics_BI?", "total_rna_BI?"],
-}
 
 
 def first_rows(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ FOLDER_RANK = {"exports": 0, "working": 1}
 ANALYSIS_RUN_LABEL = "novaseqx"
 CONTROL_RUN_LABEL = "novaseq"
 ANALYSIS_GROUP = "00...AllSamples"
-CONTROL_GROUP = "PositiveControls"
 SEQ_TYPE = "illumina.pe"
 # Projects of the positive-control files that get rows in the control sheet.
 POSITIVE_CONTROL_PROJECTS = ["ExtraP", "ExtraPZRE"]
