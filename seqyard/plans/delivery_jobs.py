@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, gib
-from ..operators import delivery, reports, routing
+from ..operators import catalog, delivery, reports, routing
 from ..session import job_dir
 from ..sources import objects
 from ..sources.sinks import append_log, read_log, write_table
@@ -192,7 +192,9 @@ def deliver_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     t = Tables(spark, tables_dir)
     out = out_dir or job_dir(spark, "deliver_run")
     queue = write_table(delivery_queue(spark, tables_dir), f"{out}/queue")
-    moves = write_table(routing.object_moves(queue, t.run_manifest, t.fastq_listing), f"{out}/moves", ["run_id"])
+    # One read of the listing, repeated rows dropped; the move planning reads this copy.
+    listing = write_table(catalog.distinct_paths(t.fastq_listing), f"{out}/listing")
+    moves = write_table(routing.object_moves(queue, t.run_manifest, listing), f"{out}/moves", ["run_id"])
     initial = None
     if source_root is not None and store_root is not None:
         prefixes = queue.select(F.col("destination").alias("_uri")).distinct()
