@@ -59,7 +59,7 @@ NOTICES = (
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall(text.encode("utf-8", "surrogatepass").lower()) if isinstance(text, str) else []
+    return WORD.findall(text.encode().lower()) if isinstance(text, str) else []
 
 
 def rarity(docs: DataFrame, text: str, vocabulary: frozenset[bytes]) -> dict[bytes, float]:

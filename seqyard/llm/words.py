@@ -72,7 +72,7 @@ def chunks(texts: Sequence[str | None], limit: int = 1 << 21) -> Iterator[tuple[
     """
     run, size, start = [], 0, 0
     for i, t in enumerate(texts):
-        b = t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b""
+        b = t.encode() if isinstance(t, str) else b""
         if run and size + len(b) > limit:
             yield start, run
             run, size, start = [], 0, i
