@@ -218,13 +218,15 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reach[np.append(new[1:], len(starts)) - 1].tolist()))
 
 
-def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = MIN_BYTES,
+                    as_text: bool = False) -> DataFrame:
     """``docs`` without ``text``, with what is left of it as bytes in ``kept`` and the removed spans.
 
     A byte goes if any string of ``min_bytes`` bytes over it also starts elsewhere, in the same text
     or another.  Added are ``n_bytes``, ``spans`` (start and end of each removed run) and ``kept``;
     columns with these names are replaced.  Null texts count as empty.  Repeated rows repeat each
-    other, so texts of ``min_bytes`` or more go entirely.
+    other, so texts of ``min_bytes`` or more go entirely.  With ``as_text``, ``kept`` is a string
+    without the characters that a removed run has cut in half.
     """
     docs = docs.drop("n_bytes", "spans", "kept")
     copies = docs.groupBy(F.xxhash64(text_or_empty(text)).alias("_text")).count().where("count > 1").withColumn("copied", F.lit(True))
@@ -241,13 +243,15 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", mi
                 elif found is not None:
                     spans = merged(*np.array([(s["start"], s["end"]) for s in found]).T)
                 ends = [0, *(e for _, e in spans)]
-                kept = b"".join(data[a:b] for a, b in zip(ends, [*(s for s, _ in spans), len(data)]))
+                parts = [data[a:b] for a, b in zip(ends, [*(s for s, _ in spans), len(data)])]
+                kept = "".join(p.decode(errors="ignore") for p in parts) if as_text else b"".join(parts)
                 rows.append((len(data), [{"start": s, "end": e} for s, e in spans], kept))
             yield pd.concat([batch, pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"], index=batch.index)], axis=1)
 
     rows = packed(docs, text).join(known, "_text", "left").drop("_text")
     own = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields if f.name not in ("_packed", "found", "copied"))
-    return rows.mapInPandas(cut, f"{own}n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    return rows.mapInPandas(cut, f"{own}n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept "
+                           + ("string" if as_text else "binary"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
