@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .words import BYTE_CODES, MULTIPLIER, U, chunks, mixed, powers
-from .work import table, text_or_empty, written
+from .work import release, table, text_or_empty, whole_runs, written
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 40
-MANY = 256              # places of an anchor beyond which windows are counted by hash
+MANY = 2048             # places of an anchor beyond which windows are counted by hash
 SEGMENT = 1 << 22       # bytes looked at together; places in it fit in POSITION_BITS
 POSITION_BITS = 24
 CODES = BYTE_CODES ^ (np.arange(256, dtype=U) + U(1))  # white space counts here
@@ -163,51 +163,65 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
               .agg(F.collect_set(F.struct("at", "anchor", "many")).alias("places")))
     first = docs.select(F.xxhash64(text_or_empty(text)).alias("_text"), key).groupBy("_text").agg(F.min(key).alias(key))
     asked = written(places.join(first, "_text"), "places")
+    release(docs.sparkSession)
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reach = min_bytes - ANCHOR_BYTES
         for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                data = unpacked(r.body)
-                starts = [np.arange(max(0, p["at"] - reach), min(p["at"], len(data) - min_bytes) + 1) for p in r.places if p["many"]]
-                if starts:
-                    starts = np.unique(np.concatenate(starts))
-                    hashes = rolling(np.frombuffer(data, dtype=np.uint8), min_bytes)[starts]
-                    rows += [(h, r.text_hash, s, None, None) for h, s in zip(hashes.view(np.int64).tolist(), starts.tolist())]
-                rows += [(p["anchor"], r.text_hash, p["at"], data[max(0, p["at"] - reach):p["at"]][::-1],
-                          data[p["at"]:p["at"] + min_bytes]) for p in r.places if not p["many"]]
-            yield pd.DataFrame(rows, columns=["anchor", "_text", "at", "before", "after"])
+            rows = [(r.text_hash, *row) for r in batch.itertuples(index=False) for row in around(unpacked(r.body), r.places, min_bytes)]
+            yield pd.DataFrame(rows, columns=["_text", "anchor", "start", "end", "before", "after"]).astype({"anchor": "Int64"})
 
     joined = packed(docs.select(key, text), text).join(asked, ["_text", key]).select(
         F.col("_text").alias("text_hash"), F.col("_packed").alias("body"), "places")
-    around = written(joined.mapInPandas(surroundings, "anchor bigint, _text bigint, at bigint, before binary, after binary"), "around")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in _with_end(batches):
-            own = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            if own is None or own.empty:
-                continue
-            anchor = own["anchor"].to_numpy()
-            cut = len(own) if batch is None else int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-            own, rest = own.iloc[:cut], own.iloc[cut:]
-            if len(own) > 1:
-                text_hash, at = own["_text"].to_numpy(), own["at"].to_numpy()
-                for i, back, ahead in maximal_repeats(own["before"].tolist(), own["after"].tolist(), min_bytes):
-                    yield pd.DataFrame({"_text": text_hash[i], "start": at[i] - back, "end": at[i] + ahead})
-
     spans = "_text bigint, start bigint, end bigint"
-    near = around.where("after is not null").repartition("anchor").sortWithinPartitions("anchor")
-    windows = around.where("after is null").select("anchor", "_text", "at")
-    again = written(windows.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("anchor"), "again")
-    often = windows.join(again, "anchor").select("_text", F.col("at").alias("start"), (F.col("at") + min_bytes).alias("end"))
-    return near.mapInPandas(compare, spans).union(often)
+    found = written(joined.mapInPandas(surroundings, f"anchor bigint, {spans}, before binary, after binary"), "surroundings")
+    release(docs.sparkSession)
 
-
-def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
-    yield from batches
-    yield None
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for own in whole_runs(batches, "anchor"):
+            text_hash, at = own["_text"].to_numpy(), own["start"].to_numpy()
+            repeats = maximal_repeats(own["before"].tolist(), own["after"].tolist(), min_bytes) if len(own) > 1 else []
+            if repeats:
+                i = np.concatenate([i for i, _, _ in repeats])
+                yield pd.DataFrame({"_text": text_hash[i], "start": at[i] - np.concatenate([b for _, b, _ in repeats]),
+                                    "end": at[i] + np.repeat([a for _, _, a in repeats], [len(i) for i, _, _ in repeats])})
+
+    near = found.where("after is not null").select("anchor", "_text", "start", "before", "after")
+    near = near.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, spans)
+    windows = found.where("after is null and anchor is not null").select("anchor", "_text", "start", "end")
+    again = written(windows.groupBy("anchor").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a < b").select("anchor"), "again")
+    often = windows.join(again, "anchor").select("_text", "start", "end")
+    return near.union(often).union(found.where("anchor is null").select("_text", "start", "end"))
+
+
+def around(data: bytes, places: list[dict], min_bytes: int) -> Iterator[tuple]:
+    """What has to be compared with other texts: ``anchor``, ``start``, ``end``, ``before``, ``after``.
+
+    Spans that repeat inside this text need no comparison and come without an anchor.  Of equal
+    surroundings in the text, one stands for all.
+    """
+    reach = min_bytes - ANCHOR_BYTES
+    seen: dict[tuple[bytes, bytes], list[int]] = {}
+    starts = []
+    for p in places:
+        at = p["at"]
+        if p["many"]:
+            starts.append(np.arange(max(0, at - reach), min(at, len(data) - min_bytes) + 1))
+        else:
+            seen.setdefault((data[max(0, at - reach):at][::-1], data[at:at + min_bytes]), []).append(at)
+            anchor = p["anchor"]
+            if len(seen[data[max(0, at - reach):at][::-1], data[at:at + min_bytes]]) == 1:
+                yield anchor, at, None, data[max(0, at - reach):at][::-1], data[at:at + min_bytes]
+    for (before, after), own in seen.items():
+        if len(own) > 1 and len(before) + len(after) >= min_bytes:
+            yield from ((None, at - len(before), at + len(after), None, None) for at in own)
+    if starts:
+        starts = np.unique(np.concatenate(starts))
+        hashes = rolling(np.frombuffer(data, dtype=np.uint8), min_bytes)[starts].view(np.int64)
+        _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        twice = starts[counts[which] > 1]
+        if len(twice):
+            yield from ((None, a, b, None, None) for a, b in merged(twice, twice + min_bytes))
+        yield from ((h, s, s + min_bytes, None, None) for h, s in zip(hashes[first].tolist(), starts[first].tolist()))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -232,6 +246,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", mi
     copies = docs.groupBy(F.xxhash64(text_or_empty(text)).alias("_text")).count().where("count > 1").withColumn("copied", F.lit(True))
     found = repeated_spans(docs, text, key, min_bytes).distinct().groupBy("_text").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     known = written(found.join(copies.drop("count"), "_text", "full"), "spans")
+    release(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

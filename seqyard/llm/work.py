@@ -6,11 +6,12 @@ lineage, fixes row order for later passes, and survives lost executors.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_dir
@@ -28,6 +29,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files of steps whose results are written.
+
+    Spark deletes them once the driver has collected the plans that made them, which a driver with
+    little to do may put off until the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def numbered(df: DataFrame, keys: list[str], name: str, block_rows: int = 50_000) -> DataFrame:
     """Add ``name``: gapless numbers from 0 inside each combination of ``keys``.
 
@@ -51,6 +62,22 @@ def numbered(df: DataFrame, keys: list[str], name: str, block_rows: int = 50_000
             .drop("_file", "_at", "_block", "_local"))
 
 
+def whole_runs(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Sorted batches cut so that no value of ``key`` is split; only the open value waits for more rows."""
+    rest: pd.DataFrame | None = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        if len(batch):
+            values = batch[key].to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))
+            if cut:
+                yield batch.iloc[:cut]
+            rest = batch.iloc[cut:]
+    if rest is not None:
+        yield rest
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Cut sorted batches into one frame for each key; only the open group is kept between batches."""
     rest: pd.DataFrame | None = None
