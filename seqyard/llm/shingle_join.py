@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from .links import group_links
 from .words import MULTIPLIER, U, Words, chunks, mixed
-from .work import components, table, written
+from .work import components, release, table, written
 
-POINT_BITS = 5     # 32 coordinates
+POINT_BITS = 8     # 256 coordinates: random sets of 10,000 shingles are still told apart
 RARITY_BITS = 16   # groups whose sizes order shingles from rare to common
 LEAF = 16          # points in a leaf of the tree
 
@@ -65,7 +65,10 @@ def rarity(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
 
 def point(shingles: np.ndarray) -> bytes:
-    return np.bincount((shingles >> U(64 - POINT_BITS)).astype(np.int64), minlength=1 << POINT_BITS).astype("<u4").tobytes()
+    """Group counts as 16-bit numbers.  A set too large for them gets the largest ones, which exclude nothing."""
+    if len(shingles) > 0xFFFF:
+        return b"\xff" * (2 << POINT_BITS)
+    return np.bincount((shingles >> U(64 - POINT_BITS)).astype(np.int64), minlength=1 << POINT_BITS).astype("<u2").tobytes()
 
 
 class PointTree:
@@ -74,7 +77,7 @@ class PointTree:
     def __init__(self, rows: pd.DataFrame, pct: int):
         self.pct = pct
         self.size = rows["n"].to_numpy(dtype=np.int64)
-        self.points = np.frombuffer(b"".join(rows["point"]), dtype="<u4").reshape(len(rows), -1).astype(np.int64)
+        self.points = np.frombuffer(b"".join(rows["point"]), dtype="<u2").reshape(len(rows), -1)
         order = np.argsort(self.size, kind="stable")
         self.leaf = np.empty(len(rows), dtype=np.int64)
         self.leaf[order] = np.arange(len(rows)) // LEAF
@@ -84,7 +87,7 @@ class PointTree:
 
     def enough(self, i: int, corners: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether the sum of the smaller counts allows the similarity."""
-        shared = np.minimum(corners, self.points[i]).sum(axis=1)
+        shared = np.minimum(corners, self.points[i]).sum(axis=1, dtype=np.int64)
         return shared * (100 + self.pct) >= self.pct * (self.size[i] + sizes)
 
     def __call__(self, i: int, others: np.ndarray) -> np.ndarray:
@@ -144,10 +147,13 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
                                         F.sum(F.shiftright("node", 16)).alias("s")).where("a < b")
     chosen = written(shared.groupBy("a", "b", "c", "s").agg(F.min("group").alias("group")).select("group"), "chosen")
     members = written(under.join(chosen, "group").distinct(), "members")
+    release(docs.sparkSession)
     points = written(described.join(members.select("node").distinct(), "node", "left_semi")
                      .groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("point").alias("point")), "points")
     near = group_links(members.join(points, "node"), lambda own: PointTree(own, pct))
 
+    release(docs.sparkSession)
+
     # Whole sets only of documents that the bound has linked.
     clusters = written(components(near).select("node", F.col("component").alias("group")), "clusters")
     asked = written(clusters.join(points.select("node", "key"), "node"), "asked")
@@ -162,7 +168,9 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
 
     sets = (rows.join(asked, "key").select("group", "node", "_text")
             .mapInPandas(whole_sets, "group bigint, node bigint, shingles binary"))
-    found = written(components(group_links(written(sets, "sets"), lambda own: exact(own, pct))), "components")
+    sets = written(sets, "sets")
+    release(docs.sparkSession)
+    found = written(components(group_links(sets, lambda own: exact(own, pct))), "components")
 
     rooted = written(described.select("key", "text_hash", "node", "n").join(found, "node", "left")
                      .withColumn("root", F.coalesce("component", "node")).drop("component", "node"), "rooted")
