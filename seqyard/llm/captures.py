@@ -42,7 +42,7 @@ def member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def record(page: object, url: str, payload: bytes, digest: str, original: object | None) -> bytes:
+def record(page: str, url: str, payload: bytes, digest: str, original: str | None) -> bytes:
     """A WARC record.  With ``original`` it is a revisit: headers only, and the page it refers to."""
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     kind = {"WARC-Type": "response"} if original is None else {
@@ -83,7 +83,9 @@ def write_archives(pages: DataFrame, folder: str, page: str = "page_id", url: st
                         text_or_empty(html).cast("binary").alias("payload")).withColumn("sha", F.sha1("payload"))
     first = written(rows.groupBy("sha").agg(F.min("page").alias("first")), "payloads")
     refers = F.when((F.octet_length("payload") >= revisit_bytes) & (F.col("page") != F.col("first")), F.col("first"))
-    rows = rows.join(first, "sha").select("page", "url", url_key(F.col("url")).alias("key"), "payload", refers.alias("original"))
+    rows = rows.join(first, "sha").select(
+        F.coalesce(F.col("page").cast("string"), F.lit("")).alias("page"), "url", url_key(F.col("url")).alias("key"), "payload",
+        refers.cast("string").alias("original"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = filesystem(folder)
@@ -92,8 +94,7 @@ def write_archives(pages: DataFrame, folder: str, page: str = "page_id", url: st
             out = out or store.open_output_stream(path, compression=None)
             places = []
             for r in batch.itertuples():
-                original = None if pd.isna(r.original) else int(r.original)
-                data = member(record("" if pd.isna(r.page) else int(r.page), r.url, r.payload, base32_sha1(r.payload), original))
+                data = member(record(r.page, r.url, r.payload, base32_sha1(r.payload), r.original))
                 out.write(data)
                 places.append((r.key, path, offset, len(data)))
                 offset += len(data)
@@ -174,7 +175,7 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
     of the full payload, and the payload, which is null in revisits."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = filesystem(folder)
-        number = lambda s: int(s) if (s := s.removeprefix("<urn:page:").removesuffix(">")) else None
+        number = lambda s: s.removeprefix("<urn:page:").removesuffix(">") or None
         for batch in batches:
             for path, own in batch.groupby("file"):
                 rows = []
@@ -188,12 +189,12 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
                         rows.append((number(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"],
                                      None if full else number(warc["WARC-Refers-To"]),
                                      len(payload) if full else int(answer["Content-Length"]), digest, payload if full else None))
-                yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-                                   ).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
     near = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    return near.mapInPandas(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
-                                  "payload_digest string, payload binary")
+    records = near.mapInPandas(read, "page_id string, url string, record_type string, refers_to string, payload_bytes bigint, "
+                                     "payload_digest string, payload binary")
+    return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
 
 
 def pages_through_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

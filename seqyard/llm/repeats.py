@@ -168,12 +168,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(r.text_hash, *row) for r in batch.itertuples(index=False) for row in around(unpacked(r.body), r.places, min_bytes)]
-            yield pd.DataFrame(rows, columns=["_text", "anchor", "start", "end", "before", "after"]).astype({"anchor": "Int64"})
+            yield pd.DataFrame(rows, columns=["_text", "inside", "anchor", "start", "end", "before", "after"])
 
     joined = packed(docs.select(key, text), text).join(asked, ["_text", key]).select(
         F.col("_text").alias("text_hash"), F.col("_packed").alias("body"), "places")
     spans = "_text bigint, start bigint, end bigint"
-    found = written(joined.mapInPandas(surroundings, f"anchor bigint, {spans}, before binary, after binary"), "surroundings")
+    found = written(joined.mapInPandas(surroundings, f"inside boolean, anchor bigint, {spans}, before binary, after binary"), "surroundings")
     release(docs.sparkSession)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,17 +187,17 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
 
     near = found.where("after is not null").select("anchor", "_text", "start", "before", "after")
     near = near.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, spans)
-    windows = found.where("after is null and anchor is not null").select("anchor", "_text", "start", "end")
+    windows = found.where("after is null and not inside").select("anchor", "_text", "start", "end")
     again = written(windows.groupBy("anchor").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a < b").select("anchor"), "again")
     often = windows.join(again, "anchor").select("_text", "start", "end")
-    return near.union(often).union(found.where("anchor is null").select("_text", "start", "end"))
+    return near.union(often).union(found.where("inside").select("_text", "start", "end"))
 
 
 def around(data: bytes, places: list[dict], min_bytes: int) -> Iterator[tuple]:
-    """What has to be compared with other texts: ``anchor``, ``start``, ``end``, ``before``, ``after``.
+    """What has to be compared with other texts: ``inside``, ``anchor``, ``start``, ``end``, ``before``, ``after``.
 
-    Spans that repeat inside this text need no comparison and come without an anchor.  Of equal
-    surroundings in the text, one stands for all.
+    Spans that repeat ``inside`` this text need no comparison.  Of equal surroundings in the text, one
+    stands for all.
     """
     reach = min_bytes - ANCHOR_BYTES
     seen: dict[tuple[bytes, bytes], list[int]] = {}
@@ -207,21 +207,21 @@ def around(data: bytes, places: list[dict], min_bytes: int) -> Iterator[tuple]:
         if p["many"]:
             starts.append(np.arange(max(0, at - reach), min(at, len(data) - min_bytes) + 1))
         else:
-            seen.setdefault((data[max(0, at - reach):at][::-1], data[at:at + min_bytes]), []).append(at)
-            anchor = p["anchor"]
-            if len(seen[data[max(0, at - reach):at][::-1], data[at:at + min_bytes]]) == 1:
-                yield anchor, at, None, data[max(0, at - reach):at][::-1], data[at:at + min_bytes]
+            own = seen.setdefault((data[max(0, at - reach):at][::-1], data[at:at + min_bytes]), [])
+            own.append(at)
+            if len(own) == 1:
+                yield False, p["anchor"], at, None, data[max(0, at - reach):at][::-1], data[at:at + min_bytes]
     for (before, after), own in seen.items():
         if len(own) > 1 and len(before) + len(after) >= min_bytes:
-            yield from ((None, at - len(before), at + len(after), None, None) for at in own)
+            yield from ((True, 0, at - len(before), at + len(after), None, None) for at in own)
     if starts:
         starts = np.unique(np.concatenate(starts))
         hashes = rolling(np.frombuffer(data, dtype=np.uint8), min_bytes)[starts].view(np.int64)
         _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         twice = starts[counts[which] > 1]
         if len(twice):
-            yield from ((None, a, b, None, None) for a, b in merged(twice, twice + min_bytes))
-        yield from ((h, s, s + min_bytes, None, None) for h, s in zip(hashes[first].tolist(), starts[first].tolist()))
+            yield from ((True, 0, a, b, None, None) for a, b in merged(twice, twice + min_bytes))
+        yield from ((False, h, s, s + min_bytes, None, None) for h, s in zip(hashes[first].tolist(), starts[first].tolist()))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

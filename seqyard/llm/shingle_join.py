@@ -132,14 +132,15 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
                 for s in shingle_sets(texts, width):
                     rare = s[np.lexsort((s, common[(s & U(len(common) - 1)).astype(np.int64)]))]
                     rare = rare[:len(s) + 1 + (-pct * len(s)) // 100] if len(s) else s
-                    rows.append((fingerprint(s) if len(s) else None, len(s), point(s), rare.view(np.int64)))
-                made = pd.DataFrame(rows, columns=["node", "n", "point", "rare"]).astype({"node": "Int64"})
+                    rows.append((fingerprint(s) if len(s) else 0, len(s), point(s), rare.view(np.int64)))
+                made = pd.DataFrame(rows, columns=["node", "n", "point", "rare"])
                 yield pd.concat([batch.drop(columns="_text").iloc[start:start + len(texts)].reset_index(drop=True), made], axis=1)
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_text"))
     described = written(rows.mapInPandas(
-        describe, f"key {kind}, text_hash bigint, node bigint, n bigint, point binary, rare array<bigint>"), "described")
+        describe, f"key {kind}, text_hash bigint, node bigint, n bigint, point binary, rare array<bigint>")
+        .withColumn("node", F.when(F.col("n") > 0, F.col("node"))), "described")
 
     # Rare shingles that different sets share.  Many lead to the same sets; one of them is enough.
     under = described.where("n > 0").select(F.explode("rare").alias("group"), "node")
@@ -148,8 +149,10 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
     chosen = written(shared.groupBy("a", "b", "c", "s").agg(F.min("group").alias("group")).select("group"), "chosen")
     members = written(under.join(chosen, "group").distinct(), "members")
     release(docs.sparkSession)
-    points = written(described.join(members.select("node").distinct(), "node", "left_semi")
-                     .groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("point").alias("point")), "points")
+    # One row stands for all copies of a set; joining by key as well spreads the copies over tasks.
+    least = described.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node")
+    points = written(described.select("node", "key", "n", "point").join(written(least, "least"), ["node", "key"])
+                     .dropDuplicates(["node"]), "points")
     near = group_links(members.join(points, "node"), lambda own: PointTree(own, pct))
 
     release(docs.sparkSession)
