@@ -21,8 +21,8 @@ RUN_CELLS = ["num", "project_id", "n_samples", "customer", "run_date", "sequenci
 # Shape of a run id: run date (8), instrument, run counter (4), flow-cell side A or B and its id (6-11).
 RUN_ID_SHAPE = r"^.{8}_[^_]+_.{4}_[AB].{6,11}$"
 # Characters allowed in manifest cells other than project_id (customer may add a space).
-CELL_CHARS = r"^[A-Za-z0-9_,\-]*$"
-CUSTOMER_CHARS = r"^[A-Za-z0-9_,\- ]*$"
+CELL_CHARS = r"^[A-Za-z0-9_,\-]*\z"
+CUSTOMER_CHARS = r"^[A-Za-z0-9_,\- ]*\z"
 
 
 def first_rows(rows: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from .sheets import latest_labels, sheet_project
 LINK_MARK = "_Rawdatalinks_"
 LINK_HEADER = ["sample_id", "customer_label", "Read1 Download", "Read2 Download"]
 ANALYSIS_HEADER = ["#num", "projectID", "RunID", "GroupID", "SeqType", "UniqueLabel", "Subgroup1"]
-# One CSV field after the start of the line or a comma: quoted (with "" inside) or bare.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: quoted (with "" inside, perhaps text behind the quotes) or bare.
+CSV_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
+QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"(.*)$'
 # A label character other than a letter, digit or dot; the sequencing type a line must contain.
 LABEL_ILLEGAL = r"[^A-Za-z0-9.]"
 SEQ_TYPE_RULE = r"illumina.pe"
@@ -45,12 +46,12 @@ def _clean_line(line: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Array of the cells of one CSV record (quotes removed, doubled quotes undone)."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    # With a comma before the line every field begins alike, also an empty first one.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
     def unquote(c: Column) -> Column:
-        quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-        inner = F.substring(c, F.lit(2), F.length(c) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+        inner = F.replace(F.regexp_extract(c, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(c.rlike(QUOTED_FIELD), F.concat(inner, F.regexp_extract(c, QUOTED_FIELD, 2))).otherwise(c)
 
     return F.transform(raw, unquote)
 
@@ -170,11 +171,16 @@ def check_analysis_sheets(lines: DataFrame, parsed: DataFrame | None = None) ->
     return out.withColumn("ok", ok).drop("_extra")
 
 
+def header_cell(name: str) -> Column:
+    """The line's cell below the header ``name``; null if the header lacks it."""
+    return F.try_element_at("cells", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
+
+
 def line_table(lines: DataFrame, columns: list[str], parsed: DataFrame | None = None) -> DataFrame:
     """One row per analysis data line with the named cells as columns."""
     p = (parsed if parsed is not None else parsed_lines(lines)).filter(~is_link("sheet_path"))
     return p.select("sheet_path", "line_no", *[
-        F.try_element_at("cells", F.array_position("header", c).cast("int")).alias(c) for c in columns])
+        header_cell(c).alias(c) for c in columns])
 
 
 def duplicates_in_group(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -198,10 +204,7 @@ def duplicates_in_group(lines: DataFrame, parsed: DataFrame | None = None) -> Da
 def sheet_keys(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Key and label of every data line: link sheets by sample_id, analysis by projectID_#num."""
     p = parsed if parsed is not None else parsed_lines(lines)
-
-    def cell(name: str) -> Column:
-        return F.try_element_at("cells", F.array_position("header", name).cast("int"))
-
+    cell = header_cell
     link = is_link("sheet_path")
     key = F.when(link, cell("sample_id")).otherwise(F.concat(cell("projectID"), F.lit("_"), cell("#num")))
     label = F.when(link, cell("customer_label")).otherwise(cell("UniqueLabel"))

@@ -172,7 +172,8 @@ def fill_template(template: Column, run_id: Column, project: Column, run_date: C
     out = template
     for key, value in (("{run_id}", run_id), ("{project}", project), ("{run_date}", run_date),
                        ("{token}", token)):
-        out = F.replace(out, F.lit(key), value)
+        # A missing value only matters to templates that ask for it.
+        out = F.when(out.contains(key), F.replace(out, F.lit(key), value)).otherwise(out)
     return out
 
 

@@ -249,5 +249,5 @@ def label_coverage(filled: DataFrame) -> DataFrame:
     """
     per = filled.groupBy("run_id", "project_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("samples"),
-        F.count_if("matched").cast("bigint").alias("labelled"))
+        F.count_if(F.col("matched") & (F.coalesce("customer_label", F.lit("")) != "")).cast("bigint").alias("labelled"))
     return per.withColumn("share", F.round(F.col("labelled").cast("double") / F.col("samples"), 4))

@@ -117,6 +117,6 @@ WITH filled AS (
   FROM sheet s LEFT JOIN project_labels pl
     ON pl.run_id = s.run_id AND pl.project_id = s.project_id AND pl.sample_key = s.sample_id
 )
-SELECT run_id, project_id, count(*) AS samples, count(*) FILTER (WHERE matched) AS labelled,
-  round(count(*) FILTER (WHERE matched) / count(*), 4) AS share
+SELECT run_id, project_id, count(*) AS samples, count(*) FILTER (WHERE matched AND customer_label <> '') AS labelled,
+  round(count(*) FILTER (WHERE matched AND customer_label <> '') / count(*), 4) AS share
 FROM filled GROUP BY run_id, project_id

@@ -8,7 +8,9 @@ decompress a '.gz' on read and compress again on write, changing the bytes.
 
 from __future__ import annotations
 
+import re
 import time
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -45,11 +47,8 @@ def list_roots(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
             out = []
             for root in b["root"]:
                 fs, p = _fs(root)
-                try:
-                    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))
-                except OSError:
-                    infos = []
-                for info in infos:
+                # A missing root is empty; one that cannot be read stops the job instead of counting as empty.
+                for info in fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True)):
                     if info.type == pafs.FileType.File:
                         folder, _, name = info.path.rpartition("/")
                         mtime = info.mtime.replace(tzinfo=timezone.utc) if info.mtime else None
@@ -80,13 +79,26 @@ def prefix_inventory(spark: SparkSession, prefixes: DataFrame) -> DataFrame:
         F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"))
 
 
-def _permanent(err: Exception) -> bool:
+def _permanent(err: Exception, *paths: str) -> bool:
+    """Whether another attempt is pointless.  Digits in the names of the files do not count."""
     text = str(err)
-    return isinstance(err, (FileNotFoundError, PermissionError)) or "403" in text or "AccessDenied" in text
+    for path in paths:
+        text = text.replace(path, "").replace(path.rsplit("/", 1)[-1], "")
+    return (isinstance(err, (FileNotFoundError, PermissionError)) or "AccessDenied" in text
+            or re.search(r"\b403\b", text) is not None)
+
+
+def _same_bytes(sfs, sp: str, dfs, dp: str) -> bool:
+    """Whether two files of one size hold the same bytes."""
+    with sfs.open_input_stream(sp, compression=None) as a, dfs.open_input_stream(dp, compression=None) as b:
+        while chunk := a.read(CHUNK):
+            if chunk != b.read(CHUNK):
+                return False
+    return True
 
 
 def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: float = 60.0):
-    """Copy one object, skipping a destination that already has the same size.
+    """Copy one object, skipping a destination that already holds the same bytes.
 
     Returns (ok, attempts, error, started_at, finished_at, size).  A skipped
     copy is ok with 0 attempts: nothing was sent.  Permission and not-found
@@ -104,11 +116,11 @@ def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: fl
             if info.type != pafs.FileType.File:
                 raise FileNotFoundError(f"not found: {src}")
             have = dfs.get_file_info(dp)
-            if have.type == pafs.FileType.File and have.size == info.size:
+            if have.type == pafs.FileType.File and have.size == info.size and _same_bytes(sfs, sp, dfs, dp):
                 return True, 0, None, started, datetime.now(timezone.utc), info.size
             parent = dp.rsplit("/", 1)[0]
             dfs.create_dir(parent, recursive=True)
-            tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.{attempts}.part"
+            tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.part"
             with sfs.open_input_stream(sp, compression=None) as r, \
                     dfs.open_output_stream(tmp, compression=None) as w:
                 while True:
@@ -120,7 +132,7 @@ def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: fl
             return True, attempts, None, started, datetime.now(timezone.utc), info.size
         except Exception as err:
             error = f"{type(err).__name__}: {err}"
-            if _permanent(err):
+            if _permanent(err, src, dst) or attempts == max_attempts:
                 break
             time.sleep(backoff_s * (attempts - 1) + (1 if backoff_s else 0))
     return False, attempts, error, started, datetime.now(timezone.utc), None
@@ -225,7 +237,7 @@ def merge_one(first: str, second: str, dst: str) -> tuple:
     dfs, dp = _fs(dst)
     parent = dp.rsplit("/", 1)[0]
     dfs.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.merge.part"
+    tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.part"
     h, n = hashlib.md5(), 0
     with dfs.open_output_stream(tmp, compression=None) as w:
         for fs, p in ((f1, p1), (f2, p2)):
@@ -263,7 +275,7 @@ PUT_SCHEMA = "path string, ok boolean, attempts int, error string, size_bytes lo
 
 
 def put_objects(objects_df: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
-    """Write one small text object per row unless an object of the same size is already there.
+    """Write one small text object per row unless the same object is already there.
 
     An object already present is ok with 0 attempts, like a skipped copy, so
     a rerun adds nothing.  Writes go through a temporary name.
@@ -280,8 +292,11 @@ def put_objects(objects_df: DataFrame, path_col: str = "path", body_col: str = "
                     fs, p = _fs(path)
                     have = fs.get_file_info(p)
                     if have.type == pafs.FileType.File and have.size == len(data):
-                        out.append((path, True, 0, None, len(data)))
-                        continue
+                        with fs.open_input_file(p) as there:
+                            same = there.read() == data
+                        if same:
+                            out.append((path, True, 0, None, len(data)))
+                            continue
                     write_bytes(path, data)
                     out.append((path, True, 1, None, len(data)))
                 except Exception as err:
