@@ -35,6 +35,8 @@ KINDS = {
     "woman": rf"(?<!\p{{L}}){FEMALE}{NAME}",
 }
 ANY = "|".join(KINDS.values())
+# Every match of ANY has one of these inside.  They are quick to look for, and most texts have none.
+HINT = rf"[@0-9]|AKIA|gh[pousr]_|sk-|{MALE}[. ]|{FEMALE}[. ]|[a-f]{{32}}|[A-F]{{32}}"
 DIGITS = ("card", "phone", "social")
 
 
@@ -140,7 +142,7 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
     """
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = docs.withColumn("n_replaced", F.lit(0))
-    has = F.coalesce(F.col(text).rlike(ANY), F.lit(False))
+    has = F.coalesce(F.when(F.col(text).rlike(HINT), F.col(text).rlike(ANY)), F.lit(False))
     hit = docs.where(has).withColumns({"_text": F.xxhash64(text), "_mentions": F.regexp_extract_all(text, F.lit(ANY), F.lit(0))})
     mentions = hit.select("_text", F.explode("_mentions").alias("mention")).distinct()
     mentions = written(mentions.withColumn("kind", kind_of(F.col("mention")))
