@@ -24,7 +24,7 @@ NAME = r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 # How each kind of entity is written.  Of kinds that match at one place, the first counts.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
     "address": rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![A-Za-z0-9+-])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])",
@@ -35,11 +35,19 @@ KINDS = {
     "woman": rf"(?<!\p{{L}}){FEMALE}{NAME}",
 }
 ANY = "|".join(KINDS.values())
-# Every match of ANY has one of these inside.  They are quick to look for, and most texts have none.
-HINT = rf"[@0-9]|AKIA|gh[pousr]_|sk-|{MALE}[. ]|{FEMALE}[. ]|[a-f]{{32}}|[A-F]{{32}}"
+TITLE = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+KEY_STARTS = ("AKIA", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "sk-")
 DIGITS = ("card", "phone", "social")
 
 
+def hinted(text: Column) -> Column:
+    """Whether something stands in the text without which no kind can match.  Quick, and false for most texts."""
+    out = text.rlike("[@0-9]")
+    for start in KEY_STARTS:
+        out = out | text.contains(start)
+    return out | text.rlike(TITLE)
+
+
 def kind_of(mention: Column) -> Column:
     out = F.when(mention.rlike(f"^(?:{KINDS['email']})$"), "email")
     for kind, pattern in list(KINDS.items())[1:]:
@@ -142,7 +150,7 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
     """
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = docs.withColumn("n_replaced", F.lit(0))
-    has = F.coalesce(F.when(F.col(text).rlike(HINT), F.col(text).rlike(ANY)), F.lit(False))
+    has = F.coalesce(F.when(hinted(F.col(text)), F.col(text).rlike(ANY)), F.lit(False))
     hit = docs.where(has).withColumns({"_text": F.xxhash64(text), "_mentions": F.regexp_extract_all(text, F.lit(ANY), F.lit(0))})
     mentions = hit.select("_text", F.explode("_mentions").alias("mention")).distinct()
     mentions = written(mentions.withColumn("kind", kind_of(F.col("mention")))
