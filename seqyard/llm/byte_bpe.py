@@ -1,7 +1,8 @@
 """Byte-level BPE: encode texts by a table of merge ranks, and decode ids back to bytes.
 
-Each distinct word starts as single bytes; the neighbouring pair with the lowest rank is merged
-until no pair has a rank.  Decoding joins the byte string of every id.
+Texts are split into words, and each distinct word of a partition is encoded once: it starts as an
+array of single bytes, over which Spark's higher-order functions fold the merges, the neighbouring pair
+with the lowest rank first, until no pair has a rank.  Decoding joins the byte string of every id.
 """
 
 from __future__ import annotations
@@ -9,18 +10,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .word_ids import WordIds
+from .word_ids import MAX_WORDS, WordIds
 from .work import table
 from .words import chunks
 
+MAPS = 1 << 16  # small maps that hold the ranks
+LONG = 64       # bytes; longer words are merged one by one, with a heap that keeps the work near-linear
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with one base64 token and its rank on each line."""
@@ -28,70 +33,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Merges:
-    """Encodes distinct words by folding ranked merges over their bytes, many words at a time."""
-
-    LONG = 64  # bytes; longer words are merged one by one, with a heap that keeps the work near-linear
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int64)
-        pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
-                 if t[:i] in ranks and t[i:] in ranks]
-        self.pairs, self.merged = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
-        self.none = np.iinfo(np.int64).max
-
-    def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each joined pair of parts; ``none`` if it is no token."""
-        if not len(self.pairs):
-            return np.full(len(left), self.none)
-        pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.merged[at], self.none)
-
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word as little-endian 32-bit integers."""
-        out: list[bytes] = [b""] * len(words)
-        short = []
-        for i, w in enumerate(words):
-            if (whole := self.ranks.get(w)) is not None:
-                out[i] = whole.to_bytes(4, "little")
-            elif len(w) > self.LONG:
-                out[i] = np.array(merge(w, self.ranks), dtype="<u4").tobytes()
-            elif w:
-                short.append(i)
-        if not short:
-            return out
-        parts = self.bytes[np.frombuffer(b"".join([words[i] for i in short]), dtype=np.uint8)]
-        owner = np.repeat(np.array(short), [len(words[i]) for i in short])
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        rank = np.append(np.where(owner[:-1] == owner[1:], self.lookup(parts[:-1], parts[1:]), self.none), self.none)
-        while len(parts):
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            least = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(parts))))
-            if (rest := least == self.none).any():
-                done.append((owner[rest], parts[rest]))
-                owner, parts, rank, least = owner[~rest], parts[~rest], rank[~rest], least[~rest]
-                if not len(parts):
-                    break
-            hits = np.flatnonzero(rank == least)
-            hits = hits[np.append(True, owner[hits[1:]] != owner[hits[:-1]])]  # the first in each word
-            parts[hits] = rank[hits]
-            keep = np.ones(len(parts), dtype=bool)
-            keep[hits + 1] = False
-            owner, parts, rank = owner[keep], parts[keep], rank[keep]
-            hits -= np.arange(len(hits))
-            for left in (hits, hits[hits > 0] - 1):
-                right = np.minimum(left + 1, len(parts) - 1)
-                joined = (owner[left] == owner[right]) & (left < right)
-                rank[left] = np.where(joined, self.lookup(parts[left], parts[right]), self.none)
-        owner, ids = (np.concatenate(x) for x in zip(*done))
-        order = np.argsort(owner, kind="stable")
-        data, sizes = ids[order].astype("<u4").tobytes(), np.bincount(owner, minlength=len(words)) * 4
-        ends = np.cumsum(sizes)
-        for i in short:
-            out[i] = data[ends[i] - sizes[i]:ends[i]]
-        return out
+def pair_ranks(ranks: dict[bytes, int]) -> Column:
+    """The rank map as a literal: for two parts that join to a token, that token's rank.
+
+    Spark searches a map from end to end, so the pairs are dealt over many small ones.
+    """
+    maps: list[dict[int, int]] = [{} for _ in range(MAPS)]
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if token[:i] in ranks and token[i:] in ranks:
+                pair = ranks[token[:i]] << 32 | ranks[token[i:]]
+                maps[pair % MAPS][pair] = rank
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>").cast("array<map<bigint,int>>")
+
+
+def merged(word: Column, known: Column) -> Column:
+    """Fold merges over the parts of a word: each step joins the first pair with the lowest rank."""
+    def rank(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left.cast("bigint"), 32) + right
+        return F.get(known, (pair % MAPS).cast("int"))[pair]
+
+    def join(parts: Column, _: Column) -> Column:
+        found = F.zip_with(parts, F.slice(parts, 2, LONG), rank)
+        return F.transform(F.array(found), lambda r: F.when(F.array_min(r).isNull(), parts).otherwise(F.concat(
+            F.slice(parts, F.lit(1), F.array_position(r, F.array_min(r)).cast("int") - 1), F.array(F.array_min(r)),
+            F.slice(parts, F.array_position(r, F.array_min(r)).cast("int") + 2, F.lit(LONG)))))[0]
+
+    steps = F.sequence(F.lit(2), F.size(word))
+    return F.when(F.size(word).between(2, LONG), F.aggregate(steps, word, join)).otherwise(word)
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -128,28 +97,77 @@ def encode_and_decode(docs: DataFrame, rank_file: str, text: str = "text", keep:
     ``rank_file`` is read on the driver.  Null and empty texts have no ids.  Text that looks like a
     special token is ordinary text.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    known = read_ranks(rank_file)
+    ranks = docs.sparkSession.sparkContext.broadcast(known)
+    rows = docs.select(*keep, F.col(text).alias("_text"))
+    kept = rows.schema.fields[:-1]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ranks.value
-        pieces = np.empty(max(known.values(), default=0) + 1, dtype=object)
-        for token, rank in known.items():
+        single = np.array([known[bytes([i])] for i in range(256)], dtype=np.int32)
+        new: list[np.ndarray] = []
+        count = 0
+
+        def parts(word: bytes) -> np.ndarray:
+            if (whole := known.get(word)) is not None:
+                return np.array([whole], dtype=np.int32)
+            return single[np.frombuffer(word, dtype=np.uint8)] if len(word) <= LONG else np.array(merge(word, known), dtype=np.int32)
+
+        def number(words: list[str]) -> list[bytes]:
+            new.extend(parts(w.encode()) for w in words)
+            return [n.to_bytes(4, "little") for n in range(count, count + len(words))]
+
+        words = WordIds(number)
+        for batch in batches:
+            for start, run in chunks(batch.column(len(kept)).to_pylist()):
+                if count >= MAX_WORDS:
+                    words, count = WordIds(number), 0
+                numbers, first = words.ids([t.decode() for t in run])
+                own = [one_list(c.slice(start, len(run))) for c in batch.columns[:-1]]
+                ends = np.concatenate([[0], np.cumsum([len(w) for w in new])]).astype(np.int32)
+                fresh = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, dtype=np.int32), *new]))
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array([count], pa.int32()), one_list(fresh), one_list(numbers.astype(np.int32)), one_list(first.astype(np.int32))],
+                    [*(f"_{i}" for i in range(len(kept))), "_known", "_words", "_numbers", "_first"])
+                count += len(new)
+                new.clear()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = np.empty(max(ranks.value.values(), default=0) + 1, dtype=object)
+        for token, rank in ranks.value.items():
             pieces[rank] = token
-        merges = Merges(known)
-        words = WordIds(lambda new: merges.encode([w.encode() for w in new]))
+        flat, sizes = np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int64)
         for batch in batches:
-            for start, run in chunks(batch["_text"]):
-                ids, first = words.ids([t.decode() for t in run])
-                own = [ids[a:b] for a, b in zip(first, first[1:])]
-                made = {"n_tokens": np.diff(first), "ids_sha256": [hashlib.sha256(x).hexdigest() for x in own],
-                        "decoded_sha256": [hashlib.sha256(b"".join(pieces[x])).hexdigest() for x in own]}
-                rows = batch.iloc[start:start + len(run)].drop(columns="_text").reset_index(drop=True)
-                yield rows.assign(**made, **({"ids": own} if with_ids else {}))
-
-    rows = docs.select(*keep, F.col(text).alias("_text"))
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
-    return rows.mapInPandas(encode, f"{kept}n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-                            + ", ids array<bigint>" * with_ids)
+            for row in range(len(batch)):
+                *own, before, words, numbers, first = (c[row] for c in batch.columns)
+                if not before.as_py():
+                    flat, sizes = flat[:0], sizes[:0]
+                flat = np.concatenate([flat, words.values.flatten().to_numpy()])
+                sizes = np.concatenate([sizes, words.values.value_lengths().to_numpy()])
+                which, first = numbers.values.to_numpy(), first.values.to_numpy()
+                ends = np.concatenate([[0], np.cumsum(sizes[which])]).astype(np.int64)
+                starts = (np.cumsum(sizes) - sizes)[which]
+                ids = flat[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes[which])].astype("<u4")
+                first = ends[first]
+                texts = [ids[a:b] for a, b in zip(first, first[1:])]
+                made = [pa.array(np.diff(first)), pa.array([hashlib.sha256(x).hexdigest() for x in texts]),
+                        pa.array([hashlib.sha256(b"".join(pieces[x])).hexdigest() for x in texts])]
+                if with_ids:
+                    made.append(pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([*(c.values for c in own), *made], names)
+
+    names = [*(f.name for f in kept), "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if with_ids else [])]
+    lists = "".join(f"_{i} array<{f.dataType.simpleString()}>, " for i, f in enumerate(kept))
+    table_of = pair_ranks(known)
+    encoded = rows.mapInArrow(split, f"{lists}_known int, _words array<array<int>>, _numbers array<int>, _first array<int>").withColumn(
+        "_words", F.transform("_words", lambda w: merged(w, table_of)))
+    return encoded.mapInArrow(gather, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+                              + "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * with_ids)
+
+
+def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column with one row that holds all ``values``."""
+    return pa.ListArray.from_arrays(np.array([0, len(values)], dtype=np.int32), values)
 
 
 def documents_as_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

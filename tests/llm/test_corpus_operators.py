@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from seqyard.llm import (byte_bpe, captures, license_scan, near_vectors, packing, quality_rules, repeats, sharding,
                          shingle_join, surrogates)
-from seqyard.llm.word_ids import WordIds
 from seqyard.llm.work import components
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"  # the last name clashes with results
@@ -167,13 +166,11 @@ def test_ids_equal_the_public_tokenizer(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(path)
     reference = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    merges = byte_bpe.Merges(ranks)
     rng = random.Random(3)
     odd = ["it's 'tis 'student you'll've 5's \"'s ''s", "日本語　テスト ١٢٣ 😀😀", "<|endoftext|>", "", "  a \n\n b  ", "x" * 500]
     odd += ["".join(rng.choices(["'", "s", "re", " ", "\n", "1", "!", "é", "ll", "\t", "²"], k=rng.randrange(1, 40))) for _ in range(500)]
-    ids, first = WordIds(lambda new: merges.encode([w.encode() for w in new])).ids(odd)
-    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [reference.encode_ordinary(t) for t in odd]
-    for r in byte_bpe.encode_and_decode(docs.drop("n_words"), path, keep=("text",)).collect():
+    more = docs.sparkSession.createDataFrame([(t,) for t in odd], "text string")
+    for r in byte_bpe.encode_and_decode(docs.select("text").union(more), path, keep=("text",)).collect():
         assert r.ids == reference.encode_ordinary(r.text or "") and r.n_tokens == len(r.ids)
 
 
