@@ -48,19 +48,32 @@ def pair_ranks(ranks: dict[bytes, int]) -> Column:
 
 
 def merged(word: Column, known: Column) -> Column:
-    """Fold merges over the parts of a word: each step joins the first pair with the lowest rank."""
+    """Fold merges over the parts of a word: each step joins the first pair with the lowest rank.
+
+    The ranks of neighbours are kept beside the parts, so a step looks up only the two that change.
+    A part of -1, which joins with nothing, stands at both ends.
+    """
     def rank(left: Column, right: Column) -> Column:
         pair = F.shiftleft(left.cast("bigint"), 32) + right
-        return F.get(known, (pair % MAPS).cast("int"))[pair]
+        return F.get(known, F.pmod(pair, F.lit(MAPS)).cast("int"))[pair]
+
+    def join(state: Column, _: Column) -> Column:
+        parts, ranks = state["parts"], state["ranks"]
+        lowest = F.array_min(ranks)
+
+        def at_place(at: Column) -> Column:
+            around = F.array(rank(F.get(parts, at - 2), lowest), rank(lowest, F.get(parts, at + 1)))
+            return F.struct(F.concat(F.slice(parts, F.lit(1), at - 1), F.array(lowest), F.slice(parts, at + 2, F.lit(LONG))).alias("parts"),
+                            F.concat(F.slice(ranks, F.lit(1), at - 2), around, F.slice(ranks, at + 2, F.lit(LONG))).alias("ranks"))
 
-    def join(parts: Column, _: Column) -> Column:
-        found = F.zip_with(parts, F.slice(parts, 2, LONG), rank)
-        return F.transform(F.array(found), lambda r: F.when(F.array_min(r).isNull(), parts).otherwise(F.concat(
-            F.slice(parts, F.lit(1), F.array_position(r, F.array_min(r)).cast("int") - 1), F.array(F.array_min(r)),
-            F.slice(parts, F.array_position(r, F.array_min(r)).cast("int") + 2, F.lit(LONG)))))[0]
+        place = F.array(F.array_position(ranks, lowest).cast("int"))
+        return F.when(lowest.isNull(), state).otherwise(F.transform(place, at_place)[0])
 
-    steps = F.sequence(F.lit(2), F.size(word))
-    return F.when(F.size(word).between(2, LONG), F.aggregate(steps, word, join)).otherwise(word)
+    end = F.array(F.lit(-1))
+    parts = F.concat(end, word, end)
+    start = F.struct(parts.alias("parts"), F.zip_with(F.concat(end, word), F.concat(word, end), rank).alias("ranks"))
+    folded = F.aggregate(F.sequence(F.lit(2), F.size(word)), start, join, lambda state: F.array_remove(state["parts"], -1))
+    return F.when(F.size(word).between(2, LONG), folded).otherwise(word)
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -158,9 +171,10 @@ def encode_and_decode(docs: DataFrame, rank_file: str, text: str = "text", keep:
 
     names = [*(f.name for f in kept), "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if with_ids else [])]
     lists = "".join(f"_{i} array<{f.dataType.simpleString()}>, " for i, f in enumerate(kept))
-    table_of = pair_ranks(known)
+    # Bound to a name once, so that the plan holds the literal only once.
+    folded = F.transform(F.array(pair_ranks(known)), lambda table_of: F.transform("_words", lambda w: merged(w, table_of)))[0]
     encoded = rows.mapInArrow(split, f"{lists}_known int, _words array<array<int>>, _numbers array<int>, _first array<int>").withColumn(
-        "_words", F.transform("_words", lambda w: merged(w, table_of)))
+        "_words", folded)
     return encoded.mapInArrow(gather, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
                               + "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<bigint>" * with_ids)
 
