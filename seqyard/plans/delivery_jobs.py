@@ -232,3 +232,15 @@ def deliver_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         "started_at", "finished_at", "duration_min", status.alias("status"))
     append_log(log, f"{out}/delivery_log", "deliver_run")
     return log
+
+
+def run_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each run's data waited between its arrival and its last delivery."""
+    t = Tables(spark, tables_dir)
+    return reports.run_turnaround(t.arrival_events, t.transfer_results)
+
+
+def sample_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, merged top-ups and sent files of every sample."""
+    t = Tables(spark, tables_dir)
+    return reports.sample_tracker(t.fastq_listing, t.merge_history, t.transfer_results)
