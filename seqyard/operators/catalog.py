@@ -15,8 +15,8 @@ from .ranking import position_within
 
 
 def distinct_paths(listing: DataFrame) -> DataFrame:
-    """One row per path; listing rows with the same path are copies."""
-    return listing.dropDuplicates(["path"])
+    """One row per path: listing rows with the same path are copies, so whole rows can be hashed without a sort."""
+    return listing.distinct()
 
 
 def sample_files(listing: DataFrame, exclude_tmp: bool = True, suffix: str = N.SAMPLE_SUFFIX) -> DataFrame:

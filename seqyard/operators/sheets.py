@@ -207,7 +207,7 @@ def relabel_files(files: DataFrame, id_map: DataFrame) -> DataFrame:
     already = (prefixes.join(known, ["run_id", "project_id", "label"], "left_semi")
                .groupBy("run_id", "project_id", "name").agg(F.max_by("label", "_n").alias("_known")))
     out = by_id.join(already, ["run_id", "project_id", "name"], "left")
-    rest = F.substring(F.col("name"), F.length("_id") + 1, 1 << 20)
+    rest = F.substring(F.col("name"), F.length("_id") + 1, F.length("name"))
     outcome = (F.when(F.col("label").isNotNull() & (F.col("_ids") > 1), F.lit("collision"))
                .when(F.col("label").isNotNull(), F.lit("renamed"))
                .when(F.col("_known").isNotNull(), F.lit("already_renamed"))
