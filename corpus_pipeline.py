@@ -47,8 +47,8 @@ def no_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut documents into token pieces and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Cut documents into token pieces and pack them, with their token ids, into sequences of 2048 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The pipeline from documents to sequences over the small tables."""
 
+import os
+
 import corpus_pipeline
 
 
@@ -11,3 +13,15 @@ def test_pipeline_keeps_columns_and_packs_everything(spark, sf01):
         assert docs.columns == columns and 0.5 * before < docs.count() <= before
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf01)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_sequences_hold_the_tokens_of_their_documents(spark, sf01):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {1: "Two words", 2: "longer " * 3000 + "é", 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    ids = {i: [] for i in texts}
+    for r in corpus_pipeline.training_sequences(spark, docs, sf01).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == r.length
+        ids[r.doc_id] += r.ids
+    assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == texts
