@@ -1,9 +1,10 @@
 """Judge documents by simple rules and by how much they read like trusted text.
 
 Every document's words and word pairs are hashed into a fixed number of buckets.  Two multinomials
-are counted over them: one over all documents, one over the trusted ones.  A document's score is the
-mean log-likelihood ratio of its n-grams, so length does not matter; it is kept if the score
-reaches a fixed threshold.
+are counted over them: one over all documents, one over the trusted ones.  There are many more buckets
+than common n-grams, so rare spoilt ones seldom share a bucket with them.  A document's score is the mean
+log-likelihood ratio of its n-grams, so length does not matter; it is kept if the score reaches a fixed
+threshold.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from .words import U, Words, chunks
 from .work import table
 
-BUCKET_BITS = 13
-MIN_SCORE = -0.3       # nats an n-gram: prose stays above it, spoilt text well below
+BUCKET_BITS = 22
+SMOOTHING = 1.0        # n-grams added to the found and the expected trusted count of each bucket
+MIN_SCORE = -0.35      # nats an n-gram: good text held out of the trusted stays above it, spoilt text below
 MIN_WORDS = 20
 MAX_REPEATED_PCT = 30  # share of words in repeated windows
 WINDOW = 8
@@ -42,8 +44,8 @@ def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd
             good = batch["_good"].to_numpy(dtype=bool)
             for start, texts in chunks(batch["_text"]):
                 bucket, doc = ngrams(Words(texts))
-                total[0] += np.bincount(bucket, minlength=total.shape[1])
-                total[1] += np.bincount(bucket[good[start + doc]], minlength=total.shape[1])
+                np.add.at(total[0], bucket, 1)
+                np.add.at(total[1], bucket[good[start + doc]], 1)
         at = np.flatnonzero(total[0])
         yield pd.DataFrame({"bucket": at, "n": total[0][at], "good": total[1][at]})
 
@@ -53,19 +55,21 @@ def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd
             .select("_text", F.coalesce("_good", F.lit(False)).alias("_good")))
     counted = rows.mapInPandas(count, "bucket bigint, n bigint, good bigint")
     # At most one row for each bucket comes to the driver.
-    return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toPandas()
+    return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow().to_pandas()
 
 
 def log_ratios(counts: pd.DataFrame) -> np.ndarray:
     """Log of trusted over raw probability for each bucket.
 
-    The trusted counts are smoothed towards the raw ones, so without trusted documents all are 0.
+    The trusted count is compared with the one expected from the raw count.  Smoothing adds the same to
+    both, whatever the number of buckets: n-grams too rare to be expected in trusted text say little, and
+    without trusted documents all are 0.
     """
-    n, good = np.zeros((2, 1 << BUCKET_BITS))
-    n[counts["bucket"]], good[counts["bucket"]] = counts["n"], counts["good"]
-    raw = (n + 1) / (n.sum() + len(n))
-    prior = len(n)
-    return np.log((good + prior * raw) / (good.sum() + prior) / raw)
+    n, good = counts["n"].to_numpy(dtype=float), counts["good"].to_numpy(dtype=float)
+    expected = n * (good.sum() / max(n.sum(), 1))
+    out = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    out[counts["bucket"]] = np.log((good + SMOOTHING) / (expected + SMOOTHING))
+    return out
 
 
 def repeated_lines(text: bytes) -> int:
@@ -107,14 +111,14 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     repeated) and ``kept``.  Columns of ``docs`` with these names are replaced.  Null and empty
     texts have no words and fail.  Without trusted documents every score is 0 and passes.
     """
-    ratios = log_ratios(ngram_counts(docs, text, key, trusted))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(ngram_counts(docs, text, key, trusted)))
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, texts in chunks(batch[text]):
                 own = batch.iloc[start:start + len(texts)].reset_index(drop=True)
-                yield pd.concat([own, measures(texts, ratios)], axis=1)
+                yield pd.concat([own, measures(texts, ratios.value)], axis=1)
 
     rows = docs.drop("base_failed", "kept", *made)
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)

@@ -139,6 +139,20 @@ def test_quality_measures_and_verdicts(spark, no_docs):
     assert quality_rules.quality_rules(no_docs, trusted).count() == 0
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_good_documents_are_kept_and_noisy_ones_are_not(spark, size):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    good = quality_rules.trusted_ids(spark.read.parquet(f"{tables}/labels.parquet")).withColumn("held_out", F.xxhash64("doc_id") % 5 == 0)
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    noisy = 2 * F.size(F.filter(words, lambda w: w.rlike("[#*$%&|<>]"))) > F.size(words)
+    judged = quality_rules.quality_rules(docs, good.where("not held_out")).where("not base_failed").withColumn("noisy", noisy)
+    found = judged.join(good, "doc_id", "left").groupBy("noisy", F.coalesce("held_out", F.lit(False)).alias("held_out")).agg(
+        F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    kept = {(r.noisy, r.held_out): r.kept for r in found}
+    assert kept[True, False] == 0 and kept[False, True] >= 0.85
+
+
 def test_a_further_shard_takes_keys_only_into_itself(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "k")
     for n in (1, 5, 15, 16, 17, 20):
