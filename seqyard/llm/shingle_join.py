@@ -145,7 +145,7 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
     # Rare shingles that different sets share.  Many lead to the same sets; one of them is enough.
     under = described.where("n > 0").select(F.explode("rare").alias("group"), "node")
     shared = under.groupBy("group").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("c"),
-                                        F.sum(F.shiftright("node", 16)).alias("s")).where("a < b")
+                                        F.sum(F.col("node").cast("decimal(38,0)")).alias("s")).where("a < b")
     chosen = written(shared.groupBy("a", "b", "c", "s").agg(F.min("group").alias("group")).select("group"), "chosen")
     members = written(under.join(chosen, "group").distinct(), "members")
     release(docs.sparkSession)

@@ -78,6 +78,13 @@ def test_similar_documents_equal_brute_force(docs, no_docs):
     assert shingle_join.similar_documents(no_docs).count() == 0
 
 
+def test_a_text_with_very_many_copies_is_one_group(spark):
+    texts = (f"made up text number {i}" for i in range(100))
+    text = next(t for t in texts if abs(shingle_join.fingerprint(shingle_join.shingle_sets([t.encode()], 5)[0])) > 1 << 62)
+    copies = spark.range(140_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert shingle_join.similar_documents(copies).groupBy("component_id").count().collect() == [(0, 140_000)]
+
+
 def test_removed_repeats_equal_brute_force(docs, no_docs):
     texts = [(r.text or "").encode() for r in docs.collect()]
     counts = collections.Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
