@@ -27,12 +27,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share 80 percent of their five-word shingles, keep the one with the smallest id.
 
-    Rows that repeat its id and text stay with it.
+    Of rows that repeat its id and text, one stays.
     """
-    first = (similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = (similar_documents(docs).where("leads")
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(written(first, "first"), same, "left_semi")
+    return (docs.join(written(first, "first"), same, "left_semi").withColumn("_hash", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

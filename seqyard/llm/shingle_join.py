@@ -115,12 +115,13 @@ def exact(rows: pd.DataFrame, pct: int) -> Callable[[int, np.ndarray], np.ndarra
 
 
 def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """For each row of ``docs``: ``key``, ``text_hash``, ``n_shingles`` and ``component_id``.
+    """For each row of ``docs``: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``leads``.
 
     Two documents are linked when at least ``pct`` percent of their shingles of ``width`` words are
     common to both; ``component_id`` is the smallest ``key`` that links reach.  Null and blank texts
     have no shingles and stay alone.  Repeated rows give repeated rows; rows that share a key but
-    not the text are told apart by ``text_hash``, Spark's ``xxhash64`` of the text.
+    not the text are told apart by ``text_hash``, Spark's ``xxhash64`` of the text.  ``leads`` holds for one
+    pair of ``key`` and ``text_hash`` in each group, the first by ``key`` with nulls last.
     """
     order = docs.sparkSession.sparkContext.broadcast(rarity(docs, text, width))
 
@@ -177,10 +178,13 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
 
     rooted = written(described.select("key", "text_hash", "node", "n").join(found, "node", "left")
                      .withColumn("root", F.coalesce("component", "node")).drop("component", "node"), "rooted")
-    least = written(rooted.where("root is not null").groupBy("root").agg(F.min("key").alias("least")), "least")
+    least = written(rooted.where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.col("key").isNull().alias("unknown"), "key", "text_hash")).alias("least")), "least")
+    leads = F.col("key").eqNullSafe(F.col("least.key")) & (F.col("text_hash") == F.col("least.text_hash"))
     return rooted.join(least, "root", "left").select(
         F.col("key").alias(key), "text_hash", F.col("n").alias("n_shingles"),
-        F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"))
+        F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least.key")).alias("component_id"),
+        (F.col("root").isNull() | leads).alias("leads"))
 
 
 def documents_by_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,3 +25,14 @@ def test_sequences_hold_the_tokens_of_their_documents(spark, sf01):
         assert len(r.ids) == r.length
         ids[r.doc_id] += r.ids
     assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == texts
+
+
+def test_one_row_of_each_group_keeps_its_text(spark, sf01):
+    text, near, other = ([f"{w}{i}" for i in range(80)] for w in ("word", "word", "other"))
+    near[-1] = "changed"
+    rows = [(1, text), (1, text), (1, near), (2, text), (None, other), (None, other)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "made up", 0) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    one = corpus_pipeline.written(corpus_pipeline.one_of_each_group(spark, docs, sf01), "one")
+    left = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, one, sf01).collect()}
+    assert one.count() == 2 and left[None] == " ".join(other) and left[1] in (" ".join(text), " ".join(near))
