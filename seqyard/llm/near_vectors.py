@@ -67,7 +67,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = rows.withColumn("good", F.coalesce(fit & finite & F.col("label").isNotNull(), F.lit(False)))
     counted = written(rows.where("good").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("least")), "copies")
-    distinct = written(rows.where("good").join(counted, "node").where(F.col("key") == F.col("least"))
+    distinct = written(rows.where("good").join(counted, "node").where(F.col("key").eqNullSafe(F.col("least")))
                        .select("node", "label", "v", "copies").dropDuplicates(["node"]), "distinct")
 
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("v").toPandas()["v"]
@@ -133,4 +133,4 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
 def embeddings_by_nearness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings; the first of each group is kept."""
     found = near_duplicates(spark.read.parquet(table(tables_dir, "embeddings")))
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -161,16 +161,20 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
                      .where("a < b").select("anchor", (F.col("n") > MANY).alias("many")), "shared")
     places = (all_anchors.join(shared, "anchor").groupBy("_text")
               .agg(F.collect_set(F.struct("at", "anchor", "many")).alias("places")))
-    first = docs.select(F.xxhash64(text_or_empty(text)).alias("_text"), key).groupBy("_text").agg(F.min(key).alias(key))
-    asked = written(places.join(first, "_text"), "places")
+    first = docs.select(F.xxhash64(text_or_empty(text)).alias("_text"), key).groupBy("_text").agg(F.min(key).alias("_key"))
+    asked = written(places.join(first, "_text").withColumnRenamed("_text", "_asked"), "places")
     release(docs.sparkSession)
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # rows that repeat key and text add nothing
         for batch in batches:
+            batch = batch[~batch["text_hash"].isin(seen)].drop_duplicates("text_hash")
+            seen.update(batch["text_hash"].tolist())
             rows = [(r.text_hash, *row) for r in batch.itertuples(index=False) for row in around(unpacked(r.body), r.places, min_bytes)]
             yield pd.DataFrame(rows, columns=["_text", "inside", "anchor", "start", "end", "before", "after"])
 
-    joined = packed(docs.select(key, text), text).join(asked, ["_text", key]).select(
+    same = (F.col("_text") == F.col("_asked")) & F.col(key).eqNullSafe(F.col("_key"))
+    joined = packed(docs.select(key, text), text).join(asked, same).select(
         F.col("_text").alias("text_hash"), F.col("_packed").alias("body"), "places")
     spans = "_text bigint, start bigint, end bigint"
     found = written(joined.mapInPandas(surroundings, f"inside boolean, anchor bigint, {spans}, before binary, after binary"), "surroundings")

@@ -152,25 +152,32 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
     release(docs.sparkSession)
     # One row stands for all copies of a set; joining by key as well spreads the copies over tasks.
     least = described.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node")
-    points = written(described.select("node", "key", "n", "point").join(written(least, "least"), ["node", "key"])
-                     .dropDuplicates(["node"]), "points")
+    # Keys may be null, and then the text alone tells rows apart.
+    least = written(least, "least").withColumnsRenamed({"node": "_node", "key": "_key"})
+    points = written(described.select("node", "key", "text_hash", "n", "point")
+                     .join(least, (F.col("node") == F.col("_node")) & F.col("key").eqNullSafe(F.col("_key")))
+                     .drop("_node", "_key").dropDuplicates(["node"]), "points")
     near = group_links(members.join(points, "node"), lambda own: PointTree(own, pct))
 
     release(docs.sparkSession)
 
     # Whole sets only of documents that the bound has linked.
     clusters = written(components(near).select("node", F.col("component").alias("group")), "clusters")
-    asked = written(clusters.join(points.select("node", "key"), "node"), "asked")
+    asked = written(clusters.join(points.select("node", F.col("key").alias("_key"), F.col("text_hash").alias("_hash")), "node"), "asked")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # rows that repeat key and text add nothing
         for batch in batches:
+            batch = batch[~batch["node"].isin(seen)].drop_duplicates("node")
+            seen.update(batch["node"].tolist())
             for start, texts in chunks(batch["_text"]):
                 own = batch.iloc[start:start + len(texts)]
                 sets = shingle_sets(texts, width)
                 same = np.array([len(s) > 0 and fingerprint(s) == n for s, n in zip(sets, own["node"])], dtype=bool)
                 yield own[["group", "node"]].assign(shingles=[s.tobytes() for s in sets])[same]
 
-    sets = (rows.join(asked, "key").select("group", "node", "_text")
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash"))
+    sets = (rows.join(asked, same).select("group", "node", "_text")
             .mapInPandas(whole_sets, "group bigint, node bigint, shingles binary"))
     sets = written(sets, "sets")
     release(docs.sparkSession)

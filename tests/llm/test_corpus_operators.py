@@ -34,7 +34,9 @@ def made_up_texts() -> list[str | None]:
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "en", "x") for i, t in enumerate(made_up_texts())]
-    return spark.createDataFrame([*rows, rows[0], (None, "a text without an id", None, None)], SCHEMA).repartition(3)
+    own = " ".join(f"alone{i}" for i in range(60))
+    unknown = ["a text without an id", rows[1][1] + " more", rows[3][1] + own, own, own + " more", own + " more"]
+    return spark.createDataFrame([*rows, rows[0], *((None, t, None, None) for t in unknown)], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +126,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_vectors_without_an_id_are_compared_too(spark):
+    base = np.random.default_rng(6).normal(size=(30, 32))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(base)] + [(None, (base[7] + 0.001).tolist(), 0)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"))
+    assert {(r.vec_id, r.component_id) for r in found.where("n_links = 1").collect()} == {(7, 7), (None, 7)}
+
+
 def test_license_places_equal_a_plain_scan(spark):
     texts = ["All rights reserved. ALL RIGHTS reserved", "cc BY-nc, cc-by", "GNU General Public License, version 3", "all rights", "", None]
     found = license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
