@@ -2,7 +2,9 @@
 
 Every detected entity gets a surrogate drawn from a keyed hash, so one entity has one surrogate in the
 whole corpus, and without the key nobody can lead it back.  Surrogates keep the type and format: digits
-stay where digits were, card checksums stay as valid as they were, names keep script and gender.  All
+stay where digits were, card checksums stay as valid as they were, names keep script and gender.  Given
+names and surnames have surrogates of their own, so full and short forms of a name still belong together.
+Names are found after a title, and then everywhere in the same text.  All
 surrogates of a type are checked for collisions, and an entity whose surrogate is taken draws again.
 Only DataFrame functions are used.
 """
@@ -20,21 +22,25 @@ KEY_SETTING = "spark.seqyard.surrogateKey"
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 MALE, FEMALE = "(?:Mr|Herr|Señor|г-н)", "(?:Mrs|Ms|Miss|Mme|Frau|Señora|г-жа)"
-NAME = r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+LETTERS = r"(?:\p{L}|['-](?!s?(?!\p{L})))+"  # without a closing 's
+NAME = rf"\.? \p{{Lu}}{LETTERS}(?: \p{{Lu}}{LETTERS})?"
+ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
+ON = f"(?! {ADDRESS})"  # a number in groups ends before an address
 # How each kind of entity is written.  Of kinds that match at one place, the first counts.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
-    "address": rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![A-Za-z0-9+-])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])",
-    "phone": r"(?<![A-Za-z0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}"
+    "address": rf"(?<![0-9.]){ADDRESS}",
+    "account": rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?:{ON} ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])",
+    "card": rf"(?<![A-Za-z0-9+-])[0-9](?:{ON}[ -]?[0-9]){{12,18}}(?![A-Za-z0-9])",
+    "phone": rf"(?<![A-Za-z0-9])(?:\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{ON}[ .-]?[0-9]{{2,4}}){{2,4}}"
              r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![A-Za-z0-9])",
     "social": r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])",
     "man": rf"(?<!\p{{L}}){MALE}{NAME}",
     "woman": rf"(?<!\p{{L}}){FEMALE}{NAME}",
 }
 ANY = "|".join(KINDS.values())
+TITLED = f"{KINDS['man']}|{KINDS['woman']}"
 TITLE = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
 KEY_STARTS = ("AKIA", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "sk-")
 DIGITS = ("card", "phone", "social")
@@ -52,14 +58,47 @@ def kind_of(mention: Column) -> Column:
     out = F.when(mention.rlike(f"^(?:{KINDS['email']})$"), "email")
     for kind, pattern in list(KINDS.items())[1:]:
         out = out.when(mention.rlike(f"^(?:{pattern})$"), kind)
-    return out
+    return out.when(mention.rlike(r"^\p{Lu}[\p{L}' -]*$"), "name")
+
+
+def words_of(titled: Column) -> Column:
+    """The name after a title, in words."""
+    return F.split(F.regexp_replace(titled, r"^\S+ ", ""), " ")
+
+
+def given_names(mentions: Column) -> Column:
+    """Given names among ``mentions``, each with the gender of its title."""
+    full = F.filter(mentions, lambda m: m.rlike(f"^(?:{TITLED})$") & (F.size(words_of(m)) > 1))
+    return F.array_distinct(F.transform(full, lambda m: F.struct(
+        F.when(m.rlike(f"^{MALE}\\.? "), "man").otherwise("woman").alias("kind"), F.lower(words_of(m)[0]).alias("who"))))
+
+
+def with_names(mentions: Column) -> Column:
+    """Pattern of all kinds and of the names in ``mentions``, whole or in part, without their titles."""
+    names = F.flatten(F.transform(F.filter(mentions, lambda m: m.rlike(f"^(?:{TITLED})$")), lambda m: F.concat(
+        F.array(F.array_join(words_of(m), " ")), words_of(m))))
+    again = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")  # longer ones first
+    return F.when(again != "", F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), again, F.lit(r")(?!\p{L})"))).otherwise(ANY)
+
+
+def entities(kind: Column, mention: Column, given: Column) -> Column:
+    """Kind and identity of what a mention names: words of a name count on their own."""
+    words = F.when(kind == "name", F.split(mention, " ")).otherwise(words_of(mention))
+
+    def part(word: Column, i: Column) -> Column:
+        known = F.get(F.filter(given, lambda g: g["who"] == F.lower(word)), F.lit(0))["kind"]
+        first = F.when(kind == "name", known).otherwise(kind)
+        alone = F.when(kind == "name", known)
+        role = F.when(F.size(words) == 1, alone).when(i == 0, first)
+        return F.struct(F.coalesce(role, F.lit("surname")).alias("kind"), F.lower(word).alias("who"))
+    return F.when(kind.isin("man", "woman", "name"), F.transform(words, part)).otherwise(
+        F.array(F.struct(kind.alias("kind"), identity(kind, mention).alias("who"))))
 
 
 def identity(kind: Column, mention: Column) -> Column:
     """What stays the same when an entity is written in another way."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
-    name = F.lower(F.regexp_replace(mention, r"^\S+ ", ""))
-    return (F.when(kind.isin(*DIGITS), digits).when(kind.isin("man", "woman"), name)
+    return (F.when(kind.isin(*DIGITS), digits)
             .when(kind == "email", F.lower(mention)).when(kind == "account", F.replace(mention, F.lit(" "), F.lit("")))
             .otherwise(mention))
 
@@ -101,10 +140,9 @@ def surrogate(key: str, kind: Column, who: Column, attempt: Column) -> Column:
     address = F.concat_ws(".", *[(F.conv(F.substring(hexed, i, 4), 16, 10).cast("int") % n + low).cast("string")
                                  for i, n, low in ((1, 223, 1), (5, 256, 0), (9, 256, 0), (13, 254, 1))])
     cyrillic = who.rlike(r"\p{IsCyrillic}")
-    name = F.concat(syllables(hexed, 1, 3, cyrillic), F.when(kind == "man", F.when(cyrillic, "н").otherwise("n"))
-                    .otherwise(F.when(cyrillic, "на").otherwise("na")))
-    name = F.when(F.instr(who, " ") > 0, F.concat_ws(" ", name, syllables(hexed, 9, 4, cyrillic))).otherwise(
-        F.concat(syllables(hexed, 1, 5, cyrillic)))
+    name = F.when(kind == "surname", syllables(hexed, 1, 5, cyrillic)).otherwise(F.concat(
+        syllables(hexed, 1, 4, cyrillic), F.when(kind == "man", F.when(cyrillic, "н").otherwise("n"))
+        .otherwise(F.when(cyrillic, "на").otherwise("na"))))
     email = F.concat(F.lower(syllables(hexed, 1, 4, who.rlike(r"^\p{IsCyrillic}"))), F.lit("."), F.substring(digits_of(hexed), 9, 4),
                      F.lit("@example."), F.substring_index(who, ".", -1))
     prefix = F.regexp_extract(who, "^(?:AKIA|gh[pousr]_|sk-)?", 0)
@@ -112,7 +150,7 @@ def surrogate(key: str, kind: Column, who: Column, attempt: Column) -> Column:
     secret = F.when(who.rlike("[A-Z]") & ~who.rlike("[a-z]"), F.upper(hexed)).otherwise(hexed)
     account = F.concat(F.substring(who, 1, 2), F.rpad(digits_of(hex_of(key, kind, who, attempt)), F.length(who) - 2, "0"))
     return (F.when(kind == "card", F.concat(body, last)).when(kind.isin(*DIGITS), numbers).when(kind == "email", email)
-            .when(kind == "address", address).when(kind.isin("man", "woman"), name).when(kind == "account", account).otherwise(secret))
+            .when(kind == "address", address).when(kind.isin("man", "woman", "surname"), name).when(kind == "account", account).otherwise(secret))
 
 
 def written_as(mention: Column, kind: Column, value: Column) -> Column:
@@ -151,15 +189,22 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = docs.withColumn("n_replaced", F.lit(0))
     has = F.coalesce(F.when(hinted(F.col(text)), F.col(text).rlike(ANY)), F.lit(False))
-    hit = docs.where(has).withColumns({"_text": F.xxhash64(text), "_mentions": F.regexp_extract_all(text, F.lit(ANY), F.lit(0))})
-    mentions = hit.select("_text", F.explode("_mentions").alias("mention")).distinct()
-    mentions = written(mentions.withColumn("kind", kind_of(F.col("mention")))
-                       .withColumn("who", identity(F.col("kind"), F.col("mention"))), "mentions")
-    known = distinct_surrogates(mentions.where("kind is not null").select("kind", "who").distinct(), key)
-    pairs = mentions.join(known, ["kind", "who"]).select(
-        "_text", F.struct("mention", written_as(F.col("mention"), F.col("kind"), F.col("value"))).alias("pair"))
+    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    hit = docs.where(has).withColumns({"_text": F.xxhash64(text), "_mentions": found})
+    hit = hit.withColumns({"_given": given_names(F.col("_mentions")), "_pattern": with_names(F.col("_mentions"))})
+    hit = hit.withColumn("_mentions", F.when(F.col("_pattern") == ANY, F.col("_mentions")).otherwise(
+        F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
+    mentions = hit.select("_text", "_given", F.explode("_mentions").alias("mention")).distinct()
+    mentions = mentions.withColumn("as", kind_of(F.col("mention"))).where(F.col("as").isNotNull())
+    mentions = written(mentions.select("_text", "mention", "as", F.posexplode(entities(F.col("as"), F.col("mention"), F.col("_given")))
+                                       .alias("i", "part")).select("_text", "mention", "as", "i", "part.*"), "mentions")
+    known = distinct_surrogates(mentions.select("kind", "who").distinct(), key)
+    whole = mentions.join(known, ["kind", "who"]).groupBy("_text", "mention", "as").agg(
+        F.sort_array(F.collect_list(F.struct("i", "value"))).alias("parts"))
+    pairs = whole.select("_text", F.struct("mention", written_as(
+        F.col("mention"), F.col("as"), F.array_join(F.col("parts.value"), " "))).alias("pair"))
     by_text = written(pairs.groupBy("_text").agg(F.map_from_entries(F.collect_list("pair")).alias("_new")), "by_text")
-    gaps = F.split(F.col(text), ANY, -1)
+    gaps = F.split(F.col(text), F.col("_pattern"), -1)
     filled = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(
         F.col("_new")[F.get("_mentions", i)], F.get("_mentions", i), F.lit("")))), "")
     replaced = hit.join(by_text, "_text").withColumns({text: filled, "n_replaced": F.size("_mentions")})

@@ -238,3 +238,16 @@ def test_surrogates_keep_format_and_identity(spark, docs):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(card[::-1])) % 10 == 0
     assert re.search(r"Card \d{4} \d{4} \d{4} \d{4}, \d+\.\d+\.\d+\.\d+; Mrs\. \w+a \w+", out[1]) and re.search(r"Mr [а-яА-Я]+н [а-яА-Я]+", out[2])
     assert surrogates.with_surrogates(docs).count() == docs.count()
+
+
+def test_names_without_titles_and_addresses_after_numbers_are_replaced(spark):
+    # All personal data here is made up.
+    texts = ["Mrs. Anna Lee came. Anna Lee said, and Lee's dog; Anna left", "Mr Lee met Mr John Lee. Leeds stays",
+             "+1 743 555 3824 192.168.10.7", "4539 1488 0343 6467 192.168.10.7"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r.text for r in surrogates.with_surrogates(frame, key="k").orderBy("doc_id").collect()]
+    given, last = re.match(r"Mrs\. (\w+) (\w+) came", out[0]).groups()
+    assert out[0] == texts[0].replace("Anna", given).replace("Lee", last) and "Anna" != given and "Lee" != last
+    assert re.fullmatch(rf"Mr {last} met Mr \w+n {last}\. Leeds stays", out[1])
+    assert re.fullmatch(r"\+\d \d{3} \d{3} \d{4} \d+\.\d+\.\d+\.\d+", out[2]) and not re.search(r"192|168|\.10\.7", out[2])
+    assert re.fullmatch(r"(\d{4} ){4}\d+\.\d+\.\d+\.\d+", out[3]) and "192.168" not in out[3]
