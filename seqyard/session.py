@@ -64,3 +64,13 @@ def job_dir(spark: SparkSession, job: str, run_tag: str | None = None) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def lasting_dir(spark: SparkSession, job: str, tag: str) -> str:
+    """The folder in which ``job`` finds again what an earlier call with the same ``tag`` left.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``; this one lies beside
+    them, so it outlives the session.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{job}/{tag}"

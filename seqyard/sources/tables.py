@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "route_rules", "run_manifest", "fastq_listing", "label_exports", "sheet_lines",
     "pool_events", "payloads", "merge_history", "arrival_events", "transfer_results",
-    "low_reads",
+    "low_reads", "file_contents", "intake_events", "demux_choices",
 )
 
 
