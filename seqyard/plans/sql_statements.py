@@ -4,6 +4,9 @@ Each ``<job>.sql`` beside the job modules restates that job's rules over
 views named after the tables, independently of the DataFrame code (string
 functions instead of column helpers, window functions instead of the
 skew-safe aggregations).  Tests compare every job with its statement.
+
+A statement that builds on the results of other jobs names them in its first
+line, ``-- with: <job>, <job>``, and reads them like tables.
 """
 
 from __future__ import annotations
@@ -19,4 +22,9 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    sql = (_HERE / f"{name}.sql").read_text()
+    first, _, body = sql.partition("\n")
+    if not first.startswith("-- with: "):
+        return sql
+    used = first.removeprefix("-- with: ").split(", ")
+    return "WITH " + ",\n".join(f"{u} AS ({statement(u)})" for u in used) + f"\nSELECT * FROM ({body})"

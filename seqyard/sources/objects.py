@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import position_within
 from .paths import filesystem
 
 LISTING_SCHEMA = "path string, folder string, name string, size_bytes long, modified_at timestamp"
@@ -25,6 +26,7 @@ RESULT_SCHEMA = ("src string, dst string, ok boolean, attempts int, error string
                  "started_at timestamp, finished_at timestamp, size_bytes long")
 MAX_ATTEMPTS = 5
 CHUNK = 8 << 20
+TASK_BYTES = 16 << 30    # bytes of files that one task hashes or joins, on average at most
 
 
 def _fs(path: str):
@@ -178,7 +180,7 @@ def rebase_col(c: F.Column, root: str) -> F.Column:
 
 
 DIGEST_SCHEMA = "path string, size_bytes long, md5 string, error string"
-MERGE_SCHEMA = "dst string, ok boolean, size_1 long, size_2 long, size_merged long, md5 string, error string"
+JOIN_SCHEMA = "dst string, ok boolean, sizes array<long>, size_merged long, md5 string, error string"
 
 
 def _md5_of(path: str) -> tuple[int, str]:
@@ -195,80 +197,116 @@ def _md5_of(path: str) -> tuple[int, str]:
     return n, h.hexdigest()
 
 
-def file_digests(files: DataFrame, path_col: str = "path", partitions: int | None = None) -> DataFrame:
+def dealt_by_bytes(files: DataFrame, key: str, size: str = "size_bytes") -> DataFrame:
+    """Deal the rows to tasks so that all tasks have about as many bytes of files to read.
+
+    Files are ranked by size and dealt in turns, forwards and backwards.  A task gets ``TASK_BYTES`` at
+    most on average, and never more than the others by more than the largest file.
+    """
+    total = files.agg(F.sum(size).alias("n")).first()["n"] or 0
+    n = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_BYTES))
+    ranked = position_within(files, [], [F.desc_nulls_last(size), F.col(key)], "_rank")
+    turn = (F.col("_rank") - 1) % (2 * n)
+    return ranked.withColumn("_task", F.least(turn, 2 * n - 1 - turn).cast("int")).repartitionById(n, "_task").drop("_rank", "_task")
+
+
+def file_digests(files: DataFrame, path_col: str = "path", size_col: str | None = None) -> DataFrame:
     """MD5 of the stored bytes of every file, streamed in chunks on executors.
 
     For files too large for a binary column: only paths travel through Spark,
     each task reads its files in 8 MiB chunks, so no file is held in memory.
+    With known sizes the files are dealt to the tasks by their bytes.
     A file that cannot be read gives a row with its error instead of a digest.
     """
-    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paths = files.select(F.col(path_col).alias("path")).distinct().repartition(n, "path")
+    if size_col is None:
+        n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        paths = files.select(F.col(path_col).alias("path")).distinct().repartition(n, "path")
+    else:
+        paths = dealt_by_bytes(files.groupBy(F.col(path_col).alias("path")).agg(F.max(size_col).alias("size_bytes")), "path").select("path")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
             for p in b["path"]:
                 try:
-                    size, digest = _md5_of(p)
-                    out.append((p, size, digest, None))
+                    out = (p, *_md5_of(p), None)
                 except Exception as err:
-                    out.append((p, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=["path", "size_bytes", "md5", "error"])
+                    out = (p, None, None, f"{type(err).__name__}: {err}")
+                yield pd.DataFrame([out], columns=["path", "size_bytes", "md5", "error"])
 
     return paths.mapInPandas(run, DIGEST_SCHEMA)
 
 
-def merge_one(first: str, second: str, dst: str) -> tuple:
-    """Write ``first`` then ``second`` to ``dst`` through a temporary name; inputs are only read.
+def join_one(sources: list[str], dst: str) -> tuple:
+    """Write the bytes of all ``sources``, in order, to ``dst`` through a temporary name; sources are only read.
 
-    Refuses (writes nothing) when either input is empty, as the merged file
-    would then equal the other input.  Returns (ok, size_1, size_2, merged, md5, error).
+    Refuses (writes nothing) when a source is missing or empty, as the joined file would then equal
+    the rest.  Returns (ok, sizes, merged size, md5, error).
     """
     import hashlib
     from pyarrow import fs as pafs
-    f1, p1 = _fs(first)
-    f2, p2 = _fs(second)
-    s1, s2 = f1.get_file_info(p1), f2.get_file_info(p2)
-    if s1.type != pafs.FileType.File or s2.type != pafs.FileType.File:
-        return False, None, None, None, None, "not found"
-    if s1.size == 0 or s2.size == 0:
-        return False, s1.size, s2.size, s1.size + s2.size, None, "Warning: Size mismatch"
+    files = [_fs(s) for s in sources]
+    infos = [fs.get_file_info(p) for fs, p in files]
+    if any(i.type != pafs.FileType.File for i in infos):
+        return False, None, None, None, "not found"
+    sizes = [i.size for i in infos]
+    if 0 in sizes:
+        return False, sizes, sum(sizes), None, "Warning: Size mismatch"
     dfs, dp = _fs(dst)
     parent = dp.rsplit("/", 1)[0]
     dfs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{dp.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.part"
     h, n = hashlib.md5(), 0
     with dfs.open_output_stream(tmp, compression=None) as w:
-        for fs, p in ((f1, p1), (f2, p2)):
+        for fs, p in files:
             with fs.open_input_stream(p, compression=None) as r:
-                while True:
-                    chunk = r.read(CHUNK)
-                    if not chunk:
-                        break
+                while chunk := r.read(CHUNK):
                     w.write(chunk)
                     h.update(chunk)
                     n += len(chunk)
     dfs.move(tmp, dp)
-    return True, s1.size, s2.size, n, h.hexdigest(), None
+    return True, sizes, n, h.hexdigest(), None
 
 
-def merge_files(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Carry out a (first, second, dst) table of merges by streaming bytes on executors; one row per merge."""
-    n = partitions or int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    todo = pairs.select("first", "second", "dst").distinct().repartition(n, "dst")
+def join_files(plan: DataFrame) -> DataFrame:
+    """Carry out a (dst, sources, size_bytes) table: each ``dst`` gets the bytes of its ``sources`` in order.
 
+    ``size_bytes`` is what there is to read; it only spreads the work.  Returns one row per ``dst``.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for a, p, d in zip(b["first"], b["second"], b["dst"]):
+            for dst, sources in zip(b["dst"], b["sources"]):
                 try:
-                    out.append((d, *merge_one(a, p, d)))
+                    out = (dst, *join_one(list(sources), dst))
                 except Exception as err:
-                    out.append((d, False, None, None, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=["dst", "ok", "size_1", "size_2", "size_merged", "md5", "error"])
+                    out = (dst, False, None, None, None, f"{type(err).__name__}: {err}")
+                yield pd.DataFrame([out], columns=["dst", "ok", "sizes", "size_merged", "md5", "error"])
+
+    return dealt_by_bytes(plan.select("dst", "sources", "size_bytes"), "dst").mapInPandas(run, JOIN_SCHEMA)
+
+
+def merge_files(pairs: DataFrame) -> DataFrame:
+    """Carry out a (first, second, dst) table of merges by streaming bytes on executors; one row per merge."""
+    plan = pairs.select("dst", F.array("first", "second").alias("sources"), F.lit(0).cast("bigint").alias("size_bytes")).distinct()
+    return join_files(plan).select("dst", "ok", F.get("sizes", F.lit(0)).alias("size_1"), F.get("sizes", F.lit(1)).alias("size_2"),
+                                   "size_merged", "md5", "error")
+
+
+def store_contents(contents: DataFrame, root: str) -> DataFrame:
+    """Write each (path, content) row as a file below ``root``, where it is read; returns (path, file, size_bytes).
+
+    Jobs that join or hash files by path use it when the files are kept in a table.
+    """
+    from .sinks import write_bytes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for file, content in zip(b["file"], b.pop("content")):
+                write_bytes(file, content or b"")
+            yield b
 
-    return todo.mapInPandas(run, MERGE_SCHEMA)
+    rows = contents.select("path", rebase("path", root).alias("file"), F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
+                           "content")
+    return rows.mapInPandas(run, "path string, file string, size_bytes bigint")
 
 
 PUT_SCHEMA = "path string, ok boolean, attempts int, error string, size_bytes long"

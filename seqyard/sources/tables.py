@@ -8,6 +8,9 @@ to those columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import lasting_dir
 
 TABLES = (
     "route_rules", "run_manifest", "fastq_listing", "label_exports", "sheet_lines",
@@ -35,3 +38,13 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.dir, name)
         raise AttributeError(name)
+
+
+def work_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps what it has done for the table at ``source``, the same for every call.
+
+    The oldest file belongs to the name: a table that was replaced is a new one, one that has grown is not.
+    """
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size").cast("string")
+    tag = spark.read.parquet(source).select(F.md5(F.concat(F.lit(source), F.min(file))).alias("tag")).first()["tag"]
+    return lasting_dir(spark, job, tag or "empty")
