@@ -16,16 +16,6 @@ FORM_HEADER = ["LabID", "SampleID", "Read1 Path", "Read2 Path", "Read1 md5", "Re
 JOINED_SCHEMA = "dst string, signature string, size_merged long, md5 string"
 
 
-def kept_files(t: Tables, root: str) -> DataFrame:
-    """The run folders' files (path, file, size_bytes), written below ``root`` by the first call."""
-    try:
-        return t.spark.read.schema("path string, file string, size_bytes long").parquet(f"{root}/stored")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return write_table(objects.store_contents(t.file_contents, f"{root}/contents"), f"{root}/stored")
-
-
 def merge_lanes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the files of samples sequenced on several lanes into one file per mate.
 
@@ -37,7 +27,7 @@ def merge_lanes(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     t = Tables(spark, tables_dir)
     root = out_dir or work_dir(spark, "merge_lanes", table_path(tables_dir, "file_contents"))
     run = job_dir(spark, "merge_lanes")
-    samples = write_table(lanes.split_samples(t.fastq_listing, kept_files(t, root)), f"{run}/samples")
+    samples = write_table(lanes.split_samples(t.fastq_listing, objects.stored_files(t.file_contents, root)), f"{run}/samples")
     twins = write_table(lanes.same_sized(samples), f"{run}/same_sized")
     copies = write_table(lanes.copied_samples(twins, objects.file_digests(twins, "file", "size_bytes")), f"{run}/copies")
     samples = samples.join(copies.withColumn("_copy", F.lit("identical")), lanes.SAMPLE, "left").withColumn("outcome", F.coalesce("outcome", "_copy"))

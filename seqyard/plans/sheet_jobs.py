@@ -102,14 +102,18 @@ def accepted_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.join(ids, ["folder", "export_file"], "inner").select("run_id", "project_id", "sample_key", "label")
 
 
-def per_sample_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical names of the sample files of per-sample projects."""
+def per_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample files of per-sample projects with their canonical names."""
     t = Tables(spark, tables_dir)
     per_sample = routing.select_projects(t.run_manifest, t.route_rules).filter("per_sample").select(
         "run_id", "project_id")
     files = catalog.with_file_keys(catalog.sample_files(t.fastq_listing.select("path", "run_id", "name")))
-    return (files.join(per_sample, ["run_id", "project_id"], "left_semi")
-            .select("run_id", "project_id", F.col("target_name").alias("name")).distinct())
+    return files.join(per_sample, ["run_id", "project_id"], "left_semi").select(
+        "run_id", "project_id", F.col("target_name").alias("name"), "path")
+
+
+def per_sample_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return per_sample_files(spark, tables_dir).drop("path").distinct()
 
 
 def relabel_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -309,6 +309,18 @@ def store_contents(contents: DataFrame, root: str) -> DataFrame:
     return rows.mapInPandas(run, "path string, file string, size_bytes bigint")
 
 
+def stored_files(contents: DataFrame, root: str) -> DataFrame:
+    """``store_contents`` once for every ``root``: a later call finds the files again."""
+    spark, schema = contents.sparkSession, "path string, file string, size_bytes long"
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/stored")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        store_contents(contents, f"{root}/contents").write.parquet(f"{root}/stored")
+        return spark.read.schema(schema).parquet(f"{root}/stored")
+
+
 PUT_SCHEMA = "path string, ok boolean, attempts int, error string, size_bytes long"
 
 

@@ -4,7 +4,9 @@ import hashlib
 import os
 
 import pandas as pd
+import pytest
 
+from seqyard.operators import pool_ledger
 from seqyard.plans import payload_jobs, sheet_jobs
 from seqyard.streaming import intake, pool
 
@@ -13,7 +15,7 @@ def test_merge_run_twice_merges_once(spark, sf01, scratch):
     first = payload_jobs.merge_run(spark, sf01, scratch).collect()
     pairs = payload_jobs.merge_top_ups(spark, sf01).collect()
     assert len(first) == len(pairs) > 0
-    assert payload_jobs.merge_run(spark, sf01, scratch).count() == 0
+    assert sorted(map(str, payload_jobs.merge_run(spark, sf01, scratch).collect())) == sorted(map(str, first))
     log = spark.read.parquet(f"{scratch}/merge_log")
     assert log.count() == len(first)
 
@@ -48,6 +50,30 @@ def test_pool_state_survives_restart(spark, sf01, scratch):
     assert first == second
 
 
+def test_a_stop_between_ledger_and_log_leaves_the_same_result(spark, sf01, scratch, monkeypatch):
+    whole = payload_jobs.merge_run(spark, sf01, f"{scratch}/whole").collect()
+    record = pool_ledger.record
+
+    def stop(entries, ledger):
+        record(entries, ledger)
+        raise KeyboardInterrupt("stopped after the ledger was written")
+    monkeypatch.setattr(pool_ledger, "record", stop)
+    with pytest.raises(KeyboardInterrupt):
+        payload_jobs.merge_run(spark, sf01, f"{scratch}/stopped")
+    monkeypatch.undo()
+    assert sorted(map(str, payload_jobs.merge_run(spark, sf01, f"{scratch}/stopped").collect())) == sorted(map(str, whole))
+    ledgers = [sorted(map(str, spark.read.parquet(f"{scratch}/{run}/pool_ledger").collect())) for run in ("whole", "stopped")]
+    assert ledgers[0] == ledgers[1]
+    waiting = {(r.pool, r.name, r.path) for r in pool_ledger.waiting_files(spark, f"{scratch}/stopped/pool_ledger").collect()}
+    assert waiting == {(r.pool, r.name, r.parked_path) for r in payload_jobs.pool_backlog(spark, sf01).collect()}
+
+
+def test_the_stream_enters_parked_and_used_files_into_the_ledger(spark, sf01, scratch):
+    state = pool.top_up_state(spark, sf01, scratch).collect()
+    kinds = {r.kind: r["count"] for r in spark.read.parquet(f"{scratch}/pool_ledger").groupBy("kind").count().collect()}
+    assert kinds == {"parked": sum(r.parks for r in state), "consumed": sum(r.merged for r in state)}
+
+
 def test_link_sheets_written_in_position_order(spark, sf01, scratch):
     rows = sheet_jobs.link_sheet(spark, sf01, scratch)
     one = rows.select("run_id", "sheet_name").distinct().first()
@@ -65,7 +91,7 @@ def test_parking_twice_keeps_one_entry_per_name(spark, sf01, scratch):
     ledger = f"{scratch}/pool_ledger"
     parked = payload_jobs.park_low_reads(spark, sf01, ledger)
     payload_jobs.park_low_reads(spark, sf01, ledger)
-    contents = payload_jobs.pool_contents(spark, ledger)
+    contents = pool_ledger.waiting_files(spark, ledger)
     assert contents.count() == parked.select("pool", "name").distinct().count()
     assert spark.read.parquet(ledger).count() == parked.count()
 
