@@ -18,9 +18,10 @@ from .sheets import latest_labels, sheet_project
 LINK_MARK = "_Rawdatalinks_"
 LINK_HEADER = ["sample_id", "customer_label", "Read1 Download", "Read2 Download"]
 ANALYSIS_HEADER = ["#num", "projectID", "RunID", "GroupID", "SeqType", "UniqueLabel", "Subgroup1"]
-# One CSV field after a comma: quoted (with "" inside, perhaps text behind the quotes) or bare.
-CSV_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"(.*)$'
+# One CSV field after a comma: quoted (with "" inside, perhaps text behind the quotes; a quote left open runs to the
+# end) or bare.  The possessive parts are matched in a loop, so a field may have any length.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|\z)|[^,]*)'
+QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?$'
 # A label character other than a letter, digit or dot; the sequencing type a line must contain.
 LABEL_ILLEGAL = r"[^A-Za-z0-9.]"
 SEQ_TYPE_RULE = r"illumina.pe"
@@ -116,6 +117,49 @@ def check_headers(lines: DataFrame) -> DataFrame:
         "bom", "delimiter_ok")
 
 
+def matched_columns(lines: DataFrame) -> DataFrame:
+    """For every sheet and expected column, the places of the header names that stand for it.
+
+    Names are compared without outer white space and in any ASCII case.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def plain(c: Column) -> Column:
+        return F.translate(strip(c), upper, upper.lower())
+
+    def places(name: str) -> Column:
+        at = F.transform("header", lambda c, i: F.when(plain(c) == name.translate(str.maketrans(upper, upper.lower())), i + 1))
+        return F.struct(F.lit(name).alias("column"), F.array_compact(at).alias("at"))
+
+    expected = F.when(is_link("sheet_path"), F.array(*map(places, LINK_HEADER))).otherwise(F.array(*map(places, ANALYSIS_HEADER)))
+    return headers(lines).select("sheet_path", expected.alias("columns"))
+
+
+def column_findings(lines: DataFrame) -> DataFrame:
+    """Expected columns that a sheet lacks or names more than once."""
+    found = matched_columns(lines).select("sheet_path", F.inline("columns")).filter(F.size("at") != 1)
+    return found.select("sheet_path", "column", F.when(F.size("at") == 0, F.lit("missing")).otherwise(F.lit("repeated")).alias("rule"))
+
+
+def csv_record(cells: Column) -> Column:
+    """Cells as one CSV record, quoted only where a comma, a quote or a line break asks for it."""
+    quote = F.lit('"')
+    return F.array_join(F.transform(cells, lambda c: F.when(
+        c.rlike('[,"\\r\\n]'), F.concat(quote, F.replace(c, quote, F.lit('""')), quote)).otherwise(c)), ",")
+
+
+def repair_sheets(lines: DataFrame) -> DataFrame:
+    """Sheets whose columns were reordered, recased or added to, in standard form.
+
+    A sheet is repaired when exactly one of its columns stands for each expected one; others give no row.
+    """
+    good = matched_columns(lines).filter(F.forall("columns", lambda c: F.size(c["at"]) == 1))
+    first = good.select("sheet_path", F.lit(1).cast("bigint").alias("line_no"), csv_record(F.col("columns.column")).alias("line"))
+    body = parsed_lines(lines).join(good, "sheet_path").select("sheet_path", "line_no", csv_record(
+        F.transform("columns", lambda c: F.coalesce(F.try_element_at("cells", c["at"][0]), F.lit("")))).alias("line"))
+    return first.unionByName(body)
+
+
 def column_values(p: DataFrame, column: str) -> DataFrame:
     """Value of one named column on every parsed data line; null when the line lacks it."""
     idx = F.array_position("header", column)

@@ -22,7 +22,11 @@ FOLDER_RANK = {"exports": 0, "working": 1}
 ANALYSIS_RUN_LABEL = "novaseqx"
 CONTROL_RUN_LABEL = "novaseq"
 ANALYSIS_GROUP = "00...AllSamples"
+CONTROL_GROUP = "PositiveControls"
 SEQ_TYPE = "illumina.pe"
+# File names of the control sheet, and of one with files that still have their instrument names.
+CONTROL_SHEET = "zr0000.ZRE.csv"
+CONTROL_SHEET_NOT_RENAMED = "zr0000.ZRE_ERROR_WARNING_FILES_NOT_RENAMED.csv"
 # Projects of the positive-control files that get rows in the control sheet.
 POSITIVE_CONTROL_PROJECTS = ["ExtraP", "ExtraPZRE"]
 
@@ -90,14 +94,20 @@ def analysis_findings(listing: DataFrame, rows: DataFrame, selected: DataFrame)
             .select("run_id", "project_id", "path", F.lit("no_sample_number").alias("rule")))
 
 
-def control_sheet(listing: DataFrame) -> DataFrame:
-    """Analysis rows for the positive controls of each run, ordered by control number."""
+def control_files(listing: DataFrame) -> DataFrame:
+    """Files of positive controls with the two name tokens that stand in the control sheet."""
     files = catalog.with_file_keys(catalog.distinct_paths(
         listing.select("path", "run_id", "name")
         .filter(F.col("name").startswith(N.CONTROL_PREFIX) & F.col("name").endswith(N.SAMPLE_SUFFIX))))
-    pairs = (files.filter(F.col("project_id").isin(POSITIVE_CONTROL_PROJECTS))
-             .select("run_id", token("target_name", 1).alias("token1"), token("target_name", 2).alias("token2"))
-             .filter(F.col("token2").startswith("P")).distinct())
+    return (files.filter(F.col("project_id").isin(POSITIVE_CONTROL_PROJECTS))
+            .select("run_id", token("target_name", 1).alias("token1"), token("target_name", 2).alias("token2"),
+                    (F.col("target_name") == F.col("name")).alias("canonical"))
+            .filter(F.col("token2").startswith("P")))
+
+
+def control_sheet(listing: DataFrame) -> DataFrame:
+    """Analysis rows for the positive controls of each run, ordered by control number."""
+    pairs = control_files(listing).drop("canonical").distinct()
     run_date = F.substring(F.col("run_id"), 3, 6)
     ctrl_num = F.regexp_extract(F.col("token1"), r"^Extra([0-9]+)", 1).try_cast("bigint")
     w = Window.partitionBy("run_id").orderBy(ctrl_num.asc_nulls_last(), F.col("token2"), F.col("token1"))
@@ -107,6 +117,27 @@ def control_sheet(listing: DataFrame) -> DataFrame:
         F.row_number().over(w).cast("bigint").alias("position"))
 
 
+def analysis_package(listing: DataFrame, rows: DataFrame, selected: DataFrame, exports: DataFrame) -> DataFrame:
+    """Rows of all analysis sheets with their customers' labels, and of the control sheets, each with its sheet's name.
+
+    A sheet with a label in every row is called after its project; the others keep the name that asks for labels.
+    """
+    sheet = analysis_sheet(listing, rows, selected)
+    labels = project_labels(match_exports(sheet, exports), exports).select("run_id", "project_id", "sample_key", "label")
+    key = F.concat("project_id", F.lit("_"), F.col("num").cast("string"))
+    filled = (sheet.withColumn("sample_key", key).join(labels, ["run_id", "project_id", "sample_key"], "left")
+              .withColumn("unique_label", F.coalesce("label", F.lit(""))).withColumn("labelled", F.col("unique_label") != ""))
+    whole = filled.groupBy("run_id", "project_id").agg(F.bool_and("labelled").alias("_whole"))
+    name = F.when(F.col("_whole"), F.concat("project_id", F.lit(".csv"))).otherwise(F.col("sheet_name"))
+    own = filled.join(whole, ["run_id", "project_id"]).withColumn("sheet_name", name).withColumn("position", F.col("num"))
+    renamed = control_files(listing).groupBy("run_id").agg(F.bool_and("canonical").alias("_renamed"))
+    controls = control_sheet(listing).join(renamed, "run_id").select(
+        "run_id", F.when(F.col("_renamed"), F.lit(CONTROL_SHEET)).otherwise(F.lit(CONTROL_SHEET_NOT_RENAMED)).alias("sheet_name"),
+        F.col("token2").alias("num"), F.col("token1").alias("project_id"), "run_label", F.lit(CONTROL_GROUP).alias("group_id"), F.lit(SEQ_TYPE).alias("seq_type"),
+        "unique_label", F.lit("").alias("subgroup"), F.lit(True).alias("labelled"), "position")
+    return own.withColumn("num", F.col("num").cast("string")).select(controls.columns).unionByName(controls)
+
+
 def latest_labels(exports: DataFrame) -> DataFrame:
     """Per export file and sample key, the label of the last row wins (even an empty one)."""
     last = F.max_by(F.struct("label", "dialect"), "row_no")

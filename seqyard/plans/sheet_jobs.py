@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog, manifest, quality, routing, sheets
 from ..session import job_dir
+from ..sources.objects import rebase
 from ..sources.sinks import write_lines, write_sheets, write_table
 from ..sources.tables import Tables
 from .routing_jobs import delivery_plan
@@ -82,11 +83,14 @@ def fill_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return filled.select("run_id", "project_id", "sample_id", "customer_label", "matched")
 
 
+def filled_link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link-sheet rows with the labels of the matched export."""
+    return sheets.fill_labels(_link_rows(spark, tables_dir), _matched(spark, tables_dir), Tables(spark, tables_dir).label_exports)
+
+
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each linked project's samples that its matched export names."""
-    t = Tables(spark, tables_dir)
-    filled = sheets.fill_labels(_link_rows(spark, tables_dir), _matched(spark, tables_dir), t.label_exports)
-    return sheets.label_coverage(filled)
+    return sheets.label_coverage(filled_link_rows(spark, tables_dir))
 
 
 def clean_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,17 +194,41 @@ def release_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def copy_released(lines: DataFrame, decided: DataFrame, root: str) -> DataFrame:
-    """Rebuild each released sheet from its lines and write it at its destination below ``root``."""
-    released = lines.join(decided.filter("released").select("sheet_path", "dst"), "sheet_path", "inner")
+    """Rebuild each released sheet from its lines and write it at its destination below ``root``.
+
+    Sheets that would get one destination are not written but listed in ``_clashes``, so that a person picks one.
+    """
+    released = decided.filter("released").select("sheet_path", "dst")
+    shared = released.groupBy("dst").agg(F.count(F.lit(1)).alias("sheets")).filter("sheets > 1")
+    write_table(released.join(shared, "dst"), f"{root}/_clashes")
+    released = lines.join(released.join(shared, "dst", "left_anti"), "sheet_path", "inner")
     target = F.concat(F.lit(root.rstrip("/")), F.col("dst"))
     return write_table(write_lines(released.withColumn("_target", target), "_target", "line_no", "line"),
                        f"{root}/_written")
 
 
-def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sheet_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release decision on every returned sheet."""
     lines, matched, exports = _sheet_inputs(spark, tables_dir)
-    parsed = write_table(quality.parsed_lines(lines), f"{job_dir(spark, 'quality_summary')}/parsed")
-    return quality.quality_summary(quality.release_sheets(lines, matched, exports, parsed))
+    parsed = write_table(quality.parsed_lines(lines), f"{job_dir(spark, 'sheet_decisions')}/parsed")
+    return quality.release_sheets(lines, matched, exports, parsed)
+
+
+def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_summary(sheet_decisions(spark, tables_dir))
+
+
+def repair_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Returned sheets put back into standard form, written as files; the originals stay.
+
+    Missing and repeated columns of the sheets that can't be repaired are written as findings.
+    """
+    lines = Tables(spark, tables_dir).sheet_lines
+    out = out_dir or job_dir(spark, "repair_sheets")
+    write_table(quality.column_findings(lines), f"{out}/findings")
+    repaired = write_table(quality.repair_sheets(lines), f"{out}/lines")
+    write_table(write_lines(repaired.withColumn("_p", rebase("sheet_path", f"{out}/sheets")), "_p", "line_no", "line"), f"{out}/written")
+    return repaired
 
 
 def check_returned_sheets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
