@@ -4,8 +4,9 @@ Every detected entity gets a surrogate drawn from a keyed hash, so one entity ha
 whole corpus, and without the key nobody can lead it back.  Surrogates keep the type and format: digits
 stay where digits were, card checksums stay as valid as they were, names keep script and gender.  Given
 names and surnames have surrogates of their own, so full and short forms of a name still belong together.
-Names are found after a title, and then everywhere in the same text.  All
-surrogates of a type are checked for collisions, and an entity whose surrogate is taken draws again.
+Names are found after a title, and then everywhere in the same text; a text that gives a person no title keeps
+the name.  All surrogates of a type are checked for collisions with each other and with the entities found, and
+an entity whose surrogate is taken draws again.
 Only DataFrame functions are used.
 """
 
@@ -22,26 +23,32 @@ KEY_SETTING = "spark.seqyard.surrogateKey"
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 MALE, FEMALE = "(?:Mr|Herr|Señor|г-н)", "(?:Mrs|Ms|Miss|Mme|Frau|Señora|г-жа)"
-LETTERS = r"(?:\p{L}|['-](?!s?(?!\p{L})))+"  # without a closing 's
+ANYONE = "(?:Dr|Prof|Professor|Doctor|Dra|д-р)"
+WITHIN = r"['-](?!s?(?!\p{L}))"  # without a closing 's
+LETTERS = rf"(?:\p{{L}}|{WITHIN})(?:\p{{L}}++|{WITHIN})*+"  # possessive, so a name of any length is matched in a loop
 NAME = rf"\.? \p{{Lu}}{LETTERS}(?: \p{{Lu}}{LETTERS})?"
 ADDRESS = rf"(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
 ON = f"(?! {ADDRESS})"  # a number in groups ends before an address
 # How each kind of entity is written.  Of kinds that match at one place, the first counts.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![A-Za-z0-9])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
     "address": rf"(?<![0-9.]){ADDRESS}",
     "account": rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?:{ON} ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])",
     "card": rf"(?<![A-Za-z0-9+-])[0-9](?:{ON}[ -]?[0-9]){{12,18}}(?![A-Za-z0-9])",
-    "phone": rf"(?<![A-Za-z0-9])(?:\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{ON}[ .-]?[0-9]{{2,4}}){{2,4}}"
+    "phone": rf"(?<![A-Za-z0-9])(?:\+[0-9]{{1,3}}[ .-]?[0-9](?:[ .-][0-9]{{2}}){{4}}(?!\.[0-9])|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{ON}[ .-]?[0-9]{{2,4}}){{2,4}}"
              r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![A-Za-z0-9])",
     "social": r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])",
     "man": rf"(?<!\p{{L}}){MALE}{NAME}",
     "woman": rf"(?<!\p{{L}}){FEMALE}{NAME}",
+    "person": rf"(?<!\p{{L}}){ANYONE}{NAME}",
 }
 ANY = "|".join(KINDS.values())
-TITLED = f"{KINDS['man']}|{KINDS['woman']}"
-TITLE = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+TITLED = f"{KINDS['man']}|{KINDS['woman']}|{KINDS['person']}"
+TITLE = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}|{ANYONE})\.? \p{{Lu}}"
+NAMED = ("man", "woman", "person")
+# Country code of a phone number: set apart from the rest, or the 1 before ten digits.
+COUNTRY = r"^\+(?:[0-9]{1,3}(?=[ .(-])|1(?=[0-9]{10}$))"
 KEY_STARTS = ("AKIA", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "sk-")
 DIGITS = ("card", "phone", "social")
 
@@ -55,10 +62,11 @@ def hinted(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
+    """Kind of a mention.  One that looks like nothing without the text around it keeps its digits' format."""
     out = F.when(mention.rlike(f"^(?:{KINDS['email']})$"), "email")
     for kind, pattern in list(KINDS.items())[1:]:
         out = out.when(mention.rlike(f"^(?:{pattern})$"), kind)
-    return out.when(mention.rlike(r"^\p{Lu}[\p{L}' -]*$"), "name")
+    return out.when(mention.rlike(r"^\p{Lu}[\p{L}' -]*$"), "name").when(mention.rlike("[A-Za-z]"), "account").otherwise("phone")
 
 
 def words_of(titled: Column) -> Column:
@@ -68,7 +76,7 @@ def words_of(titled: Column) -> Column:
 
 def given_names(mentions: Column) -> Column:
     """Given names among ``mentions``, each with the gender of its title."""
-    full = F.filter(mentions, lambda m: m.rlike(f"^(?:{TITLED})$") & (F.size(words_of(m)) > 1))
+    full = F.filter(mentions, lambda m: m.rlike(f"^(?:{KINDS['man']}|{KINDS['woman']})$") & (F.size(words_of(m)) > 1))
     return F.array_distinct(F.transform(full, lambda m: F.struct(
         F.when(m.rlike(f"^{MALE}\\.? "), "man").otherwise("woman").alias("kind"), F.lower(words_of(m)[0]).alias("who"))))
 
@@ -87,17 +95,17 @@ def entities(kind: Column, mention: Column, given: Column) -> Column:
 
     def part(word: Column, i: Column) -> Column:
         known = F.get(F.filter(given, lambda g: g["who"] == F.lower(word)), F.lit(0))["kind"]
-        first = F.when(kind == "name", known).otherwise(kind)
+        first = F.when(kind.isin("name", "person"), F.coalesce(known, F.lit("person"))).otherwise(kind)
         alone = F.when(kind == "name", known)
         role = F.when(F.size(words) == 1, alone).when(i == 0, first)
         return F.struct(F.coalesce(role, F.lit("surname")).alias("kind"), F.lower(word).alias("who"))
-    return F.when(kind.isin("man", "woman", "name"), F.transform(words, part)).otherwise(
+    return F.when(kind.isin(*NAMED, "name"), F.transform(words, part)).otherwise(
         F.array(F.struct(kind.alias("kind"), identity(kind, mention).alias("who"))))
 
 
 def identity(kind: Column, mention: Column) -> Column:
     """What stays the same when an entity is written in another way."""
-    digits = F.regexp_replace(mention, "[^0-9]", "")
+    digits = F.regexp_replace(F.when(kind == "phone", F.regexp_replace(mention, COUNTRY, "")).otherwise(mention), "[^0-9]", "")
     return (F.when(kind.isin(*DIGITS), digits)
             .when(kind == "email", F.lower(mention)).when(kind == "account", F.replace(mention, F.lit(" "), F.lit("")))
             .otherwise(mention))
@@ -142,7 +150,7 @@ def surrogate(key: str, kind: Column, who: Column, attempt: Column) -> Column:
     cyrillic = who.rlike(r"\p{IsCyrillic}")
     name = F.when(kind == "surname", syllables(hexed, 1, 5, cyrillic)).otherwise(F.concat(
         syllables(hexed, 1, 4, cyrillic), F.when(kind == "man", F.when(cyrillic, "н").otherwise("n"))
-        .otherwise(F.when(cyrillic, "на").otherwise("na"))))
+        .when(kind == "person", F.when(cyrillic, "и").otherwise("i")).otherwise(F.when(cyrillic, "на").otherwise("na"))))
     email = F.concat(F.lower(syllables(hexed, 1, 4, who.rlike(r"^\p{IsCyrillic}"))), F.lit("."), F.substring(digits_of(hexed), 9, 4),
                      F.lit("@example."), F.substring_index(who, ".", -1))
     prefix = F.regexp_extract(who, "^(?:AKIA|gh[pousr]_|sk-)?", 0)
@@ -150,26 +158,28 @@ def surrogate(key: str, kind: Column, who: Column, attempt: Column) -> Column:
     secret = F.when(who.rlike("[A-Z]") & ~who.rlike("[a-z]"), F.upper(hexed)).otherwise(hexed)
     account = F.concat(F.substring(who, 1, 2), F.rpad(digits_of(hex_of(key, kind, who, attempt)), F.length(who) - 2, "0"))
     return (F.when(kind == "card", F.concat(body, last)).when(kind.isin(*DIGITS), numbers).when(kind == "email", email)
-            .when(kind == "address", address).when(kind.isin("man", "woman", "surname"), name).when(kind == "account", account).otherwise(secret))
+            .when(kind == "address", address).when(kind.isin(*NAMED, "surname"), name).when(kind == "account", account).otherwise(secret))
 
 
 def written_as(mention: Column, kind: Column, value: Column) -> Column:
     """``value`` in the format of ``mention``: separators, title and spacing stay."""
-    start = F.struct(F.lit("").alias("s"), F.lit(1).alias("i"))
-    filled = F.aggregate(F.split(mention, ""), start, lambda a, c: F.when(
+    code = F.when(kind == "phone", F.regexp_extract(mention, COUNTRY, 0)).otherwise("")
+    start = F.struct(code.alias("s"), F.lit(1).alias("i"))
+    filled = F.aggregate(F.split(F.substring(mention, F.length(code) + 1, F.length(mention)), ""), start, lambda a, c: F.when(
         c.rlike("[A-Z0-9]"), F.struct(F.concat(a["s"], F.substring(value, a["i"], F.lit(1))).alias("s"), (a["i"] + 1).alias("i")))
         .otherwise(F.struct(F.concat(a["s"], c).alias("s"), a["i"].alias("i"))), lambda a: a["s"])
     titled = F.concat(F.regexp_extract(mention, r"^\S+ ", 0), value)
-    return F.when(kind.isin(*DIGITS, "account"), filled).when(kind.isin("man", "woman"), titled).otherwise(value)
+    return F.when(kind.isin(*DIGITS, "account"), filled).when(kind.isin(*NAMED), titled).otherwise(value)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each row of ``entities`` (``kind``, ``who``), different from all others of its kind."""
+    """A surrogate for each row of ``entities`` (``kind``, ``who``), different from all others of its kind and from all entities."""
     drawn = written(entities.withColumn("attempt", F.lit(0)).withColumn(
         "value", surrogate(key, F.col("kind"), F.col("who"), F.col("attempt"))), "surrogates")
     while True:
-        taken = written(drawn.groupBy("kind", "value").agg(F.min("who").alias("owner"), F.count(F.lit(1)).alias("n"))
-                        .where("n > 1").drop("n"), "taken")
+        shared = (drawn.groupBy("kind", "value").agg(F.min("who").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+        real = drawn.select("kind", F.lower("value").alias("who"), "value").join(drawn.select("kind", F.lower("who").alias("who")).distinct(), ["kind", "who"])
+        taken = written(shared.union(real.select("kind", "value", F.lit("").alias("owner"))).groupBy("kind", "value").agg(F.min("owner").alias("owner")), "taken")
         if taken.isEmpty():
             return drawn
         again = F.col("owner").isNotNull() & (F.col("who") != F.col("owner"))
@@ -184,7 +194,8 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
 
     The same key gives the same surrogates in every run.  Without one, the Spark setting
     ``spark.seqyard.surrogateKey`` counts, or a random key that is then forgotten.  Null texts stay
-    null.  Repeated rows stay alike.  An existing ``n_replaced`` is replaced.
+    null.  Repeated rows stay alike.  An existing ``n_replaced`` is replaced.  Every row comes back, and a text or
+    a name may have any length.  One number has one surrogate with and without its country code, which stays.
     """
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = docs.withColumn("n_replaced", F.lit(0))
@@ -195,7 +206,7 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
     hit = hit.withColumn("_mentions", F.when(F.col("_pattern") == ANY, F.col("_mentions")).otherwise(
         F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
     mentions = hit.select("_text", "_given", F.explode("_mentions").alias("mention")).distinct()
-    mentions = mentions.withColumn("as", kind_of(F.col("mention"))).where(F.col("as").isNotNull())
+    mentions = mentions.withColumn("as", kind_of(F.col("mention")))
     mentions = written(mentions.select("_text", "mention", "as", F.posexplode(entities(F.col("as"), F.col("mention"), F.col("_given")))
                                        .alias("i", "part")).select("_text", "mention", "as", "i", "part.*"), "mentions")
     known = distinct_surrogates(mentions.select("kind", "who").distinct(), key)
@@ -205,9 +216,10 @@ def with_surrogates(docs: DataFrame, text: str = "text", key: str | None = None)
         F.col("mention"), F.col("as"), F.array_join(F.col("parts.value"), " "))).alias("pair"))
     by_text = written(pairs.groupBy("_text").agg(F.map_from_entries(F.collect_list("pair")).alias("_new")), "by_text")
     gaps = F.split(F.col(text), F.col("_pattern"), -1)
-    filled = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(
-        F.col("_new")[F.get("_mentions", i)], F.get("_mentions", i), F.lit("")))), "")
-    replaced = hit.join(by_text, "_text").withColumns({text: filled, "n_replaced": F.size("_mentions")})
+    unknown = F.raise_error(F.lit("an entity has no surrogate")).cast("string")
+    filled = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.when(i < F.size("_mentions"), F.coalesce(
+        F.col("_new")[F.get("_mentions", i)], unknown)).otherwise(""))), "")
+    replaced = hit.join(by_text, "_text", "left").withColumns({text: filled, "n_replaced": F.size("_mentions")})
     return docs.where(~has).unionByName(replaced.select(*docs.columns))
 
 
