@@ -26,6 +26,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PCT = 30  # share of words in repeated windows
 WINDOW = 8
 TRUSTED_DOCS = 20_000  # documents that the trusted multinomial is counted on, at most
+SLICE = 1 << 16        # buckets that a task hands over at once
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -39,15 +40,17 @@ def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd.DataFrame:
     """N-grams in each bucket over all documents (``n``) and over the trusted ones (``good``)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
+        total = np.zeros((2, 1 << BUCKET_BITS), dtype=np.uint32)    # a task has far fewer n-grams than that
         for batch in batches:
             good = batch["_good"].to_numpy(dtype=bool)
             for start, texts in chunks(batch["_text"]):
                 bucket, doc = ngrams(Words(texts))
                 np.add.at(total[0], bucket, 1)
                 np.add.at(total[1], bucket[good[start + doc]], 1)
-        at = np.flatnonzero(total[0])
-        yield pd.DataFrame({"bucket": at, "n": total[0][at], "good": total[1][at]})
+        for first in range(0, 1 << BUCKET_BITS, SLICE):
+            n, own = total[:, first:first + SLICE]
+            at = np.flatnonzero(n)
+            yield pd.DataFrame({"bucket": first + at, "n": n[at].astype(np.int64), "good": own[at].astype(np.int64)})
 
     good_keys = F.broadcast(trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(TRUSTED_DOCS)
                             .withColumn("_good", F.lit(True)))
