@@ -21,7 +21,8 @@ from .words import MULTIPLIER, U, Words, chunks, mixed
 from .work import components, release, table, written
 
 POINT_BITS = 8     # 256 coordinates: random sets of 10,000 shingles are still told apart
-RARITY_BITS = 16   # groups whose sizes order shingles from rare to common
+RARITY_BITS = 20   # groups whose sizes order shingles from rare to common
+SLICE = 1 << 16    # groups that a task hands over at once
 LEAF = 16          # points in a leaf of the tree
 
 
@@ -54,9 +55,11 @@ def rarity(docs: DataFrame, text: str, width: int) -> np.ndarray:
         for batch in batches:
             for _, texts in chunks(batch[text]):
                 hashes, _ = Words([t.lower() for t in texts]).windows(width)
-                total += np.bincount((hashes & U(len(total) - 1)).astype(np.int64), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"g": at, "n": total[at]})
+                np.add.at(total, (hashes & U(len(total) - 1)).astype(np.int64), 1)
+        for first in range(0, len(total), SLICE):
+            own = total[first:first + SLICE]
+            at = np.flatnonzero(own)
+            yield pd.DataFrame({"g": first + at, "n": own[at]})
 
     out = np.zeros(1 << RARITY_BITS, dtype=np.int64)
     found = docs.select(text).mapInPandas(count, "g bigint, n bigint").groupBy("g").agg(F.sum("n").alias("n")).toPandas()
