@@ -251,3 +251,17 @@ def test_names_without_titles_and_addresses_after_numbers_are_replaced(spark):
     assert re.fullmatch(rf"Mr {last} met Mr \w+n {last}\. Leeds stays", out[1])
     assert re.fullmatch(r"\+\d \d{3} \d{3} \d{4} \d+\.\d+\.\d+\.\d+", out[2]) and not re.search(r"192|168|\.10\.7", out[2])
     assert re.fullmatch(r"(\d{4} ){4}\d+\.\d+\.\d+\.\d+", out[3]) and "192.168" not in out[3]
+
+
+def test_every_text_comes_back_and_long_names_and_other_spellings_are_replaced(spark):
+    # All personal data here is made up.
+    texts = ["call +1 23 45.67.89.12.34 now", "Mr A" + "b" * 100_000 + " came", "743-555-3824 is +1 743-555-3824 and +17435553824",
+             "ring +33 1 23.45.67.89 today", "Dr. Anna Lee met Mrs Anna Lee", "Prof Kim Ray and Kim", "x@" + "a." * 20_000 + "example", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r.text for r in surrogates.with_surrogates(frame, key="k").orderBy("doc_id").collect()]
+    assert len(out) == len(texts) and out[7] is None and "45.67" not in out[0] and re.fullmatch(r"Mr [A-Z]\w{3,20} came", out[1])
+    first, second, third = re.fullmatch(r"([\d-]+) is \+1 ([\d-]+) and \+1(\d+)", out[2]).groups()
+    assert first == second == f"{third[:3]}-{third[3:6]}-{third[6:]}" and first != "743-555-3824"
+    assert re.fullmatch(r"ring \+33 \d \d\d\.\d\d\.\d\d\.\d\d today", out[3]) and "23.45.67.89" not in out[3]
+    name = re.fullmatch(r"Dr\. (\w+ \w+) met Mrs (\w+ \w+)", out[4])
+    assert name[1] == name[2] and "Anna" not in out[4] and "Kim" not in out[5] and "@example.example" in out[6]
