@@ -51,6 +51,13 @@ def codes(unit: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndar
     return bits @ (1 << np.arange(bits.shape[2]))
 
 
+def unit_vectors(vectors: pd.Series, length: int) -> np.ndarray:
+    """Vectors of length 1, shorter ones filled up with zeros."""
+    v = np.zeros((len(vectors), length))
+    for i, x in enumerate(vectors):
+        v[i, :len(x)] = x
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, key: str = "vec_id", vector: str = "embedding",
                     label: str = "label") -> DataFrame:
@@ -58,14 +65,13 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
 
     Only vectors with equal, non-null labels are compared.  Null, empty and zero vectors and those
     with null or non-finite components have no links.  Equal vectors are compared as one; each of
-    them is a link of the others.  Vectors of another length than most are left alone too.
+    them is a link of the others.  Vectors of different lengths are told apart like different labels.
     """
     rows = written(vectors.select(F.col(key).alias("key"), F.col(vector).alias("v"), F.col(label).alias("label"))
                    .withColumn("node", F.xxhash64("label", "v")), "vectors")
-    lengths = rows.where("size(v) > 0").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    fit = F.size("v") == F.lit(lengths.n if lengths else 0)
+    longest = rows.agg(F.max(F.size("v"))).first()[0]
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    rows = rows.withColumn("good", F.coalesce(fit & finite & F.col("label").isNotNull(), F.lit(False)))
+    rows = rows.withColumn("good", F.coalesce(finite & F.col("label").isNotNull(), F.lit(False)))
     counted = written(rows.where("good").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("least")), "copies")
     distinct = written(rows.where("good").join(counted, "node").where(F.col("key").eqNullSafe(F.col("least")))
                        .select("node", "label", "v", "copies").dropDuplicates(["node"]), "distinct")
@@ -73,18 +79,16 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, key: str = "ve
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("v").toPandas()["v"]
     if not len(sample):
         return rows.select(F.col("key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component_id"))
-    sample = np.stack(sample).astype(float)
     bits = max(CODE_BITS, int(np.ceil(np.log2(distinct.count() / BUCKET))))
-    mean, projection = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True), TABLES * bits)
+    mean, projection = learn_rotations(unit_vectors(sample, longest), TABLES * bits)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            v = np.stack(batch["v"]).astype(float)
-            own = codes(v / np.linalg.norm(v, axis=1, keepdims=True), mean, projection)
+            own = codes(unit_vectors(batch["v"], longest), mean, projection)
             yield batch[["node"]].assign(codes=list(own))
 
     coded = written(distinct.select("node", "v").mapInPandas(encode, "node bigint, codes array<int>"), "codes")
-    labelled = coded.join(distinct.select("node", "label"), "node")
+    labelled = coded.join(distinct.select("node", F.xxhash64("label", F.size("v")).alias("label")), "node")
     buckets = labelled.select("node", F.posexplode("codes").alias("t", "code"), F.col("label"))
     buckets = written(buckets.select("node", "t", F.xxhash64("label", "t", "code").alias("bucket")), "buckets")
     sizes = written(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sizes")

@@ -143,6 +143,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True
+        # Texts that spell out a token of the vocabulary's own, such as its end mark, are left to the library.
+        whole = Tokenizer.from_str(model.value)
+        own_tokens = [t.content.encode() for t in whole.get_added_tokens_decoder().values()]
         words = WordIds(lambda new: [np.array(e.ids, dtype="<u4").tobytes()
                                      for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         for batch in batches:
@@ -150,7 +153,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
                 ids, first = words.ids([t.decode() for t in run])
                 rows = []
                 for d, (a, b) in enumerate(zip(first, first[1:])):
-                    own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")
+                    marked = any(t in run[d] for t in own_tokens)
+                    found = whole.encode(run[d].decode(), add_special_tokens=False).ids if marked else ids[a:b]
+                    own = np.append(found, END_ID).astype("<u4")
                     cuts = [0, *range(len(own) % capacity or capacity, len(own), capacity), len(own)]
                     rows += [(begin + d, p, s, e - s, zlib.crc32(own[s:e].tobytes()), own[s:e] if with_ids else None)
                              for p, (s, e) in enumerate(zip(cuts, cuts[1:]))]

@@ -112,6 +112,7 @@ def test_near_vectors_equal_brute_force(spark):
     base = rng.normal(size=(40, 32))
     rows = [(i, (base[i % 40] + rng.normal(size=32) * (i // 40) * 0.03).astype(np.float32).tolist(), i % 2) for i in range(160)]
     rows += [(500, rows[0][1], 0), (501, None, 0), (502, [0.0] * 32, 0), (503, [float("nan")] * 32, 0), (504, rows[0][1], None), (505, [1.0], 0)]
+    short = [(600 + i, (base[i, :8] * (1 + i % 2)).tolist(), 0) for i in (0, 1)] + [(610, base[0, :8].tolist(), 0)]  # another length
     ok = [(i, v, label) for i, v, label in rows if i < 501]
     unit = np.array([v for _, v, _ in ok], dtype=float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -119,7 +120,8 @@ def test_near_vectors_equal_brute_force(spark):
     top, n = roots(len(ok), links), collections.Counter(a for a, _ in links)
     least = {t: min(ok[i][0] for i, x in enumerate(top) if x == t) for t in top}
     expected = {i: (n[k], least[top[k]]) for k, (i, _, _) in enumerate(ok)} | {i: (0, i) for i in range(501, 506)}
-    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    expected |= {600: (1, 600), 601: (0, 601), 610: (1, 600)}
+    frame = spark.createDataFrame(rows + short, "vec_id bigint, embedding array<float>, label int")
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(frame).collect()}
     assert sum(found[i][0] for i in found) >= 0.9 * len(links)
     assert {i for i in found if found[i] != expected[i]} == set()
@@ -265,3 +267,19 @@ def test_every_text_comes_back_and_long_names_and_other_spellings_are_replaced(s
     assert re.fullmatch(r"ring \+33 \d \d\d\.\d\d\.\d\d\.\d\d today", out[3]) and "23.45.67.89" not in out[3]
     name = re.fullmatch(r"Dr\. (\w+ \w+) met Mrs (\w+ \w+)", out[4])
     assert name[1] == name[2] and "Anna" not in out[4] and "Kim" not in out[5] and "@example.example" in out[6]
+
+
+def test_piece_ids_equal_the_tokenizer_for_odd_texts(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    reference = tokenizers.Tokenizer.from_file(path)
+    rng = random.Random(9)
+    texts = ["<|endoftext|>", "a <|endoftext|>b\n\n<|endoftext|>", "it's 日本語 😀", "", None, "word " * 3000]
+    texts += ["".join(rng.choices(["<|endoftext|>", "'s", " ", "\n", "1", "!", "é", "ing"], k=rng.randrange(1, 30))) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    pieces = packing.cut_into_pieces(frame, path).orderBy("doc_id", "piece").collect()
+    ids = collections.defaultdict(list)
+    for r in pieces:
+        assert r.start == len(ids[r.doc_id]) and r.length == len(r.ids) <= packing.CAPACITY
+        ids[r.doc_id] += r.ids
+    assert [ids[i] for i in range(len(texts))] == [[*reference.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
