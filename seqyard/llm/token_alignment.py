@@ -27,7 +27,7 @@ from .word_ids import WordIds
 from .words import chunks
 from .work import table, written
 
-CHUNK_BYTES = 1 << 22    # text aligned at once; a longer text is a chunk of its own
+CHUNK_BYTES = 1 << 20    # text aligned at once; a longer text is a chunk of its own
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
