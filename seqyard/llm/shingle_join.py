@@ -62,7 +62,7 @@ def rarity(docs: DataFrame, text: str, width: int) -> np.ndarray:
             yield pd.DataFrame({"g": first + at, "n": own[at]})
 
     out = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-    found = docs.select(text).mapInPandas(count, "g bigint, n bigint").groupBy("g").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select(text).mapInPandas(count, "g bigint, n bigint").groupBy("g").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out[found["g"]] = found["n"]
     return out
 
