@@ -114,7 +114,7 @@ def best_rows(rows: DataFrame, queries: pd.DataFrame, ranges: DataFrame, scale:
     ``ranges`` holds ``query``, ``slot``, ``low`` and ``high`` for one block of queries.  Returns
     ``query``, ``slot``, ``id`` and ``score``.
     """
-    asked = ranges.toPandas().sort_values("slot").groupby("query").agg({"low": list, "high": list})
+    asked = ranges.toArrow().to_pandas().sort_values("slot").groupby("query").agg({"low": list, "high": list})
     slots = int(asked["low"].map(len).max()) if len(asked) else 0
     for name, none in (("low", np.inf), ("high", -np.inf)):
         asked[name] = [x + [none] * (slots - len(x)) for x in asked[name]]
@@ -177,7 +177,7 @@ def hard_negatives(vectors: DataFrame, is_query: Column, positives: int = 5, neg
     results = []
     for block in range(blocks):
         own = asking.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block)
-        queries = own.select("key", "v", "label").toPandas()
+        queries = own.select("key", "v", "label").toArrow().to_pandas()
         anything = own.select(F.col("key").alias("query"), F.lit(0).alias("slot"),
                               F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
         near = (searched(distinct, queries, anything, scale, True, positives)
