@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from .paths import filesystem
 
+LOG_PARTS = 16    # files that a run adds to a log in one batch, at most
 WRITTEN_SCHEMA = "path string, rows long, bytes long"
 
 
@@ -159,8 +160,9 @@ def append_log(df: DataFrame, root: str, batch_id: str, partition_by: Sequence[s
     Dynamic partition overwrite makes a replay of the same batch replace its
     own partitions, so the log never holds a batch twice.
     """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(LOG_PARTS))    # so a large run is written by several tasks
     (df.withColumn("batch_id", F.lit(batch_id))
-     .repartition(*partition_by)
+     .repartition(*partition_by, part)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(root))
 
