@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import lanes, payload, routing
+from ..operators import lanes, payload, reads, routing
 from ..operators.ranking import position_within
 from ..session import job_dir
 from ..sources import objects
@@ -85,3 +85,25 @@ def sample_information_forms(spark: SparkSession, tables_dir: str, out_dir: str
     named = rows.filter(F.col("sheet_name").isNotNull()).withColumn("_file", F.concat("run_id", F.lit("/"), "sheet_name"))
     write_table(write_sheets(named, f"{out}/sheets", "_file", ["position"], columns, FORM_HEADER), f"{out}/written")
     return rows
+
+
+def check_read_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_root: str | None = None) -> DataFrame:
+    """Check every read file before delivery: it unpacks, its reads are well-formed, and its mate has as many.
+
+    Files are those with a content, run folders before the top-up pool.  With a ``files_root`` they are the
+    listed ``.fastq.gz`` files and those of the pool, read from disk below it, whatever their size.  Files
+    that must not go out are written as a list to hold back.
+    """
+    t = Tables(spark, tables_dir)
+    out = out_dir or job_dir(spark, "check_read_files")
+    if files_root is None:
+        pooled = t.payloads.select("path", "content").join(t.file_contents.select("path"), "path", "left_anti")
+        checked = reads.check_contents(t.file_contents).unionByName(reads.check_contents(pooled))
+    else:
+        listed = t.fastq_listing.filter(F.col("name").endswith(".fastq.gz")).select("path", "size_bytes")
+        files = listed.unionByName(t.pool_events.select("path", F.lit(None).cast("bigint").alias("size_bytes")))
+        files = files.groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
+        checked = reads.check_stored(files.withColumn("file", objects.rebase("path", files_root)))
+    result = write_table(reads.with_mates(checked), f"{out}/files")
+    write_table(result.filter("status <> 'ok'").select("path", "status"), f"{out}/hold_back")
+    return result

@@ -183,17 +183,20 @@ DIGEST_SCHEMA = "path string, size_bytes long, md5 string, error string"
 JOIN_SCHEMA = "dst string, ok boolean, sizes array<long>, size_merged long, md5 string, error string"
 
 
+def chunks_of(path: str) -> Iterator[bytes]:
+    """The stored bytes of a file, in chunks."""
+    fs, p = _fs(path)
+    with fs.open_input_stream(p, compression=None) as r:
+        while chunk := r.read(CHUNK):
+            yield chunk
+
+
 def _md5_of(path: str) -> tuple[int, str]:
     import hashlib
-    fs, p = _fs(path)
     h, n = hashlib.md5(), 0
-    with fs.open_input_stream(p, compression=None) as r:
-        while True:
-            chunk = r.read(CHUNK)
-            if not chunk:
-                break
-            h.update(chunk)
-            n += len(chunk)
+    for chunk in chunks_of(path):
+        h.update(chunk)
+        n += len(chunk)
     return n, h.hexdigest()
 
 
