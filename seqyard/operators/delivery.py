@@ -94,11 +94,14 @@ def prefix_of(dst: Column) -> Column:
 
 
 def destination_inventory(results: DataFrame) -> DataFrame:
-    """Objects known to exist under each destination prefix: every successfully copied key."""
-    ok = results.filter("ok").select("dst", "size_bytes").dropDuplicates(["dst"])
+    """Objects known to exist under each destination prefix: every successfully copied key.
+
+    A prefix that no copy has reached has 0 objects.
+    """
+    keys = results.groupBy("dst").agg(F.bool_or("ok").alias("ok"), F.max(F.when(F.col("ok"), F.col("size_bytes"))).alias("size_bytes"))
     bucket, _ = split_s3(F.col("dst"))
-    return ok.groupBy(prefix_of(F.col("dst")).alias("prefix")).agg(
-        F.any_value(bucket).alias("bucket"), F.count(F.lit(1)).cast("bigint").alias("objects"),
+    return keys.groupBy(prefix_of(F.col("dst")).alias("prefix")).agg(
+        F.any_value(bucket).alias("bucket"), F.count_if("ok").cast("bigint").alias("objects"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
 
 

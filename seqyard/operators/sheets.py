@@ -222,7 +222,8 @@ def relabel_files(files: DataFrame, id_map: DataFrame) -> DataFrame:
     ``files`` has (run_id, project_id, name); ``id_map`` (run_id, project_id,
     sample_key, label) holds accepted labels.  A label mapped from two ids is a
     collision for both.  Names already starting with a known label are
-    recognised by an equi-join on every prefix of the name.
+    recognised by an equi-join on the start of the name, once for each length that
+    the project's labels have; the longest label counts.
     """
     ids = id_map.select("run_id", "project_id", "sample_key", "label").distinct()
     label_ids = ids.groupBy("run_id", "project_id", "label").agg(F.count_distinct("sample_key").alias("_ids"))
@@ -231,11 +232,12 @@ def relabel_files(files: DataFrame, id_map: DataFrame) -> DataFrame:
     by_id = (files.withColumn("_id", lab_id)
              .join(ids.withColumnRenamed("sample_key", "_id"), ["run_id", "project_id", "_id"], "left"))
     unmatched = by_id.filter(F.col("label").isNull()).select("run_id", "project_id", "name")
-    prefixes = (unmatched.select("run_id", "project_id", "name",
-                                 F.explode(F.sequence(F.lit(1), F.length("name"))).alias("_n"))
-                .withColumn("label", F.substring("name", 1, F.col("_n") + 0)))
     known = ids.select("run_id", "project_id", "label").distinct()
-    already = (prefixes.join(known, ["run_id", "project_id", "label"], "left_semi")
+    lengths = known.groupBy("run_id", "project_id").agg(F.collect_set(F.length("label")).alias("_lengths"))
+    starts = (unmatched.join(lengths, ["run_id", "project_id"])
+              .select("run_id", "project_id", "name", F.explode(F.filter("_lengths", lambda n: n <= F.length("name"))).alias("_n"))
+              .withColumn("label", F.left("name", "_n")))
+    already = (starts.join(known, ["run_id", "project_id", "label"], "left_semi")
                .groupBy("run_id", "project_id", "name").agg(F.max_by("label", "_n").alias("_known")))
     out = by_id.join(already, ["run_id", "project_id", "name"], "left")
     rest = F.substring(F.col("name"), F.length("_id") + 1, F.length("name"))

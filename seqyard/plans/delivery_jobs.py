@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, gib
 from ..operators import catalog, delivery, reports, routing
-from ..session import job_dir
+from ..session import job_dir, lasting_dir
 from ..sources import objects
 from ..sources.sinks import append_log, read_log, write_table
 from ..sources.tables import Tables
@@ -142,8 +144,11 @@ def copy_in_waves(spark: SparkSession, queue: DataFrame, moves: DataFrame, sourc
     failed copy.  Waves run in turn (their number is the number of marker
     rules plus one); the copying inside a wave is spread over executors.
     Returns one result row per copy and per marker, with run_id and task_key.
+    A record of good copies outlives the session, so a later run to the same store reads no file again
+    that it has sent before.
     """
     store = store_root.rstrip("/")
+    record = lasting_dir(spark, "sent", hashlib.md5(store.encode()).hexdigest())
     results_root = f"{out}/copy_results"
     waves = [r["wave"] for r in queue.select("wave").distinct().orderBy("wave").collect()]
     data = moves.select("run_id", "task_key", "src", "dst",
@@ -153,7 +158,7 @@ def copy_in_waves(spark: SparkSession, queue: DataFrame, moves: DataFrame, sourc
         todo = data.join(keyed.filter(F.col("wave") == wave).select("run_id", "task_key"), ["run_id", "task_key"],
                          "left_semi")
         copied = objects.copy_objects(todo.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")),
-                                      backoff_s=1.0)
+                                      backoff_s=1.0, record=record)
         rows = copied.join(todo.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"),
                                        F.col("src").alias("_origin"), F.col("dst").alias("_uri"), "run_id", "task_key"),
                            ["src", "dst"], "inner")

@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import position_within
+from ..session import job_dir
 from .paths import filesystem
 
 LISTING_SCHEMA = "path string, folder string, name string, size_bytes long, modified_at timestamp"
 RESULT_SCHEMA = ("src string, dst string, ok boolean, attempts int, error string, "
                  "started_at timestamp, finished_at timestamp, size_bytes long")
+# Sizes and modification times: source's size and time, then the copy's.
+RECORD_SCHEMA = "src string, dst string, stamps array<bigint>, finished_at timestamp"
 MAX_ATTEMPTS = 5
 CHUNK = 8 << 20
+SHARE = 20_000           # files and folders after which a task hands over the folders still to be listed
 TASK_BYTES = 16 << 30    # bytes of files that one task hashes or joins, on average at most
 
 
@@ -33,31 +37,50 @@ def _fs(path: str):
     return filesystem(path)
 
 
-def list_roots(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
+def list_roots(spark: SparkSession, roots: DataFrame | list[str], share: int = SHARE) -> DataFrame:
     """Recursive listing of every root on executors, one row per (root, file).
 
-    Unlike the ``binaryFile`` source this keeps zero-byte files and names
-    starting with '_' or '.', which markers and empty mates need.
+    A task walks the folders it is given.  After ``share`` entries it hands the folders that it has found
+    but not walked to the next round, which deals them to all tasks, so a large root is shared.  Each
+    round is written to shared storage.  Unlike the ``binaryFile`` source this keeps zero-byte files and
+    names starting with '_' or '.', which markers and empty mates need.
     """
     if isinstance(roots, list):
         roots = spark.createDataFrame([(r,) for r in roots], "root string")
-    roots = roots.select("root").distinct().repartition("root")
-
-    def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        for b in batches:
-            out = []
-            for root in b["root"]:
+    todo = roots.select("root", F.lit(None).cast("string").alias("path")).distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema, out, rounds = f"root string, {LISTING_SCHEMA}, open boolean", job_dir(spark, "listing"), []
+    while not rounds or not todo.isEmpty():
+        found = todo.repartition(tasks, "root", "path").mapInPandas(lambda batches: _walk(batches, share), schema)
+        rounds.append(f"{out}/{len(rounds)}")
+        found.write.parquet(rounds[-1])
+        todo = spark.read.schema(schema).parquet(rounds[-1]).filter("open").select("root", "path")
+    return spark.read.schema(schema).parquet(*rounds).filter("not open").drop("open")
+
+
+def _walk(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
+    """List the given folders, and those below them while the task's share lasts; the rest stay ``open``."""
+    from pyarrow import fs as pafs
+    columns = ["root", "path", "folder", "name", "size_bytes", "modified_at", "open"]
+    entries = 0
+    for b in batches:
+        below = []
+        for given, todo in ((True, list(zip(b["root"], b["path"]))), (False, below)):
+            while todo and (given or entries < share):
+                root, at = todo.pop()
                 fs, p = _fs(root)
-                # A missing root is empty; one that cannot be read stops the job instead of counting as empty.
-                for info in fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True)):
-                    if info.type == pafs.FileType.File:
+                out = []
+                # A missing folder is empty; one that cannot be read stops the job instead of counting as empty.
+                for info in fs.get_file_info(pafs.FileSelector(at or p, recursive=False, allow_not_found=True)):
+                    entries += 1
+                    if info.type == pafs.FileType.Directory:
+                        below.append((root, info.path))
+                    elif info.type == pafs.FileType.File:
                         folder, _, name = info.path.rpartition("/")
                         mtime = info.mtime.replace(tzinfo=timezone.utc) if info.mtime else None
-                        out.append((root, info.path, folder, name, info.size, mtime))
-            yield pd.DataFrame(out, columns=["root", "path", "folder", "name", "size_bytes", "modified_at"])
-
-    return roots.mapInPandas(listing, "root string, " + LISTING_SCHEMA)
+                        out.append((root, info.path, folder, name, info.size, mtime, False))
+                yield pd.DataFrame(out, columns=columns)
+        yield pd.DataFrame([(root, at, None, None, None, None, True) for root, at in below], columns=columns)
 
 
 def scan_folders(spark: SparkSession, roots: DataFrame | list[str]) -> DataFrame:
@@ -140,33 +163,68 @@ def copy_one(src: str, dst: str, max_attempts: int = MAX_ATTEMPTS, backoff_s: fl
     return False, attempts, error, started, datetime.now(timezone.utc), None
 
 
+def _stamp(path: str) -> tuple[int | None, int | None]:
+    """Size and modification time of a file; nulls if it can't be told."""
+    fs, p = _fs(path)
+    try:
+        info = fs.get_file_info(p)
+    except OSError:
+        return None, None
+    return info.size, info.mtime_ns
+
+
 def copy_objects(moves: DataFrame, max_attempts: int = MAX_ATTEMPTS, backoff_s: float = 60.0,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, record: str | None = None) -> DataFrame:
     """Carry out a (src, dst) table; every distinct move gives one result row, failures included.
 
     Moves are hash-partitioned by destination, so a retried task redoes the
     same moves, and a move whose target already matches is skipped.  Two
     different sources aimed at one destination are not copied: each of them
     gets a failed row naming the clash, so neither overwrites the other.
+
+    ``record`` is a folder that keeps the size and modification time of both files of every good copy.
+    While neither has changed, later calls skip the copy without reading the files.
     """
-    n = partitions or int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = moves.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = moves.select("src", "dst").distinct()
     sources = distinct.groupBy("dst").agg(F.count(F.lit(1)).alias("_sources"))
-    todo = distinct.join(sources, "dst", "inner").repartition(n, "dst")
+    todo = distinct.join(sources, "dst", "inner")
+    if record is None:
+        todo = todo.withColumn("_known", F.lit(None).cast("array<bigint>"))
+    else:
+        spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(record)
+        known = spark.read.schema(RECORD_SCHEMA).parquet(record).groupBy("src", "dst").agg(F.max_by("stamps", "finished_at").alias("_known"))
+        todo = todo.join(known, ["src", "dst"], "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for s, d, k in zip(b["src"], b["dst"], b["_sources"]):
+            for s, d, k, known in zip(b["src"], b["dst"], b["_sources"], b["_known"]):
+                now, stamps = datetime.now(timezone.utc), None
                 if k > 1:
-                    now = datetime.now(timezone.utc)
-                    out.append((s, d, False, 0, f"clash: {k} sources for one destination", now, now, None))
-                else:
-                    out.append((s, d, *copy_one(s, d, max_attempts, backoff_s)))
+                    out.append((s, d, False, 0, f"clash: {k} sources for one destination", now, now, None, None))
+                    continue
+                if record is not None:
+                    source = _stamp(s)   # taken before the copy, so a change during it is seen next time
+                    stamps = [*source, *_stamp(d)]
+                if known is not None and None not in stamps and list(known) == stamps:
+                    out.append((s, d, True, 0, None, now, datetime.now(timezone.utc), source[0], None))
+                    continue
+                result = copy_one(s, d, max_attempts, backoff_s)
+                if record is not None:
+                    stamps = [*source, *_stamp(d)] if result[0] else None
+                out.append((s, d, *result, stamps))
             yield pd.DataFrame(out, columns=["src", "dst", "ok", "attempts", "error", "started_at",
-                                             "finished_at", "size_bytes"])
-
-    return todo.select("src", "dst", "_sources").mapInPandas(run, RESULT_SCHEMA)
+                                             "finished_at", "size_bytes", "stamps"])
+
+    results = todo.repartition(n, "dst").select("src", "dst", "_sources", "_known").mapInPandas(run, f"{RESULT_SCHEMA}, stamps array<bigint>")
+    if record is not None:
+        path = f"{job_dir(spark, 'copies')}/results"
+        results.write.parquet(path)
+        results = spark.read.schema(results.schema).parquet(path)
+        results.filter("ok and stamps is not null").select("src", "dst", "stamps", "finished_at").write.mode("append").parquet(record)
+    return results.drop("stamps")
 
 
 def rebase(path_col: str, root: str) -> F.Column:
