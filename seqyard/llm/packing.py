@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,15 +117,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     table_of = fixed.sparkSession.sparkContext.broadcast((first, where["rank"].to_numpy(),
                                                           where["sequence"].to_numpy(), where["offset"].to_numpy()))
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Other columns, token ids among them, pass through as they are.
         first, rank, sequence, offset = table_of.value
         for batch in batches:
-            own = batch.pop("_rank").to_numpy()
-            at = np.searchsorted(first, (batch[length].to_numpy(dtype=np.int64) << 48) + own, side="right") - 1
-            yield batch.assign(sequence_id=sequence[at] + own - rank[at], offset=offset[at])
+            own, size = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("_rank", length))
+            at = np.searchsorted(first, (size << 48) + own, side="right") - 1
+            kept = [c for c in batch.schema.names if c != "_rank"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sequence[at] + own - rank[at], pa.int64()),
+                                              pa.array(offset[at], pa.int64())], names=[*kept, "sequence_id", "offset"])
 
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fixed.schema.fields)
-    return numbered(fixed, [length], "_rank").mapInPandas(assign, f"{own}, sequence_id bigint, offset bigint")
+    return numbered(fixed, [length], "_rank").mapInArrow(assign, f"{own}, sequence_id bigint, offset bigint")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -157,7 +161,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
                     found = whole.encode(run[d].decode(), add_special_tokens=False).ids if marked else ids[a:b]
                     own = np.append(found, END_ID).astype("<u4")
                     cuts = [0, *range(len(own) % capacity or capacity, len(own), capacity), len(own)]
-                    rows += [(begin + d, p, s, e - s, zlib.crc32(own[s:e].tobytes()), own[s:e] if with_ids else None)
+                    rows += [(begin + d, p, s, e - s, zlib.crc32(own[s:e].tobytes()), own[s:e].astype("<i4") if with_ids else None)
                              for p, (s, e) in enumerate(zip(cuts, cuts[1:]))]
                 made = pd.DataFrame(rows, columns=["_row", "piece", "start", "length", "ids_crc32", "ids"])
                 kept = batch.drop(columns="_text").iloc[made.pop("_row")].reset_index(drop=True)
@@ -166,7 +170,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
     rows = docs.select(*keep, F.col(text).alias("_text"))
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
     return rows.mapInPandas(cut, f"{kept}piece int, start bigint, length bigint, ids_crc32 bigint"
-                            + ", ids array<bigint>" * with_ids)
+                            + ", ids array<int>" * with_ids)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
