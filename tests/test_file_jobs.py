@@ -54,6 +54,16 @@ def test_lanes_are_joined_in_order_once_and_others_say_why(spark, scratch):
     assert sorted(map(tuple, again)) == sorted(map(tuple, found.values())) and os.stat(merged).st_mtime_ns == written
 
 
+def stored_names(folder):
+    return sorted(name for _, _, names in os.walk(f"{folder}/contents") for name in names if not name.startswith("."))
+
+
+def test_per_sample_preparation_stores_only_the_files_it_places(spark, sf01, scratch):
+    from seqyard.plans import payload_jobs
+    placed = payload_jobs.per_sample_prep(spark, sf01, out_dir=scratch).filter("md5 is not null").count()
+    assert 0 < len(stored_names(scratch)) <= placed
+
+
 def test_files_are_dealt_so_that_tasks_read_alike(spark):
     sizes = [1 << 40] + [1 << 30] * 40 + [None, 0] + list(range(1000))
     files = spark.createDataFrame([(f"f{i}", s) for i, s in enumerate(sizes)], "path string, size_bytes bigint")
