@@ -58,6 +58,13 @@ def stored_names(folder):
     return sorted(name for _, _, names in os.walk(f"{folder}/contents") for name in names if not name.startswith("."))
 
 
+def test_a_resumed_delivery_stores_only_the_files_it_sends(spark, sf01, scratch):
+    from seqyard.plans import handover_jobs
+    missing = handover_jobs.resume_delivery(spark, sf01, scratch)
+    due = missing.filter("reason in ('new', 'failed')").select("path").distinct().join(spark.read.parquet(f"{sf01}/file_contents.parquet"), "path")
+    assert stored_names(scratch) == sorted(r.path.rsplit("/", 1)[-1] for r in due.select("path").collect()) != []
+
+
 def test_per_sample_preparation_stores_only_the_files_it_places(spark, sf01, scratch):
     from seqyard.plans import payload_jobs
     placed = payload_jobs.per_sample_prep(spark, sf01, out_dir=scratch).filter("md5 is not null").count()
