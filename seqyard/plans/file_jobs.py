@@ -27,7 +27,8 @@ def merge_lanes(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     t = Tables(spark, tables_dir)
     root = out_dir or work_dir(spark, "merge_lanes", table_path(tables_dir, "file_contents"))
     run = job_dir(spark, "merge_lanes")
-    samples = write_table(lanes.split_samples(t.fastq_listing, objects.stored_files(t.file_contents, root)), f"{run}/samples")
+    samples = write_table(lanes.split_samples(t.fastq_listing, objects.planned_files(t.file_contents, root)), f"{run}/samples")
+    objects.store_files(t.file_contents, root, samples.filter("outcome is null").select(F.explode(F.concat("read1.file", "read2.file")).alias("file")))
     twins = write_table(lanes.same_sized(samples), f"{run}/same_sized")
     copies = write_table(lanes.copied_samples(twins, objects.file_digests(twins, "file", "size_bytes")), f"{run}/copies")
     samples = samples.join(copies.withColumn("_copy", F.lit("identical")), lanes.SAMPLE, "left").withColumn("outcome", F.coalesce("outcome", "_copy"))

@@ -58,6 +58,13 @@ def stored_names(folder):
     return sorted(name for _, _, names in os.walk(f"{folder}/contents") for name in names if not name.startswith("."))
 
 
+def test_lane_merges_store_only_the_files_they_join(spark, scratch):
+    files = lane_files("zr1_1", [1, 2], lambda m, n: reads(m, n)) + lane_files("zr1_2", [1], lambda m, n: reads(m, n))
+    write_tables(f"{scratch}/tables", files)
+    file_jobs.merge_lanes(spark, f"{scratch}/tables", f"{scratch}/out")
+    assert stored_names(f"{scratch}/out") == sorted(name for name, _ in files[:4])
+
+
 def test_a_resumed_delivery_stores_only_the_files_it_sends(spark, sf01, scratch):
     from seqyard.plans import handover_jobs
     missing = handover_jobs.resume_delivery(spark, sf01, scratch)
