@@ -15,7 +15,7 @@ from seqyard.llm.quality_rules import quality_rules, trusted_ids
 from seqyard.llm.repeats import without_repeats
 from seqyard.llm.shingle_join import similar_documents
 from seqyard.llm.surrogates import with_surrogates
-from seqyard.llm.work import table, written
+from seqyard.llm.work import may_be_among, table, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,11 +29,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Of rows that repeat its id and text, one stays.
     """
-    first = (similar_documents(docs).where("leads")
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return (docs.join(written(first, "first"), same, "left_semi").withColumn("_hash", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    judged = written(similar_documents(docs).groupBy("doc_id", "text_hash")
+                     .agg(F.bool_and("leads").alias("leads"), F.count(F.lit(1)).alias("n")).where("not leads or n > 1"), "judged")
+    rows = may_be_among(docs.withColumn("_hash", F.xxhash64("text")), F.col("_hash"), judged.select("text_hash"), "_judged")
+    gone = judged.where("not leads").select(F.col("doc_id").alias("_id"), "text_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash"))
+    left = rows.where("_judged").join(gone, same, "left_anti").dropDuplicates(["doc_id", "_hash"])
+    return rows.where("not _judged").union(left).select(docs.columns)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Group documents whose sets of word shingles are alike, by exact Jaccard similarity.
 
-Shingles are hashed into groups, and a document becomes a point of group counts.  Two documents share
-at most the sum of the smaller counts, and a tree over the points bounds that sum for many documents at
-once.  To keep far points apart from the start, documents only meet under one of their rarest
-shingles: of a similar pair, one of the few rarest shingles of each must be common to both.  Pairs that
+Two similar sets differ in few shingles.  Dealt by hash over more parts than that, some parts are equal in
+both, so documents only meet if they share the signature of a whole part.  Where they meet, shingles are
+hashed into groups, and a document becomes a point of group counts.  Two documents share at most the
+sum of the smaller counts; boxes around the points bound that sum for many documents at once.  Pairs that
 survive the bound are verified on their whole sets.
 """
 
@@ -13,17 +13,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .links import group_links
 from .words import MULTIPLIER, U, Words, chunks, mixed
-from .work import components, release, table, written
+from .work import components, may_be_among, release, table, written
 
 POINT_BITS = 8     # 256 coordinates: random sets of 10,000 shingles are still told apart
-RARITY_BITS = 20   # groups whose sizes order shingles from rare to common
-SLICE = 1 << 16    # groups that a task hands over at once
 LEAF = 16          # points in a leaf of the tree
+SPARE = 1.2        # parts for each one that is signed; the smallest parts, which tell least, stay unsigned
+REMEMBERED = 200_000  # sets whose copies a task leaves unsigned
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -48,23 +48,37 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.sum(mixed(shingles + MULTIPLIER)) + U(len(shingles))])).view(np.int64)[0])
 
 
-def rarity(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """Number of shingles in each rarity group, over all documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-        for batch in batches:
-            for _, texts in chunks(batch[text]):
-                hashes, _ = Words([t.lower() for t in texts]).windows(width)
-                np.add.at(total, (hashes & U(len(total) - 1)).astype(np.int64), 1)
-        for first in range(0, len(total), SLICE):
-            own = total[first:first + SLICE]
-            at = np.flatnonzero(own)
-            yield pd.DataFrame({"g": first + at, "n": own[at]})
-
-    out = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-    found = docs.select(text).mapInPandas(count, "g bigint, n bigint").groupBy("g").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    out[found["g"]] = found["n"]
-    return out
+def signatures(sets: list[np.ndarray], pct: int) -> list[np.ndarray]:
+    """Numbers for parts of each set; different sets that are similar have at least one in common.
+
+    A set of n shingles differs from a similar one in at most ``(100 - pct) * n / pct``.  Both are dealt
+    over the same parts, whose number depends on the power of two below the larger set's size.  Each
+    signs one part more than may differ, the largest ones first: the largest part that is equal in both
+    is then signed by both.  A set that may have larger partners beyond its power of two signs for them too.
+    """
+    size = np.array([len(s) for s in sets], dtype=np.int64)
+    differ = (100 - pct) * size // pct
+    level = np.frexp(np.maximum(size, 1))[1].astype(np.int64)
+    highest = np.frexp(np.maximum(100 * size // pct, 1))[1]
+    out: list[list[np.ndarray]] = [[] for _ in sets]
+    while len(own := np.flatnonzero((differ > 0) & (level <= highest))):
+        flat = np.concatenate([sets[d] for d in own])
+        parts = (SPARE * ((100 - pct) * (1 << level[own]) // pct + 1)).astype(np.int64) + 1
+        first = np.cumsum(parts) - parts
+        # Sets are sorted, so the shingles of a part follow each other.
+        part = ((flat >> U(32)) * np.repeat(parts, size[own]).astype(U) >> U(32)).astype(np.int64)
+        at = np.repeat(first, size[own]) + part
+        count = np.bincount(at, minlength=parts.sum())
+        total = np.concatenate([np.zeros(1, dtype=U), np.cumsum(mixed(flat), dtype=U)])
+        end = np.cumsum(count)
+        doc = np.repeat(np.arange(len(own)), parts)
+        number = np.arange(len(count)) - first[doc]
+        signed = mixed(total[end] - total[end - count] + mixed((level[own][doc] << 40 | number).astype(U)))
+        order = np.lexsort((number, -count, doc))
+        for d, start in zip(own.tolist(), first.tolist()):
+            out[d].append(signed[order[start:start + differ[d] + 1]])
+        level[own] += 1
+    return [np.concatenate(s) if s else np.empty(0, dtype=U) for s in out]
 
 
 def point(shingles: np.ndarray) -> bytes:
@@ -117,6 +131,18 @@ def exact(rows: pd.DataFrame, pct: int) -> Callable[[int, np.ndarray], np.ndarra
     return linked
 
 
+def similar(rows: pd.DataFrame, pct: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Links by the whole sets of those rows that the tree does not exclude."""
+    tree, linked = PointTree(rows, pct), exact(rows, pct)
+
+    def both(i: int, others: np.ndarray) -> np.ndarray:
+        out = tree(i, others)
+        if out.any():
+            out[out] = linked(i, others[out])
+        return out
+    return both
+
+
 def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For each row of ``docs``: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``leads``.
 
@@ -126,47 +152,39 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
     not the text are told apart by ``text_hash``, Spark's ``xxhash64`` of the text.  ``leads`` holds for one
     pair of ``key`` and ``text_hash`` in each group, the first by ``key`` with nulls last.
     """
-    order = docs.sparkSession.sparkContext.broadcast(rarity(docs, text, width))
-
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common = order.value
+        seen: set[int] = set()
         for batch in batches:
             for start, texts in chunks(batch["_text"]):
-                rows = []
-                for s in shingle_sets(texts, width):
-                    rare = s[np.lexsort((s, common[(s & U(len(common) - 1)).astype(np.int64)]))]
-                    rare = rare[:len(s) + 1 + (-pct * len(s)) // 100] if len(s) else s
-                    rows.append((fingerprint(s) if len(s) else 0, len(s), point(s), rare.view(np.int64)))
-                made = pd.DataFrame(rows, columns=["node", "n", "point", "rare"])
+                sets = shingle_sets(texts, width)
+                nodes = [fingerprint(s) if len(s) else 0 for s in sets]
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                new = {node: i for i, node in enumerate(nodes) if node not in seen}
+                seen.update(new)
+                signed: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(sets)
+                for i, own in zip(new.values(), signatures([sets[i] for i in new.values()], pct)):
+                    signed[i] = own.view(np.int64)
+                made = pd.DataFrame({"node": nodes, "n": [len(s) for s in sets], "signed": signed})
                 yield pd.concat([batch.drop(columns="_text").iloc[start:start + len(texts)].reset_index(drop=True), made], axis=1)
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_text"))
-    described = written(rows.mapInPandas(
-        describe, f"key {kind}, text_hash bigint, node bigint, n bigint, point binary, rare array<bigint>")
-        .withColumn("node", F.when(F.col("n") > 0, F.col("node"))), "described")
-
-    # Rare shingles that different sets share.  Many lead to the same sets; one of them is enough.
-    under = described.where("n > 0").select(F.explode("rare").alias("group"), "node")
-    shared = under.groupBy("group").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("c"),
-                                        F.sum(F.col("node").cast("decimal(38,0)")).alias("s")).where("a < b")
-    chosen = written(shared.groupBy("a", "b", "c", "s").agg(F.min("group").alias("group")).select("group"), "chosen")
-    members = written(under.join(chosen, "group").distinct(), "members")
+    described = written(rows.mapInPandas(describe, f"key {kind}, text_hash bigint, node bigint, n bigint, signed array<bigint>")
+                        .withColumn("node", F.when(F.col("n") > 0, F.col("node"))), "described")
+
+    # Everything that shares a signature belongs to one cluster; links are looked for inside clusters only.
+    least = F.min("node").over(Window.partitionBy("signature"))
+    met = (described.select(F.explode("signed").alias("signature"), "node").withColumn("least", least)
+           .where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    clusters = written(components(met).select("node", F.col("component").alias("group")), "clusters")
     release(docs.sparkSession)
     # One row stands for all copies of a set; joining by key as well spreads the copies over tasks.
-    least = described.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node")
+    least = described.groupBy("node").agg(F.min("key").alias("_key")).join(clusters, "node").withColumnRenamed("node", "_node")
     # Keys may be null, and then the text alone tells rows apart.
-    least = written(least, "least").withColumnsRenamed({"node": "_node", "key": "_key"})
-    points = written(described.select("node", "key", "text_hash", "n", "point")
-                     .join(least, (F.col("node") == F.col("_node")) & F.col("key").eqNullSafe(F.col("_key")))
-                     .drop("_node", "_key").dropDuplicates(["node"]), "points")
-    near = group_links(members.join(points, "node"), lambda own: PointTree(own, pct))
-
-    release(docs.sparkSession)
-
-    # Whole sets only of documents that the bound has linked.
-    clusters = written(components(near).select("node", F.col("component").alias("group")), "clusters")
-    asked = written(clusters.join(points.select("node", F.col("key").alias("_key"), F.col("text_hash").alias("_hash")), "node"), "asked")
+    asked = written(described.select("node", "key", F.col("text_hash").alias("_hash"))
+                    .join(written(least, "least"), (F.col("node") == F.col("_node")) & F.col("key").eqNullSafe(F.col("_key")))
+                    .drop("_node", "key").dropDuplicates(["node"]), "asked")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # rows that repeat key and text add nothing
@@ -177,14 +195,17 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
                 own = batch.iloc[start:start + len(texts)]
                 sets = shingle_sets(texts, width)
                 same = np.array([len(s) > 0 and fingerprint(s) == n for s, n in zip(sets, own["node"])], dtype=bool)
-                yield own[["group", "node"]].assign(shingles=[s.tobytes() for s in sets])[same]
+                yield own[["group", "node"]].assign(n=[len(s) for s in sets], point=[point(s) for s in sets],
+                                                    shingles=[s.tobytes() for s in sets])[same]
 
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash"))
-    sets = (rows.join(asked, same).select("group", "node", "_text")
-            .mapInPandas(whole_sets, "group bigint, node bigint, shingles binary"))
+    # Most texts are in no cluster; they stay where they are.
+    likely = may_be_among(rows, F.col("text_hash"), asked.select("_hash"), "_asked").where("_asked")
+    sets = (likely.join(asked, same).select("group", "node", "_text")
+            .mapInPandas(whole_sets, "group bigint, node bigint, n bigint, point binary, shingles binary"))
     sets = written(sets, "sets")
     release(docs.sparkSession)
-    found = written(components(group_links(sets, lambda own: exact(own, pct))), "components")
+    found = written(components(group_links(sets, lambda own: similar(own, pct))), "components")
 
     rooted = written(described.select("key", "text_hash", "node", "n").join(found, "node", "left")
                      .withColumn("root", F.coalesce("component", "node")).drop("component", "node"), "rooted")

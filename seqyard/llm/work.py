@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..session import job_dir
 
+FILTER_BITS = 26  # bits that tell which rows a join may need
+
 
 def table(tables_dir: str, name: str) -> str:
     """Path of one table inside a folder of Parquet tables."""
@@ -123,6 +125,27 @@ def components(edges: DataFrame) -> DataFrame:
     return current.select(F.col("v").alias("node"), F.col("u").alias("component")).union(roots)
 
 
+def may_be_among(rows: DataFrame, number: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: false only for rows whose ``number`` is certainly not in ``wanted``, one bigint column.
+
+    Rows ruled out this way need not be shuffled for a join.  The bits of all numbers take 8 MB at most,
+    whatever there is to find; the more numbers, the more rows are let through without being wanted.
+    """
+    def bucket(n: Column) -> Column:
+        return F.shiftright(F.pmod(n, F.lit(1 << FILTER_BITS)), 15)
+
+    def bit(n: Column) -> Column:
+        return F.pmod(n, F.lit(1 << 15)).cast("int")
+
+    found = F.col(wanted.columns[0])
+    bits = wanted.groupBy(bucket(found).alias("_bucket")).agg(F.bitmap_construct_agg(bit(found).cast("bigint")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit(number), 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, _bit) & 1") == 1
+    return (rows.withColumn("_bit", F.pmod(number, F.lit(8)).cast("int"))
+            .join(F.broadcast(written(bits, "bits")), bucket(number) == F.col("_bucket"), "left").withColumn("_byte", byte)
+            .withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_bucket", "_bits", "_byte", "_bit"))
+
+
 def _digest(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
     return tuple(row)

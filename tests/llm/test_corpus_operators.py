@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seqyard.llm import (byte_bpe, captures, license_scan, near_vectors, packing, quality_rules, repeats, sharding,
                          shingle_join, surrogates)
-from seqyard.llm.work import components
+from seqyard.llm.work import components, may_be_among
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"  # the last name clashes with results
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +62,37 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
+@pytest.mark.parametrize("pct", [50, 80, 85, 95])
+def test_similar_sets_share_a_signature_and_others_do_not(pct):
+    rng = np.random.default_rng(pct)
+    pairs = 0
+    for n in (2 ** rng.uniform(1, 10, 400)).astype(int):
+        one = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+        most = (100 - pct) * n // pct
+        other = np.delete(one, rng.choice(n, min(n, int(rng.integers(0, most + 1))), replace=False))
+        other = np.unique(np.append(other, rng.integers(0, 1 << 64, int(rng.integers(0, most + 1)), dtype=np.uint64)))
+        shared = len(np.intersect1d(one, other))
+        if 100 * shared >= pct * (n + len(other) - shared) and shared < max(n, len(other)):
+            pairs += 1
+            assert len(np.intersect1d(*shingle_join.signatures([one, other], pct)))
+    assert pairs > 50
+    # Texts with a few common phrases do not meet, however many there are.
+    phrases = rng.integers(0, 1 << 64, 5, dtype=np.uint64)
+    apart = [np.unique(np.append(phrases, rng.integers(0, 1 << 64, 400, dtype=np.uint64))) for _ in range(50)]
+    if pct >= 80:
+        signed = np.concatenate(shingle_join.signatures(apart, pct))
+        assert len(signed) - len(np.unique(signed)) < 10
+
+
+def test_rows_that_a_join_needs_are_never_ruled_out(spark):
+    numbers = [-2**63, -70000, -1, 0, 7, 8, 32767, 32768, 2**40 + 5, 2**63 - 1]
+    rows = spark.createDataFrame([(n,) for n in [*numbers, *range(100, 1100)]], "n bigint")
+    wanted = spark.createDataFrame([(n,) for n in numbers], "w bigint")
+    found = {r.n for r in may_be_among(rows, F.col("n"), wanted, "likely").where("likely").collect()}
+    assert found == set(numbers)
+    assert may_be_among(rows, F.col("n"), wanted.limit(0), "likely").where("likely").isEmpty()
+
+
 def test_similar_documents_equal_brute_force(docs, no_docs):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
