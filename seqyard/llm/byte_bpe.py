@@ -119,7 +119,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str, text: str = "text", keep:
 
         words = WordIds(number)
         for batch in batches:
-            for start, run in chunks(batch.column(len(kept)).to_pylist()):
+            for start, run in chunks(batch.column(len(kept)).to_pylist(), 1 << 21):
                 if count >= MAX_WORDS:
                     words, count = WordIds(number), 0
                 numbers, first = words.ids([t.decode() for t in run])

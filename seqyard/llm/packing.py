@@ -10,6 +10,7 @@ number among pieces of equal length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -150,10 +151,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
         # Texts that spell out a token of the vocabulary's own, such as its end mark, are left to the library.
         whole = Tokenizer.from_str(model.value)
         own_tokens = [t.content.encode() for t in whole.get_added_tokens_decoder().values()]
-        words = WordIds(lambda new: [np.array(e.ids, dtype="<u4").tobytes()
-                                     for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        words = WordIds(lambda new: [struct.pack(f"<{len(own)}I", *own)
+                                     for own in (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))])
         for batch in batches:
-            for begin, run in chunks(batch["_text"]):
+            for begin, run in chunks(batch["_text"], 1 << 21):
                 ids, first = words.ids([t.decode() for t in run])
                 rows = []
                 for d, (a, b) in enumerate(zip(first, first[1:])):

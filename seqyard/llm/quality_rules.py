@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,24 +40,24 @@ def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd.DataFrame:
     """N-grams in each bucket over all documents (``n``) and over the trusted ones (``good``)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), dtype=np.uint32)    # a task has far fewer n-grams than that
         for batch in batches:
-            good = batch["_good"].to_numpy(dtype=bool)
-            for start, texts in chunks(batch["_text"]):
+            good = batch.column("_good").to_numpy(zero_copy_only=False)
+            for start, texts in chunks(t.as_py() for t in batch.column("_text")):
                 bucket, doc = ngrams(Words(texts))
                 np.add.at(total[0], bucket, 1)
                 np.add.at(total[1], bucket[good[start + doc]], 1)
         for first in range(0, 1 << BUCKET_BITS, SLICE):
             n, own = total[:, first:first + SLICE]
             at = np.flatnonzero(n)
-            yield pd.DataFrame({"bucket": first + at, "n": n[at].astype(np.int64), "good": own[at].astype(np.int64)})
+            yield pa.RecordBatch.from_pydict({"bucket": first + at, "n": n[at].astype(np.int64), "good": own[at].astype(np.int64)})
 
     good_keys = F.broadcast(trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(TRUSTED_DOCS)
                             .withColumn("_good", F.lit(True)))
     rows = (docs.select(key, F.col(text).alias("_text")).join(good_keys, key, "left")
             .select("_text", F.coalesce("_good", F.lit(False)).alias("_good")))
-    counted = rows.mapInPandas(count, "bucket bigint, n bigint, good bigint")
+    counted = rows.mapInArrow(count, "bucket bigint, n bigint, good bigint")
     # At most one row for each bucket comes to the driver.
     return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow().to_pandas()
 

@@ -27,6 +27,7 @@ ANCHOR_BYTES = 40
 MANY = 2048             # places of an anchor beyond which windows are counted by hash
 SEGMENT = 1 << 22       # bytes looked at together; places in it fit in POSITION_BITS
 POSITION_BITS = 24
+ROWS = 500              # texts that a task holds unpacked
 CODES = BYTE_CODES ^ (np.arange(256, dtype=U) + U(1))  # white space counts here
 INVERSE = U(pow(int(MULTIPLIER), -1, 1 << 64))
 
@@ -131,7 +132,7 @@ def packed(docs: DataFrame, text: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [(s.encode() if s is not None else b"") for s in batch.column(at).to_pylist()]
+            data = ((s.as_py() or "").encode() for s in batch.column(at))
             small = pa.array([len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in data], pa.binary())
             yield pa.RecordBatch.from_arrays([small if i == at else c for i, c in enumerate(batch.columns)], names)
 
@@ -167,7 +168,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # rows that repeat key and text add nothing
-        for batch in batches:
+        for batch in (b.iloc[at:at + ROWS] for b in batches for at in range(0, len(b), ROWS)):
             batch = batch[~batch["text_hash"].isin(seen)].drop_duplicates("text_hash")
             seen.update(batch["text_hash"].tolist())
             rows = [(r.text_hash, *row) for r in batch.itertuples(index=False) for row in around(unpacked(r.body), r.places, min_bytes)]
@@ -253,7 +254,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", mi
     release(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[at:at + ROWS].copy() for b in batches for at in range(0, len(b), ROWS)):
             rows = []
             for body, found, copied in zip(batch.pop("_packed"), batch.pop("found"), batch.pop("copied")):
                 data, spans = unpacked(body), []

@@ -5,7 +5,7 @@ A word here is a run of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -65,7 +65,7 @@ class Words:
         return mixed(h[at]), at
 
 
-def chunks(texts: Sequence[str | None], limit: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: Iterable[str | None], limit: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """UTF-8 texts in runs of about ``limit`` bytes, with the place of each run's first text.
 
     A null text counts as empty.  A text longer than the limit comes alone and whole.

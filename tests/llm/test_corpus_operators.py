@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seqyard.llm import (byte_bpe, captures, license_scan, near_vectors, packing, quality_rules, repeats, sharding,
                          shingle_join, surrogates)
+from seqyard.llm.words import chunks
 from seqyard.llm.work import components, may_be_among
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"  # the last name clashes with results
@@ -62,6 +63,13 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_few_texts_are_held_at_once():
+    texts = ["é" * 50_000, None, "x" * 900_000, *["ab " * 30_000] * 12]
+    runs = list(chunks(t for t in texts))
+    assert [t for _, run in runs for t in run] == [(t or "").encode() for t in texts]
+    assert all(len(run) == 1 or sum(map(len, run)) <= 1 << 19 for _, run in runs)
+
+
 @pytest.mark.parametrize("pct", [50, 80, 85, 95])
 def test_similar_sets_share_a_signature_and_others_do_not(pct):
     rng = np.random.default_rng(pct)
