@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> U(64 - BUCKET_BITS)).astype(np.int64), np.concatenate([words.doc, words.doc[at]])
 
 
-def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd.DataFrame:
+def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pa.Table:
     """N-grams in each bucket over all documents (``n``) and over the trusted ones (``good``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), dtype=np.uint32)    # a task has far fewer n-grams than that
@@ -59,20 +60,21 @@ def ngram_counts(docs: DataFrame, text: str, key: str, trusted: DataFrame) -> pd
             .select("_text", F.coalesce("_good", F.lit(False)).alias("_good")))
     counted = rows.mapInArrow(count, "bucket bigint, n bigint, good bigint")
     # At most one row for each bucket comes to the driver.
-    return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow().to_pandas()
+    return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow()
 
 
-def log_ratios(counts: pd.DataFrame) -> np.ndarray:
+def log_ratios(counts: pa.Table) -> np.ndarray:
     """Log of trusted over raw probability for each bucket.
 
     The trusted count is compared with the one expected from the raw count.  Smoothing adds the same to
     both, whatever the number of buckets: n-grams too rare to be expected in trusted text say little, and
     without trusted documents all are 0.
     """
-    n, good = counts["n"].to_numpy(dtype=float), counts["good"].to_numpy(dtype=float)
-    expected = n * (good.sum() / max(n.sum(), 1))
+    share = float(pc.sum(counts["good"]).as_py() or 0) / max(float(pc.sum(counts["n"]).as_py() or 0), 1)
     out = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-    out[counts["bucket"]] = np.log((good + SMOOTHING) / (expected + SMOOTHING))
+    for batch in counts.to_batches(SLICE):    # a few at a time, as there are millions of buckets
+        bucket, n, good = (batch.column(c).to_numpy() for c in ("bucket", "n", "good"))
+        out[bucket] = np.log((good + SMOOTHING) / (n * share + SMOOTHING))
     return out
 
 

@@ -1,7 +1,9 @@
 """Group documents whose sets of word shingles are alike, by exact Jaccard similarity.
 
 Two similar sets differ in few shingles.  Dealt by hash over more parts than that, some parts are equal in
-both, so documents only meet if they share the signature of a whole part.  Where they meet, shingles are
+both, so documents only meet if they share the signature of a whole part.  A document may leave out as many
+parts as it has beyond those that can differ; it leaves out the parts that most others have too, so texts
+that only share some phrases do not meet.  Where documents meet, shingles are
 hashed into groups, and a document becomes a point of group counts.  Two documents share at most the
 sum of the smaller counts; boxes around the points bound that sum for many documents at once.  Pairs that
 survive the bound are verified on their whole sets.
@@ -22,7 +24,7 @@ from .work import components, may_be_among, release, table, written
 
 POINT_BITS = 8     # 256 coordinates: random sets of 10,000 shingles are still told apart
 LEAF = 16          # points in a leaf of the tree
-SPARE = 1.2        # parts for each one that is signed; the smallest parts, which tell least, stay unsigned
+SPARE = 1.2        # parts for each one that may differ; as many as are spare can be left out
 REMEMBERED = 200_000  # sets whose copies a task leaves unsigned
 
 
@@ -48,13 +50,14 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.sum(mixed(shingles + MULTIPLIER)) + U(len(shingles))])).view(np.int64)[0])
 
 
-def signatures(sets: list[np.ndarray], pct: int) -> list[np.ndarray]:
-    """Numbers for parts of each set; different sets that are similar have at least one in common.
+def signed_parts(sets: list[np.ndarray], pct: int) -> list[list[np.ndarray]]:
+    """Numbers for the parts of each set, the largest parts first, once for each level the set belongs to.
 
     A set of n shingles differs from a similar one in at most ``(100 - pct) * n / pct``.  Both are dealt
-    over the same parts, whose number depends on the power of two below the larger set's size.  Each
-    signs one part more than may differ, the largest ones first: the largest part that is equal in both
-    is then signed by both.  A set that may have larger partners beyond its power of two signs for them too.
+    over the same parts, whose number depends on the level, the power of two below the larger set's size.
+    A set that may have larger partners beyond its power of two belongs to their level too.  In whatever
+    order all sets rank parts, one part more than may differ is enough: the first part that is equal in
+    both is then among those of both.  Empty parts rank last and are listed only if there are too few others.
     """
     size = np.array([len(s) for s in sets], dtype=np.int64)
     differ = (100 - pct) * size // pct
@@ -75,10 +78,35 @@ def signatures(sets: list[np.ndarray], pct: int) -> list[np.ndarray]:
         number = np.arange(len(count)) - first[doc]
         signed = mixed(total[end] - total[end - count] + mixed((level[own][doc] << 40 | number).astype(U)))
         order = np.lexsort((number, -count, doc))
-        for d, start in zip(own.tolist(), first.tolist()):
-            out[d].append(signed[order[start:start + differ[d] + 1]])
+        listed = np.maximum(np.add.reduceat((count > 0).astype(np.int64), first), differ[own] + 1)
+        for d, start, n in zip(own.tolist(), first.tolist(), listed.tolist()):
+            out[d].append(signed[order[start:start + n]])
         level[own] += 1
-    return [np.concatenate(s) if s else np.empty(0, dtype=U) for s in out]
+    return out
+
+
+def signatures(sets: list[np.ndarray], pct: int) -> list[np.ndarray]:
+    """The largest parts of each set, as many as are enough; different sets that are similar have one in common."""
+    return [np.concatenate([np.empty(0, dtype=U), *(own[:(100 - pct) * len(s) // pct + 1] for own in levels)])
+            for s, levels in zip(sets, signed_parts(sets, pct))]
+
+
+def meetings(described: DataFrame, pct: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all similar sets among ``described``: ``node``, ``n`` and ``signed`` parts.
+
+    Every set leaves out its most common parts, as many as it has to spare.  Parts of no other set count as
+    the rarest, so a set with more of them than may differ meets nobody.
+    """
+    spare = F.size("own") - F.expr(f"{100 - pct} * n div {pct}").cast("int") - 1
+    parts = (described.select("node", "n", F.explode("signed").alias("own"))
+             .select("node", spare.alias("spare"), F.explode("own").alias("signature")))
+    same = Window.partitionBy("signature")
+    shared = (parts.withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same), "times": F.count("node").over(same)})
+              .where("least < most").select("node", "spare", "signature", "times").distinct())
+    # Levels with equally many spare parts are ranked together, which leaves out fewer of each.
+    common = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("times"), "signature"))
+    return (shared.withColumn("rank", common).where("rank > spare").withColumn("least", F.min("node").over(same))
+            .where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")))
 
 
 def point(shingles: np.ndarray) -> bytes:
@@ -162,22 +190,19 @@ def similar_documents(docs: DataFrame, width: int = 5, pct: int = 80, text: str
                     seen.clear()
                 new = {node: i for i, node in enumerate(nodes) if node not in seen}
                 seen.update(new)
-                signed: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(sets)
-                for i, own in zip(new.values(), signatures([sets[i] for i in new.values()], pct)):
-                    signed[i] = own.view(np.int64)
+                signed: list[list[np.ndarray]] = [[]] * len(sets)
+                for i, levels in zip(new.values(), signed_parts([sets[i] for i in new.values()], pct)):
+                    signed[i] = [own.view(np.int64) for own in levels]
                 made = pd.DataFrame({"node": nodes, "n": [len(s) for s in sets], "signed": signed})
                 yield pd.concat([batch.drop(columns="_text").iloc[start:start + len(texts)].reset_index(drop=True), made], axis=1)
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("_text"))
-    described = written(rows.mapInPandas(describe, f"key {kind}, text_hash bigint, node bigint, n bigint, signed array<bigint>")
+    described = written(rows.mapInPandas(describe, f"key {kind}, text_hash bigint, node bigint, n bigint, signed array<array<bigint>>")
                         .withColumn("node", F.when(F.col("n") > 0, F.col("node"))), "described")
 
-    # Everything that shares a signature belongs to one cluster; links are looked for inside clusters only.
-    least = F.min("node").over(Window.partitionBy("signature"))
-    met = (described.select(F.explode("signed").alias("signature"), "node").withColumn("least", least)
-           .where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    clusters = written(components(met).select("node", F.col("component").alias("group")), "clusters")
+    # Everything that meets belongs to one cluster; links are looked for inside clusters only.
+    clusters = written(components(meetings(described, pct)).select("node", F.col("component").alias("group")), "clusters")
     release(docs.sparkSession)
     # One row stands for all copies of a set; joining by key as well spreads the copies over tasks.
     least = described.groupBy("node").agg(F.min("key").alias("_key")).join(clusters, "node").withColumnRenamed("node", "_node")

@@ -92,6 +92,20 @@ def test_similar_sets_share_a_signature_and_others_do_not(pct):
         assert len(signed) - len(np.unique(signed)) < 10
 
 
+def test_texts_that_share_passages_do_not_meet_but_similar_ones_do(spark):
+    rng = np.random.default_rng(3)
+
+    def shingles(n):
+        return rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    passages = [shingles(50) for _ in range(5)]
+    sets = [np.unique(np.concatenate([passages[i % 5], shingles(450)])) for i in range(200)]
+    near = np.unique(np.append(sets[7][40:], shingles(40)))
+    rows = [(i, len(s), [p.view(np.int64).tolist() for p in levels])
+            for i, (s, levels) in enumerate(zip([*sets, near], shingle_join.signed_parts([*sets, near], 80)))]
+    described = spark.createDataFrame([*rows, rows[3]], "node bigint, n bigint, signed array<array<bigint>>")
+    assert {tuple(r) for r in shingle_join.meetings(described, 80).distinct().collect()} == {(200, 7)}
+
+
 def test_rows_that_a_join_needs_are_never_ruled_out(spark):
     numbers = [-2**63, -70000, -1, 0, 7, 8, 32767, 32768, 2**40 + 5, 2**63 - 1]
     rows = spark.createDataFrame([(n,) for n in [*numbers, *range(100, 1100)]], "n bigint")
