@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..session import job_dir
 
 FILTER_BITS = 26  # bits that tell which rows a join may need
+FEW_EDGES = 1 << 18  # edges that one task handles sooner than a shuffle could deal them out
 
 
 def table(tables_dir: str, name: str) -> str:
@@ -114,13 +115,17 @@ def components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _digest(current)) != before:
         before = now
-        both = current.union(current.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        least = written(both.groupBy(F.col("v").alias("k")).agg(F.min("u").alias("m")), "least")
-        large = written(both.join(least, F.col("v") == F.col("k")).where("u > v")
-                        .select(F.col("u").alias("v"), F.least("m", "v").alias("u")).distinct(), "large")
-        least = written(large.groupBy(F.col("v").alias("k")).agg(F.min("u").alias("m")), "least")
+        # What is in one partition needs no shuffle, and then a step is a single job.
+        few = now[0] <= FEW_EDGES
+        dealt = (lambda df: df.coalesce(1)) if few else (lambda df: df)
+        kept = (lambda df, name: df.hint("merge")) if few else written
+        both = dealt(current.union(current.select(F.col("u").alias("v"), F.col("v").alias("u"))))
+        least = kept(both.groupBy(F.col("v").alias("k")).agg(F.min("u").alias("m")), "least")
+        large = kept(both.join(least, F.col("v") == F.col("k")).where("u > v")
+                     .select(F.col("u").alias("v"), F.least("m", "v").alias("u")).distinct(), "large")
+        least = kept(large.groupBy(F.col("v").alias("k")).agg(F.min("u").alias("m")), "least")
         small = large.join(least, F.col("v") == F.col("k")).select(F.col("u").alias("v"), F.col("m").alias("u"))
-        current = written(star(small.union(least)), "edges")
+        current = written(star(dealt(small.union(least))), "edges")
     roots = current.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     return current.select(F.col("v").alias("node"), F.col("u").alias("component")).union(roots)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seqyard.llm import (byte_bpe, captures, license_scan, near_vectors, packing, quality_rules, repeats, sharding,
                          shingle_join, surrogates)
 from seqyard.llm.words import chunks
-from seqyard.llm.work import components, may_be_among
+from seqyard.llm.work import components, may_be_among, written
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string"  # the last name clashes with results
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,6 +63,16 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_few_edges_take_few_jobs(spark):
+    edges = written(spark.createDataFrame([(i, i + 1) for i in range(40)], "a bigint, b bigint").repartition(8), "path")
+    spark.sparkContext.setJobGroup("few edges", "components of a short path")
+    try:
+        assert components(edges).select("component").distinct().count() == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few edges")) < 60
+
+
 def test_few_texts_are_held_at_once():
     texts = ["é" * 50_000, None, "x" * 900_000, *["ab " * 30_000] * 12]
     runs = list(chunks(t for t in texts))
