@@ -10,7 +10,6 @@ number among pieces of equal length.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .word_ids import WordIds
+from .word_ids import WordIds, by_model
 from .words import chunks
 from .work import numbered, table, written
 
@@ -146,13 +145,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", ke
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
         # Texts that spell out a token of the vocabulary's own, such as its end mark, are left to the library.
         whole = Tokenizer.from_str(model.value)
         own_tokens = [t.content.encode() for t in whole.get_added_tokens_decoder().values()]
-        words = WordIds(lambda new: [struct.pack(f"<{len(own)}I", *own)
-                                     for own in (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))])
+        words = WordIds(by_model(whole.model))
         for batch in batches:
             for begin, run in chunks(batch["_text"], 1 << 21):
                 ids, first = words.ids([t.decode() for t in run])

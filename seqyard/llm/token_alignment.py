@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .word_ids import WordIds
+from .word_ids import WordIds, by_model, byte_level
 from .words import chunks
 from .work import table, written
 
@@ -31,16 +31,6 @@ CHUNK_BYTES = 1 << 20    # text aligned at once; a longer text is a chunk of its
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def byte_level() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Visible Latin-1 characters stand for themselves, and the characters from 256 on for the other bytes.
-    """
-    visible = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @dataclass
 class Tokenizers:
     """Both tokenizers with the bytes of every id."""
@@ -54,9 +44,7 @@ class Tokenizers:
         from tokenizers import Tokenizer
 
         a = Tokenizer.from_str(self.model_a)
-        a.encode_special_tokens = True
-        self.words = WordIds(lambda new: [np.array(e.ids, dtype="<u4").tobytes()
-                                          for e in a.encode_batch_fast(new, add_special_tokens=False)])
+        self.words = WordIds(by_model(a.model))
         of, vocabulary = byte_level(), a.get_vocab()
         tokens = dict.fromkeys(range(max(vocabulary.values()) + 1), b"")
         tokens |= {i: bytes(of.get(c, 63) for c in token) for token, i in vocabulary.items()}

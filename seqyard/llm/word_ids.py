@@ -10,16 +10,21 @@ The pattern, in order of preference:
 
 from __future__ import annotations
 
+import struct
 import sys
 import unicodedata
 from collections.abc import Callable, Sequence
 from functools import cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 
 from .words import MIXER, MULTIPLIER, U, mixed, powers
 
+if TYPE_CHECKING:
+    from tokenizers.models import Model
+
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -68,6 +73,32 @@ def split(texts: Sequence[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray
     return joined, points, starts, np.concatenate([[0], np.searchsorted(starts, ends) + 1])
 
 
+def byte_level() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Visible Latin-1 characters stand for themselves, and the characters from 256 on for the other bytes.
+    """
+    visible = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def by_model(model: Model) -> Callable[[list[str]], list[bytes]]:
+    """Encode words by the byte-level BPE model of a tokenizer.
+
+    The words are split already, so the tokenizer's own steps before and after the model are left out.
+    """
+    characters = {b: c for c, b in byte_level().items()}
+
+    def encode(words: list[str]) -> list[bytes]:
+        out = []
+        for w in words:
+            ids = [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(characters))]
+            out.append(struct.pack(f"<{len(ids)}I", *ids))
+        return out
+    return encode
+
+
 class WordIds:
     """Ids of texts by ``encode``, which gives each word's ids as little-endian 32-bit integers."""
 

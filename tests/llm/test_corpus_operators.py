@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqyard.llm import (byte_bpe, captures, license_scan, near_vectors, packing, quality_rules, repeats, sharding,
-                         shingle_join, surrogates)
+                         shingle_join, surrogates, word_ids)
 from seqyard.llm.words import chunks
 from seqyard.llm.work import components, may_be_among, written
 
@@ -63,6 +63,14 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [t or "" for t in made_up_texts()] + ["naïve café 東京 \U0001f600 it's\u00a0so\t\n  12,5 \x00\x7f"]
+    ids, first = word_ids.WordIds(word_ids.by_model(tokenizer.model)).ids(texts)
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_few_edges_take_few_jobs(spark):
     edges = written(spark.createDataFrame([(i, i + 1) for i in range(40)], "a bigint, b bigint").repartition(8), "path")
     spark.sparkContext.setJobGroup("few edges", "components of a short path")
