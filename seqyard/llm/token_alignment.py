@@ -125,7 +125,7 @@ def aligned_chunks(docs: DataFrame, tokenizer_dir: str, text: str, keep: tuple[s
         tokenizers, chunk = Tokenizers(*models.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             kept = batch.drop_columns("_text")
-            for begin, run in chunks(batch["_text"].to_pylist(), CHUNK_BYTES):
+            for begin, run in chunks((t.as_py() for t in batch["_text"]), CHUNK_BYTES):
                 texts = pa.array(run, pa.binary())
                 a, b = tokenizers.encode([t.decode() for t in run])
                 whole = pc.binary_join_element_wise(pa.scalar(b" "), texts, pa.scalar(b""))
@@ -144,6 +144,8 @@ def aligned_chunks(docs: DataFrame, tokenizer_dir: str, text: str, keep: tuple[s
                             "times": pa.array([times if x else None for x in first], pa.list_(pa.int64()))}
                 yield pa.RecordBatch.from_arrays([*kept.slice(begin, len(run)).columns, *columns.values()], [*kept.schema.names, *columns])
                 chunk += 1
+                del texts, a, b, whole, good, found, pairs, place, times, sha, columns
+                pa.default_memory_pool().release_unused()
 
     own = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
     return rows.mapInArrow(encode, own + "".join(f"{c} bigint, " for c in COUNTS) + "groups_sha256 string, links array<int>, "
