@@ -6,7 +6,8 @@ form a sparse suffix array: sorted by what follows the anchor, with common-prefi
 neighbours.  A stack scan walks its intervals of common prefixes, and in each interval the text before
 the anchor tells how far the occurrences agree to the left.  That gives every maximal repeat with all
 its occurrences.  Anchors with very many places are compared by hashes of whole windows instead, which
-Spark counts without bringing the places together.
+Spark counts without bringing the places together.  Of windows that repeat in a row, only those go back
+to the texts that the others lie between.
 """
 
 from __future__ import annotations
@@ -147,7 +148,8 @@ def unpacked(data: bytes) -> bytes:
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = MIN_BYTES) -> DataFrame:
     """Spans of texts that repeat elsewhere: ``_text`` (hash of the text), ``start``, ``end`` in bytes.
 
-    Exact copies of a text count as one text here.
+    Exact copies of a text count as one text here.  Together the spans cover every repeated byte; a
+    repeated string that others cover may have no span of its own.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -172,13 +174,13 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
             batch = batch[~batch["text_hash"].isin(seen)].drop_duplicates("text_hash")
             seen.update(batch["text_hash"].tolist())
             rows = [(r.text_hash, *row) for r in batch.itertuples(index=False) for row in around(unpacked(r.body), r.places, min_bytes)]
-            yield pd.DataFrame(rows, columns=["_text", "inside", "anchor", "start", "end", "before", "after"])
+            yield pd.DataFrame(rows, columns=["_text", "inside", "anchor", "start", "end", "before", "after", "sides"])
 
     same = (F.col("_text") == F.col("_asked")) & F.col(key).eqNullSafe(F.col("_key"))
     joined = packed(docs.select(key, text), text).join(asked, same).select(
         F.col("_text").alias("text_hash"), F.col("_packed").alias("body"), "places")
     spans = "_text bigint, start bigint, end bigint"
-    found = written(joined.mapInPandas(surroundings, f"inside boolean, anchor bigint, {spans}, before binary, after binary"), "surroundings")
+    found = written(joined.mapInPandas(surroundings, f"inside boolean, anchor bigint, {spans}, before binary, after binary, sides int"), "surroundings")
     release(docs.sparkSession)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,41 +194,50 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min
 
     near = found.where("after is not null").select("anchor", "_text", "start", "before", "after")
     near = near.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, spans)
-    windows = found.where("after is null and not inside").select("anchor", "_text", "start", "end")
-    again = written(windows.groupBy("anchor").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a < b").select("anchor"), "again")
+    windows = found.where("after is null and not inside").select("anchor", "_text", "start", "end", "sides")
+    # Where all texts agree on both sides of a window, its neighbours repeat as well and cover it.
+    again = written(windows.groupBy("anchor").agg(F.min("_text").alias("a"), F.max("_text").alias("b"), F.min("sides").alias("c"), F.max("sides").alias("d"))
+                    .where("a < b and (c < 0 or c < d)").select("anchor"), "again")
     often = windows.join(again, "anchor").select("_text", "start", "end")
     return near.union(often).union(found.where("inside").select("_text", "start", "end"))
 
 
 def around(data: bytes, places: list[dict], min_bytes: int) -> Iterator[tuple]:
-    """What has to be compared with other texts: ``inside``, ``anchor``, ``start``, ``end``, ``before``, ``after``.
+    """What has to be compared with other texts: ``inside``, ``anchor``, ``start``, ``end``, ``before``, ``after``, ``sides``.
 
     Spans that repeat ``inside`` this text need no comparison.  Of equal surroundings in the text, one
-    stands for all.
+    stands for all.  ``sides`` holds the bytes next to a window, or -1 for the first and last window
+    over an anchor.
     """
     reach = min_bytes - ANCHOR_BYTES
     seen: dict[tuple[bytes, bytes], list[int]] = {}
-    starts = []
+    starts, ends = [], []
     for p in places:
         at = p["at"]
         if p["many"]:
             starts.append(np.arange(max(0, at - reach), min(at, len(data) - min_bytes) + 1))
+            ends += [max(0, at - reach), min(at, len(data) - min_bytes)]
         else:
             own = seen.setdefault((data[max(0, at - reach):at][::-1], data[at:at + min_bytes]), [])
             own.append(at)
             if len(own) == 1:
-                yield False, p["anchor"], at, None, data[max(0, at - reach):at][::-1], data[at:at + min_bytes]
+                yield False, p["anchor"], at, None, data[max(0, at - reach):at][::-1], data[at:at + min_bytes], -1
     for (before, after), own in seen.items():
         if len(own) > 1 and len(before) + len(after) >= min_bytes:
-            yield from ((True, 0, at - len(before), at + len(after), None, None) for at in own)
+            yield from ((True, 0, at - len(before), at + len(after), None, None, -1) for at in own)
     if starts:
         starts = np.unique(np.concatenate(starts))
-        hashes = rolling(np.frombuffer(data, dtype=np.uint8), min_bytes)[starts].view(np.int64)
+        codes = np.frombuffer(data, dtype=np.uint8)
+        hashes = rolling(codes, min_bytes)[starts].view(np.int64)
         _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         twice = starts[counts[which] > 1]
         if len(twice):
-            yield from ((True, 0, a, b, None, None) for a, b in merged(twice, twice + min_bytes))
-        yield from ((False, h, s, s + min_bytes, None, None) for h, s in zip(hashes[first].tolist(), starts[first].tolist()))
+            yield from ((True, 0, a, b, None, None, -1) for a, b in merged(twice, twice + min_bytes))
+        own = starts[first]
+        sides = np.full(len(own), -1)
+        inner = ~np.isin(own, ends)
+        sides[inner] = codes[own[inner] - 1].astype(int) * 256 + codes[own[inner] + min_bytes]
+        yield from ((False, h, s, s + min_bytes, None, None, b) for h, s, b in zip(hashes[first].tolist(), own.tolist(), sides.tolist()))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

@@ -178,6 +178,16 @@ def test_anchors_with_many_places_give_the_same_repeats(docs, monkeypatch):
     assert {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()} == usual
 
 
+def test_a_passage_in_many_texts_gives_each_a_few_spans(spark, monkeypatch):
+    rng = random.Random(4)
+    own = [("".join(rng.choices("abcdefgh ", k=250)) + chr(33 + i), chr(33 + i) + "".join(rng.choices("abcdefgh ", k=250))) for i in range(30)]
+    passage = "".join(rng.choices("ijklmnop ", k=900))
+    frame = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(own)], "doc_id int, text string")
+    monkeypatch.setattr(repeats, "MANY", 10)
+    assert repeats.repeated_spans(frame).distinct().count() < 30 * 60
+    assert {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(frame).collect()} == {i: a + b for i, (a, b) in enumerate(own)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 32))
